@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,39 +12,51 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Turn on adaptive execution and skew-join splitting, and read times in UTC.
+    """Turn on adaptive execution and skew-join splitting, and show times in UTC.
 
-    Values already set by the caller win, except the time zone: every report
-    is defined on UTC calendar dates, so jobs pin it.
+    Values the caller already set win. Results never depend on the session
+    zone (dates are taken in UTC explicitly), but timestamps print in UTC.
     """
     conf = spark.conf
     for key, value in JOB_DEFAULTS.items():
-        if key == "spark.sql.session.timeZone":
-            conf.set(key, value)
-        elif conf.get(key, None) in (None, ""):
+        if conf.get(key, None) in (None, ""):
             conf.set(key, value)
+    conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs cut lineage and keep stream state there, so it must be a path every
-    executor can reach. It is read from the session, never invented.
+    Jobs cut lineage and keep stream state and sinks there, so on a cluster it
+    must be a path every executor reaches; it is read from the session. Only
+    a local-mode session without the setting gets a fresh folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not _is_local(spark):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="pipewright-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the shared checkpoint root."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
+    return root
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
