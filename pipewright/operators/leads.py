@@ -17,7 +17,7 @@ from pipewright import config, schemas
 from pipewright.functions import exact
 from pipewright.functions.dates import utc_date
 from pipewright.functions.labels import routing
-from pipewright.functions.replies import parsed_reply, stored_score
+from pipewright.functions.replies import stored_score, with_parsed_reply
 from pipewright.functions.text import fill_template, headcount, prompt
 
 STORED = "stored"
@@ -101,8 +101,8 @@ def baseline_scores(contacts: DataFrame) -> DataFrame:
 
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Score, snippet and reject reason of every stored reply."""
-    parsed = parsed_reply(F.col("reply_text"))
-    return replies.select("reply_id", "contact_id", "attempt", parsed.alias("p")).select(
+    parsed = with_parsed_reply(replies.select("reply_id", "contact_id", "attempt", "reply_text"), out="p")
+    return parsed.select(
         "reply_id", "contact_id", F.col("attempt").cast("int"), "p.icp_score", "p.bdr_snippet", "p.reason",
     )
 
@@ -141,7 +141,7 @@ def decide(contacts: DataFrame, replies: DataFrame) -> DataFrame:
         headcount(p.getField("numemployees")).alias("employee_count"),
     )
     last = latest_reply(replies).select("contact_id", "reply_text", F.lit(True).alias("_has_reply"))
-    joined = base.join(last, "contact_id", "left").withColumn("_p", parsed_reply(F.col("reply_text")))
+    joined = with_parsed_reply(base.join(last, "contact_id", "left"), out="_p")
     reply_reason = F.when(F.col("_has_reply").isNull(), F.lit(NO_REPLY)).otherwise(F.col("_p.reason"))
     bad_account = (
         F.col("company_name").isNull() | (F.char_length("company_name") > config.MAX_COMPANY_CHARS)
@@ -283,10 +283,10 @@ def rescore_queue(contacts: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def scorer_error_rates(replies: DataFrame) -> DataFrame:
     """Calls, failures, unusable replies and the usable share per reply day."""
-    parsed = parsed_reply(F.col("reply_text"))
-    rows = replies.select(utc_date(F.col("replied_at")).alias("reply_day"),
-                          F.col("reply_text").isNull().alias("failed"),
-                          parsed.getField("reason").isNotNull().alias("unusable"))
+    parsed = with_parsed_reply(replies.select("replied_at", "reply_text"), out="p")
+    rows = parsed.select(utc_date(F.col("replied_at")).alias("reply_day"),
+                         F.col("reply_text").isNull().alias("failed"),
+                         F.col("p.reason").isNotNull().alias("unusable"))
     grouped = rows.groupBy("reply_day").agg(
         F.count(F.lit(1)).alias("calls"), F.count_if("failed").alias("failed"),
         F.count_if("unusable").alias("unusable"),
