@@ -10,7 +10,9 @@ from tests.conftest import data_root
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain("formatted")`` prints it."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
 
 
 def _tables(spark):
@@ -38,8 +40,10 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
 def test_expansion_queue_limits_before_ranking(spark):
     a, d, t = _tables(spark)
     plan = _plan(reports.expansion_queue(a, d, t))
-    assert "TakeOrderedAndProject" in plan or "Limit" in plan
-    assert plan.index("Window") < plan.index("TakeOrderedAndProject") if "TakeOrderedAndProject" in plan else True
+    tree = plan.split("\n\n")[0]
+    # The window (rank) sits above the bounded top-k, so it ranks at most ``limit`` rows.
+    assert "TakeOrderedAndProject" in tree
+    assert tree.index("Window") < tree.index("TakeOrderedAndProject")
 
 
 def test_results_ignore_partitioning(spark):
