@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Sub-groups a top-k is first taken over, so one hot group never sorts in one task.
 TOP_K_SPLITS = 64
+# Largest lookup table, in rows, that is broadcast to every task.
+BROADCAST_MAX_ROWS = 10_000
 
 
 def distinct_rows(df: DataFrame, key: str, *cols: str) -> DataFrame:
@@ -30,6 +32,16 @@ def distinct_accounts(accounts: DataFrame, *cols: str) -> DataFrame:
     return distinct_rows(accounts, "lead_id", *cols)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` only after counting it; larger tables keep a shuffle join.
+
+    For lookup tables such as the tier ladder, whose few distinct keys would
+    otherwise put every deal of a tier into one sort-merge partition. The
+    count is one action over the (small) lookup table, never over the facts.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def with_account(per_account: DataFrame, accounts: DataFrame, *cols: str, how: str = "inner") -> DataFrame:
     """Attach account columns to rows keyed by ``account_id``.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pipewright import config
 from pipewright.functions.dates import utc_date
 from pipewright.functions.labels import is_closed_stage, is_open_stage
+from pipewright.operators.common import broadcast_if_small
 
 ACCOUNTS = "accounts_and_leads"
 DEALS = "commercial_deals"
@@ -187,7 +188,8 @@ def audit_deals(accounts: DataFrame, deals: DataFrame, tiers: DataFrame) -> Data
     """Warnings for deals that break the usual business patterns, one row per deal and code."""
     d = deals.select("deal_id", "account_id", "deal_stage", "contract_tier", "arr_value",
                      "win_probability", "close_date", "created_at").distinct()
-    ranges = tiers.select("contract_tier", F.col("arr_min").alias("_lo"), F.col("arr_max").alias("_hi"))
+    ranges = broadcast_if_small(
+        tiers.select("contract_tier", F.col("arr_min").alias("_lo"), F.col("arr_max").alias("_hi")))
     heads = accounts.select(F.col("lead_id").alias("account_id"), "employee_count").distinct()
     d = d.join(ranges, "contract_tier", "left").join(heads, "account_id", "left")
 

@@ -18,7 +18,7 @@ from pipewright.functions.labels import (
     deal_size_bracket, icp_band, is_closed_stage, is_won, size_bracket, stage_position,
 )
 from pipewright.functions.text import industry_key
-from pipewright.operators.common import distinct_deals, top_k_per_group, with_account
+from pipewright.operators.common import broadcast_if_small, distinct_deals, top_k_per_group, with_account
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -116,7 +116,8 @@ def expansion_candidates(accounts: DataFrame, deals: DataFrame, tiers: DataFrame
                & F.col("contract_tier").isin(*lower_tiers)
                & (F.col("expansion_signal_score") > min_signal)
                & F.col("arr_value").isNotNull())
-        .join(tier_targets(tiers).select("contract_tier", "next_tier_midpoint"), "contract_tier")
+        .join(broadcast_if_small(tier_targets(tiers).select("contract_tier", "next_tier_midpoint")),
+              "contract_tier")
         .where(F.col("arr_value") < F.col("next_tier_midpoint"))
     )
     potential = F.col("next_tier_midpoint") - F.col("arr_value")

@@ -3,13 +3,19 @@
 One run:
 
 1. take the first-landed event of each contact id not handled by an
-   earlier run (the store's contact-to-account map and reject table);
+   earlier run (the store's decision table);
 2. decide every lead from its stored reply (no scorer is called) and
    write the decisions once; every sink below reads that stored copy;
 3. append the staging log, the new accounts with fresh ids, the contact
-   map and the rejects, write the merged CRM store and its JSON outbox;
+   map, the rejects, the CRM property updates and their JSON outbox;
 4. commit all of it together, so a failed run leaves nothing visible and a
    rerun of the same run id overwrites its own segments.
+
+The work of a run grows with its own contacts, not with the store's
+history: earlier decisions are looked up only for the run's ids, new ids
+continue from a one-row-per-run high-water mark, and the CRM store takes
+per-run update segments that readers merge (``crm_view``) and that
+``compact_crm`` folds into a new base.
 """
 
 from __future__ import annotations
@@ -22,6 +28,7 @@ from pyspark.sql import functions as F
 
 from pipewright import schemas, sources
 from pipewright.operators import leads
+from pipewright.operators.common import broadcast_if_small
 from pipewright.operators.ids import assign_ids
 from pipewright.plans.store import TableStore
 from pipewright.session import configure, scratch_path
@@ -32,62 +39,108 @@ ACCOUNTS = "accounts_and_leads"
 CONTACT_MAP = "contact_accounts"
 REJECTS = "lead_rejects"
 CRM = "crm_contacts"
+CRM_UPDATES = "crm_updates"
 OUTBOX = "writeback_outbox"
 REPLIES = "scorer_replies"
+ID_MARK = "lead_id_watermark"
+
+# A run's contact ids are broadcast for the history lookup up to this many rows.
+LOOKUP_BROADCAST_ROWS = 2_000_000
 
 DECISION_SCHEMA = (
     "contact_id bigint, occurred_at timestamp, company_name string, industry string, numemployees string, "
     "employee_count int, score decimal(20,10), icp_score decimal(5,2), bdr_snippet string, "
     "lead_routing string, status string, reason string"
 )
+UPDATE_SCHEMA = "id bigint, seq bigint, icp_score string, bdr_outreach_hook string, lead_routing string"
+MARK_SCHEMA = "max_lead_id bigint"
+
+
+def _schema(ddl: str):
+    from pyspark.sql.types import StructType
+
+    return StructType.fromDDL(ddl)
 
 
 def open_store(spark: SparkSession, data_dir: str, store_root: str | None = None) -> TableStore:
     """A lead store seeded with the stored accounts and the CRM contacts of ``data_dir``."""
     store = TableStore(spark, store_root or scratch_path(spark, "lead-store"))
     if not store.exists(ACCOUNTS):
-        store.replace({
-            ACCOUNTS: sources.accounts(spark, data_dir),
-            CRM: sources.crm_contacts(spark, data_dir),
-        })
+        seed_store(store, sources.accounts(spark, data_dir), sources.crm_contacts(spark, data_dir))
     return store
 
 
-def handled_ids(store: TableStore, run_id: str | None = None) -> DataFrame:
-    """Contact ids an earlier run (not ``run_id`` itself) already stored, logged or rejected."""
-    spark = store.spark
-    done = store.read(DECISIONS, spark.createDataFrame([], DECISION_SCHEMA).schema, exclude=run_id)
-    return done.select("contact_id").distinct()
+def seed_store(store: TableStore, accounts: DataFrame, crm: DataFrame) -> None:
+    """Start a lead store from existing accounts and CRM contacts, with the id high-water mark."""
+    mark = accounts.agg(F.max("lead_id").cast("bigint").alias("max_lead_id"))
+    store.replace({ACCOUNTS: accounts, CRM: crm, ID_MARK: mark})
+
+
+def handled_ids(store: TableStore, ids: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Those of ``ids`` that an earlier run (not ``run_id``) already stored, logged or rejected.
+
+    ``ids`` (one column ``id``) is broadcast when its row count allows, so the
+    history is only scanned and filtered, never shuffled.
+    """
+    done = store.read(DECISIONS, _schema(DECISION_SCHEMA), exclude=run_id).select(F.col("contact_id").alias("id"))
+    return done.join(broadcast_if_small(ids, LOOKUP_BROADCAST_ROWS), "id", "left_semi").distinct()
 
 
 def new_contacts(events: DataFrame, store: TableStore, run_id: str | None = None) -> DataFrame:
     """First-landed events of contact ids not handled by an earlier run."""
     first = leads.first_landed(events)
-    return first.join(handled_ids(store, run_id).withColumnRenamed("contact_id", "id"), "id", "left_anti")
+    return first.join(handled_ids(store, first.select("id"), run_id), "id", "left_anti")
+
+
+def next_lead_id(store: TableStore, run_id: str | None = None) -> F.Column:
+    """One more than the highest lead_id stored before this run, as a constant column."""
+    marks = store.read(ID_MARK, _schema(MARK_SCHEMA), exclude=run_id)
+    return F.coalesce(marks.agg((F.max("max_lead_id") + 1).alias("s")).scalar(), F.lit(1))
 
 
 def new_accounts(store: TableStore, decided: DataFrame, run_id: str | None = None) -> DataFrame:
     """Stored leads as account rows with fresh ids after the highest lead_id stored before this run."""
     stored = decided.where(F.col("status") == leads.STORED)
-    top = store.read(ACCOUNTS, schemas.ACCOUNTS, exclude=run_id).agg(F.max("lead_id").alias("m"))
-    start = F.coalesce(top.select((F.col("m") + 1).alias("s")).scalar(), F.lit(1))
-    numbered = assign_ids(stored, [F.col("occurred_at"), F.col("contact_id")], start)
+    numbered = assign_ids(stored, [F.col("occurred_at"), F.col("contact_id")], next_lead_id(store, run_id))
     return numbered.select(
         "contact_id", "lead_id", "company_name", "industry", "employee_count", "icp_score",
         F.col("bdr_snippet").alias("bdr_ai_snippet"),
     )
 
 
+def crm_view(store: TableStore) -> DataFrame:
+    """The CRM contact store with every committed update applied (the latest per id wins)."""
+    base = store.read(CRM, schemas.CRM_CONTACTS)
+    updates = store.read(CRM_UPDATES, _schema(UPDATE_SCHEMA))
+    latest = updates.groupBy("id").agg(
+        F.max(F.struct("seq", "icp_score", "bdr_outreach_hook", "lead_routing")).alias("_u")
+    ).select("id", "_u", F.lit(True).alias("_hit"))
+    joined = base.join(latest, "id", "left")
+    props = F.col("properties")
+    merged = F.struct(*[
+        (F.when(F.col("_hit"), F.col("_u").getField(f)).otherwise(props.getField(f))
+         if f in schemas.SCORE_PROPERTIES else props.getField(f)).alias(f)
+        for f in schemas.CONTACT_PROPERTIES + schemas.SCORE_PROPERTIES
+    ])
+    return joined.select("id", "created_at", "updated_at", merged.alias("properties"))
+
+
+def compact_crm(store: TableStore) -> None:
+    """Fold the committed CRM updates into a new base segment, in one commit."""
+    seg = store.write_segment(CRM, crm_view(store))
+    store.commit({CRM: [seg], CRM_UPDATES: []})
+
+
 def enrich(spark: SparkSession, events: DataFrame, replies: DataFrame, store: TableStore,
            run_id: str | None = None) -> DataFrame:
     """Run one enrichment over ``events`` into ``store``; return this run's stored decisions."""
     configure(spark)
     run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
+    state = store.state()
     decided = leads.decide(new_contacts(events, store, run_id), replies)
     # Decisions are written once; every sink reads this copy.
     store.write_segment(DECISIONS, decided, run_id)
-    decided = spark.read.schema(spark.createDataFrame([], DECISION_SCHEMA).schema) \
-        .parquet(store.segment_path(DECISIONS, run_id))
+    decided = spark.read.schema(_schema(DECISION_SCHEMA)).parquet(store.segment_path(DECISIONS, run_id))
 
     accounts = new_accounts(store, decided, run_id)
     store.write_segment(CONTACT_MAP, accounts.select("contact_id", "lead_id"), run_id)
@@ -96,27 +149,32 @@ def enrich(spark: SparkSession, events: DataFrame, replies: DataFrame, store: Ta
         "lead_id", "company_name", "industry", "employee_count", "icp_score",
         F.col("bdr_snippet").alias("bdr_ai_snippet"), F.current_timestamp().alias("created_at"),
     )
-    log_rows = leads.staging_log_rows(decided, F.current_timestamp())
-    rejects = decided.where(F.col("status") == leads.REJECTED).select("contact_id", "reason")
-    crm = leads.merge_writeback(store.read(CRM, schemas.CRM_CONTACTS), decided)
-    crm_seg = store.write_segment(CRM, crm)
-    outbox = leads.outbox_json(decided)
-
-    state = store.state()
-    for name, df in ((ACCOUNTS, account_rows), (LOG, log_rows), (REJECTS, rejects), (OUTBOX, outbox)):
+    previous = next_lead_id(store, run_id) - 1
+    mark = mapped.agg(F.greatest(F.max("lead_id"), previous).cast("bigint").alias("max_lead_id"))
+    seq = store.last_commit() + 1  # later runs carry larger numbers, so their updates win
+    updates = leads.writeback_properties(decided).select(
+        "id", F.lit(seq).cast("bigint").alias("seq"), "icp_score", "bdr_outreach_hook", "lead_routing")
+    sinks = {
+        ACCOUNTS: account_rows,
+        LOG: leads.staging_log_rows(decided, F.current_timestamp()),
+        REJECTS: decided.where(F.col("status") == leads.REJECTED).select("contact_id", "reason"),
+        CRM_UPDATES: updates,
+        OUTBOX: leads.outbox_json(decided),
+        ID_MARK: mark,
+    }
+    for name, df in sinks.items():
         store.write_segment(name, df, run_id)
-    appended = {name: sorted(set(state.get(name, [])) | {run_id})
-                for name in (DECISIONS, ACCOUNTS, CONTACT_MAP, LOG, REJECTS, OUTBOX)}
-    appended[CRM] = [crm_seg]
-    store.commit(appended)
+    store.commit({name: sorted(set(state.get(name, [])) | {run_id})
+                  for name in (DECISIONS, CONTACT_MAP, *sinks)})
     return decided
 
 
 def run_batch(spark: SparkSession, data_dir: str, store_root: str | None = None) -> TableStore:
-    """Enrich the whole contact feed of ``data_dir`` with its stored replies."""
+    """Enrich the whole contact feed of ``data_dir`` with its stored replies, then compact the CRM store."""
     configure(spark)
     store = open_store(spark, data_dir, store_root)
     enrich(spark, sources.contact_events(spark, data_dir), sources.scorer_replies(spark, data_dir), store)
+    compact_crm(store)
     return store
 
 
@@ -140,7 +198,7 @@ def append_staging_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crm_writeback_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return leads.writeback_view(run_batch(spark, data_dir).read(CRM))
+    return leads.writeback_view(crm_view(run_batch(spark, data_dir)))
 
 
 def writeback_outbox_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,10 @@ class TableStore:
         names = [s.getPath().getName() for s in self._fs.listStatus(path)]
         return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
+    def last_commit(self) -> int:
+        """Number of the latest commit, 0 for an empty store."""
+        return (self._commits() or [0])[-1]
+
     def state(self) -> dict[str, list[str]]:
         """Committed segments per table."""
         seqs = self._commits()

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pipewright import config, schemas
 from pipewright.functions.dates import utc_date
 from pipewright.operators import leads
+from pipewright.operators.common import broadcast_if_small
 from pipewright.plans import leads as lead_jobs
 from pipewright.plans.store import TableStore
 from pipewright.session import configure
@@ -59,9 +60,10 @@ def run_new_contacts(spark: SparkSession, landing: str, store: TableStore, check
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seg = _segment(batch_id)
-        seen = store.read(NEW_CONTACTS, _NEW_CONTACT_SCHEMA, exclude=seg).select("id")
-        fresh = leads.flat(leads.first_landed(batch).join(seen, "id", "left_anti"))
-        store.append({NEW_CONTACTS: fresh}, seg)
+        first = leads.first_landed(batch)
+        ids = broadcast_if_small(first.select("id"), lead_jobs.LOOKUP_BROADCAST_ROWS)
+        seen = store.read(NEW_CONTACTS, _NEW_CONTACT_SCHEMA, exclude=seg).select("id").join(ids, "id", "left_semi")
+        store.append({NEW_CONTACTS: leads.flat(first.join(seen, "id", "left_anti"))}, seg)
 
     return _start(watch_contacts(spark, landing, max_files), handle, checkpoint, trigger)
 
@@ -100,15 +102,20 @@ def daily_intake(store: TableStore) -> DataFrame:
 
 
 def run_lead_stream(spark: SparkSession, landing: str, replies: DataFrame, store: TableStore,
-                    checkpoint: str, max_files: int = 1, trigger: Mapping[str, object] | None = None):
+                    checkpoint: str, max_files: int = 1, trigger: Mapping[str, object] | None = None,
+                    compact_every: int = 12):
     """Lead enrichment on each micro-batch, with stored replies as a fixed lookup.
 
     Contacts handled by an earlier batch are skipped; a replayed batch
-    recomputes the same decisions and overwrites its own segments.
+    recomputes the same decisions and overwrites its own segments. CRM
+    updates are appended per batch and folded into the CRM base every
+    ``compact_every`` batches, so no batch rewrites the whole contact store.
     """
     configure(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lead_jobs.enrich(spark, batch, replies, store, run_id=_segment(batch_id))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            lead_jobs.compact_crm(store)
 
     return _start(watch_contacts(spark, landing, max_files), handle, checkpoint, trigger)

@@ -54,3 +54,35 @@ def test_results_ignore_partitioning(spark):
     q1 = sorted(map(tuple, reports.expansion_queue(a, d, t).collect()), key=repr)
     q2 = sorted(map(tuple, reports.expansion_queue(a.repartition(5), d.repartition(17), t).collect()), key=repr)
     assert q1 == q2
+
+
+def test_hot_account_is_split_across_tasks(spark):
+    """One account holding a third of all deals: the deal-to-account join is split by skew handling."""
+    from pyspark.sql import functions as F
+
+    from pipewright.operators import quality
+
+    a, d, t = _tables(spark)
+    hot = d.withColumn("account_id", F.when(F.col("deal_id") % 3 == 0, F.lit(7)).otherwise(F.col("account_id")))
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        out = quality.audit_deals(a, hot, t)
+        out.collect()
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan

@@ -80,15 +80,14 @@ def test_lead_stream_equals_batch_and_survives_a_failed_commit(spark, folder, wo
     replies = sources.scorer_replies(spark, folder)
     store_root = os.path.join(work, "store")
     seeded = TableStore(spark, store_root)
-    seeded.replace({lead_jobs.ACCOUNTS: sources.accounts(spark, folder),
-                    lead_jobs.CRM: sources.crm_contacts(spark, folder)})
+    lead_jobs.seed_store(seeded, sources.accounts(spark, folder), sources.crm_contacts(spark, folder))
 
     real_commit = TableStore.commit
     calls = {"n": 0}
 
     def flaky_commit(self, tables):
         calls["n"] += 1
-        if calls["n"] == 2:  # the first batch's sinks are written, then the job dies before committing
+        if calls["n"] == 1:  # the first batch's sinks are written, then the job dies before committing
             raise RuntimeError("injected failure between sinks and commit")
         return real_commit(self, tables)
 
@@ -161,3 +160,17 @@ def test_reload_law_and_repeatability(spark, work):
     assert q.reasons == ["domain_contract_tier", "domain_deal_stage", "missing_account", "null_arr_value"]
     again = {r.table_name: tuple(r) for r in quality_jobs.reload_tables(spark, a, d, store).collect()}
     assert again == {k: tuple(v) for k, v in first.items()}
+
+
+def test_crm_updates_merge_on_read_and_compact(spark, folder, work):
+    root = os.path.join(work, "store")
+    store = lead_jobs.open_store(spark, folder, root)
+    events = sources.contact_events(spark, folder)
+    replies = sources.scorer_replies(spark, folder)
+    lead_jobs.enrich(spark, events, replies, store, run_id="r1")
+    merged = rows_of(lead_jobs.crm_view(store))
+    lead_jobs.compact_crm(store)
+    assert store.segments(lead_jobs.CRM_UPDATES) == []
+    assert rows_of(lead_jobs.crm_view(store)) == merged
+    crm = sources.crm_contacts(spark, folder)
+    assert lead_jobs.crm_view(store).count() == crm.count()
