@@ -110,3 +110,30 @@ def test_win_propensity_holds_out(tables):
     assert abs(mean - rate) <= 0.05
     out = models.win_propensity_scores(a, d)
     assert out.where((F.col("win_propensity") < 0) | (F.col("win_propensity") > 1)).count() == 0
+
+
+def test_replays_in_one_huge_group_match_a_sequential_scan(spark):
+    """A single company group of many accounts created seconds to hours apart, across many buckets."""
+    import datetime as dt
+
+    from pipewright import schemas
+    from pipewright.operators.accounts import replay_duplicates
+
+    base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    gaps = [((i * 7919) % 5400) for i in range(3000)]  # 0 to 90 minutes: some steps break the run
+    rows, t = [], base
+    for i, g in enumerate(gaps):
+        t = t + dt.timedelta(seconds=g)
+        rows.append((i + 1, "Acme", "Payments", 40, None, None, t))
+    rows.append((9001, "Other", "Payments", 40, None, None, base))
+    acc = spark.createDataFrame(rows, schemas.ACCOUNTS)
+    got = {r.lead_id: (r.original_lead_id, r.seconds_after_original)
+           for r in replay_duplicates(acc, bucket_seconds=600).collect()}
+    want, orig, prev = {}, None, None
+    for lead_id, *_, created in sorted(rows[:-1], key=lambda r: (r[6], r[0])):
+        if prev is not None and (created - prev).total_seconds() <= 3600:
+            want[lead_id] = (orig[0], int((created - orig[1]).total_seconds()))
+        else:
+            orig = (lead_id, created)
+        prev = created
+    assert got == want
