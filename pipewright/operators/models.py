@@ -74,7 +74,7 @@ def win_propensity_model(train: DataFrame) -> Pipeline:
                       handleInvalid="keep"),
         VectorAssembler(inputCols=["f_score", "f_score_missing", "f_size", "f_arr", "f_month",
                                    "o_industry", "o_tier"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30, tol=1e-5),
     ]
     return Pipeline(stages=stages)
 
@@ -94,6 +94,11 @@ def score_with(model, rows: DataFrame) -> DataFrame:
 def win_propensity_scores(accounts: DataFrame, deals: DataFrame) -> DataFrame:
     """Chance that each open deal (with an account) is won, learned from closed deals."""
     train, _ = split_closed(accounts, deals)
-    model = win_propensity_model(train).fit(train)
+    # The features feed several passes (indexers, then each optimizer iteration); keep them in memory.
+    train = train.persist()
+    try:
+        model = win_propensity_model(train).fit(train)
+    finally:
+        train.unpersist()
     open_rows = _features(accounts, deals).where(is_open_stage(F.col("deal_stage")))
     return score_with(model, open_rows).select("deal_id", F.col("win_propensity").cast("double"))

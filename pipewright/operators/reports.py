@@ -301,3 +301,63 @@ def account_summary(accounts: DataFrame, deals: DataFrame) -> DataFrame:
         .alias("weighted_open_arr"),
         "last_close_date",
     )
+
+
+# Age buckets for open deals, by whole days from creation to the snapshot (upper bounds inclusive).
+AGE_BUCKETS = ((30, "1. 0-30"), (60, "2. 31-60"), (90, "3. 61-90"), (180, "4. 91-180"))
+AGE_BUCKET_TOP = "5. 181+"
+AGE_BUCKET_FUTURE = "0. created after snapshot"
+
+
+def quarterly_bookings(deals: DataFrame) -> DataFrame:
+    """Won deals and won ARR per calendar quarter of the close date and contract tier."""
+    from pipewright.functions.dates import quarter_start
+
+    won = distinct_deals(deals, "deal_stage", "contract_tier", "arr_value", "close_date") \
+        .where(is_won(F.col("deal_stage")) & F.col("close_date").isNotNull())
+    g = won.groupBy(quarter_start(F.col("close_date")).alias("close_quarter"), "contract_tier").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("arr_value").alias("arr"), F.count("arr_value").alias("arr_n"))
+    return g.select(
+        "close_quarter", "contract_tier", F.col("n").cast("bigint").alias("won_deals"),
+        F.col("arr").cast("decimal(22,2)").alias("won_arr"),
+        exact.mean(F.col("arr"), F.col("arr_n"), 2, 0, 12).alias("avg_won_arr"),
+    )
+
+
+def icp_validation_by_size(accounts: DataFrame, deals: DataFrame) -> DataFrame:
+    """Win rate and lift per fit-score band within each company size bracket."""
+    closed = distinct_deals(deals, "account_id", "deal_stage").where(is_closed_stage(F.col("deal_stage")))
+    per_account = closed.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("c"), F.count_if(is_won(F.col("deal_stage"))).alias("w"))
+    cells = (
+        with_account(per_account, accounts, "employee_count", "icp_score")
+        .groupBy(size_bracket(F.col("employee_count")).alias("company_size_bracket"),
+                 icp_band(F.col("icp_score")).alias("icp_band"))
+        .agg(F.sum("c").alias("c"), F.sum("w").alias("w"))
+    )
+    bracket = Window.partitionBy("company_size_bracket")
+    cells = cells.withColumn("tc", F.sum("c").over(bracket)).withColumn("tw", F.sum("w").over(bracket))
+    w, c, tw, tc = (exact.wide(F.col(x)) for x in ("w", "c", "tw", "tc"))
+    return cells.select(
+        "company_size_bracket", "icp_band",
+        F.col("c").cast("bigint").alias("closed_deals"), F.col("w").cast("bigint").alias("won"),
+        exact.percent(F.col("w"), F.col("c")).alias("win_rate_pct"),
+        exact.ratio(w * tc, c * tw, 2, 6).alias("lift_vs_bracket"),
+    )
+
+
+def open_pipeline_aging(deals: DataFrame, snapshot=config.SNAPSHOT_DATE) -> DataFrame:
+    """Open deals and their ARR per open stage and age bucket at the snapshot date."""
+    from pipewright.functions.dates import utc_date
+    from pipewright.functions.labels import is_open_stage
+
+    d = distinct_deals(deals, "deal_stage", "arr_value", "created_at").where(is_open_stage(F.col("deal_stage")))
+    age = F.datediff(F.lit(snapshot), utc_date(F.col("created_at")))
+    bucket = F.when(age < 0, F.lit(AGE_BUCKET_FUTURE))
+    for bound, label in AGE_BUCKETS:
+        bucket = bucket.when(age <= bound, F.lit(label))
+    bucket = bucket.otherwise(F.lit(AGE_BUCKET_TOP))
+    g = d.groupBy("deal_stage", bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("arr_value").alias("arr"))
+    return g.select("deal_stage", stage_position(F.col("deal_stage")).alias("stage_position"), "age_bucket",
+                    F.col("n").cast("bigint").alias("open_deals"), F.col("arr").cast("decimal(22,2)").alias("open_arr"))

@@ -162,3 +162,45 @@ LEFT JOIN (
   FROM {DEALS} d GROUP BY 1
 ) s ON s.account_id = a.lead_id
 """
+
+QUARTERLY_BOOKINGS = f"""
+SELECT close_quarter, contract_tier, CAST(n AS BIGINT) AS won_deals, CAST(arr AS DECIMAL(22,2)) AS won_arr,
+       {ratio('arr_cents', 'arr_n * 100', 0, 12)} AS avg_won_arr
+FROM (
+  SELECT CAST(date_trunc('quarter', close_date) AS DATE) AS close_quarter, contract_tier, count(*) AS n,
+         sum(arr_value) AS arr, sum({cents('arr_value')}) AS arr_cents, count(arr_value) AS arr_n
+  FROM {DEALS} d WHERE deal_stage = 'Closed Won' AND close_date IS NOT NULL GROUP BY 1, 2
+) t
+"""
+
+ICP_VALIDATION_BY_SIZE = f"""
+SELECT company_size_bracket, icp_band, CAST(c AS BIGINT) AS closed_deals, CAST(w AS BIGINT) AS won,
+       {ratio('100 * w', 'c', 1, 4)} AS win_rate_pct, {ratio('w * tc', 'c * tw', 2, 6)} AS lift_vs_bracket
+FROM (
+  SELECT *, sum(c) OVER (PARTITION BY company_size_bracket) AS tc, sum(w) OVER (PARTITION BY company_size_bracket) AS tw
+  FROM (
+    SELECT {size_bracket('a.employee_count')} AS company_size_bracket, {icp_band('a.icp_score')} AS icp_band,
+           count(*) AS c, count(*) FILTER (WHERE d.deal_stage = 'Closed Won') AS w
+    FROM {DEALS} d JOIN (SELECT DISTINCT lead_id, employee_count, icp_score FROM accounts_and_leads) a
+      ON d.account_id = a.lead_id
+    WHERE d.deal_stage IN ('Closed Won', 'Closed Lost')
+    GROUP BY 1, 2
+  ) g
+) h
+"""
+
+OPEN_PIPELINE_AGING = f"""
+SELECT deal_stage,
+       CAST(CASE deal_stage WHEN 'Discovery' THEN 1 WHEN 'Qualification' THEN 2 WHEN 'Proposal' THEN 3
+            WHEN 'Negotiation' THEN 4 END AS INTEGER) AS stage_position,
+       age_bucket, CAST(count(*) AS BIGINT) AS open_deals, CAST(sum(arr_value) AS DECIMAL(22,2)) AS open_arr
+FROM (
+  SELECT deal_stage, arr_value,
+         CASE WHEN age < 0 THEN '0. created after snapshot' WHEN age <= 30 THEN '1. 0-30'
+              WHEN age <= 60 THEN '2. 31-60' WHEN age <= 90 THEN '3. 61-90' WHEN age <= 180 THEN '4. 91-180'
+              ELSE '5. 181+' END AS age_bucket
+  FROM (SELECT *, {days(utc_date('created_at'), "DATE '2026-07-01'")} AS age FROM {DEALS} d
+        WHERE deal_stage IN ('Discovery', 'Qualification', 'Proposal', 'Negotiation')) x
+) y
+GROUP BY deal_stage, age_bucket
+"""

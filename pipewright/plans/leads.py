@@ -89,6 +89,8 @@ def handled_ids(store: TableStore, ids: DataFrame, run_id: str | None = None) ->
 def new_contacts(events: DataFrame, store: TableStore, run_id: str | None = None) -> DataFrame:
     """First-landed events of contact ids not handled by an earlier run."""
     first = leads.first_landed(events)
+    if not [s for s in store.segments(DECISIONS) if s != run_id]:
+        return first
     return first.join(handled_ids(store, first.select("id"), run_id), "id", "left_anti")
 
 

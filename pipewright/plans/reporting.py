@@ -146,3 +146,15 @@ def expansion_intent_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_monotonicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.score_monotonicity(*_ad(spark, data_dir))
+
+
+def quarterly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.quarterly_bookings(_d(spark, data_dir))
+
+
+def icp_validation_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.icp_validation_by_size(*_ad(spark, data_dir))
+
+
+def open_pipeline_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.open_pipeline_aging(_d(spark, data_dir))

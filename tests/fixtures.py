@@ -18,6 +18,7 @@ def day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
+# Made-up accounts and deals for the tests; names are tree names, not real companies.
 ACCOUNT_ROWS = [
     (1, "Alder", "FinTech", 50, D("49.99"), None, ts("2025-01-01 00:00")),
     (2, "Birch", "FinTech", 51, D("50.00"), None, ts("2025-01-01 00:00")),

@@ -20,6 +20,9 @@ CASES = [
     ("industry_win_rates", reporting.industry_win_rates, reports_sql.INDUSTRY_WIN_RATES),
     ("win_rate_by_created_quarter", reporting.win_rate_by_created_quarter, reports_sql.WIN_RATE_BY_CREATED_QUARTER),
     ("account_summary", reporting.account_summary, reports_sql.ACCOUNT_SUMMARY),
+    ("quarterly_bookings", reporting.quarterly_bookings, reports_sql.QUARTERLY_BOOKINGS),
+    ("icp_validation_by_size", reporting.icp_validation_by_size, reports_sql.ICP_VALIDATION_BY_SIZE),
+    ("open_pipeline_aging", reporting.open_pipeline_aging, reports_sql.OPEN_PIPELINE_AGING),
     ("weighted_arr", reporting.weighted_arr, measures_sql.WEIGHTED_ARR),
     ("avg_days_to_close", reporting.avg_days_to_close, measures_sql.AVG_DAYS_TO_CLOSE),
     ("expansion_readiness_index", reporting.expansion_readiness_index, measures_sql.EXPANSION_READINESS_INDEX),
