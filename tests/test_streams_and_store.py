@@ -174,3 +174,16 @@ def test_crm_updates_merge_on_read_and_compact(spark, folder, work):
     assert rows_of(lead_jobs.crm_view(store)) == merged
     crm = sources.crm_contacts(spark, folder)
     assert lead_jobs.crm_view(store).count() == crm.count()
+
+
+def test_dashboard_refresh_publishes_all_tables_at_once(spark, folder, work):
+    from pipewright.operators import reports
+    from pipewright.plans import refresh
+
+    store = TableStore(spark, os.path.join(work, "dash"))
+    a, d, t = sources.accounts(spark, folder), sources.deals(spark, folder), sources.contract_tiers(spark, folder)
+    counts = {r.table_name: r.rows for r in refresh.refresh(spark, a, d, t, store).collect()}
+    assert store.last_commit() == 1
+    assert set(counts) == set(refresh.dashboard_tables(a, d, t))
+    assert rows_of(store.read("icp_validation")) == rows_of(reports.icp_validation(a, d))
+    assert counts["kpi_cards"] == 1
