@@ -278,3 +278,44 @@ def reconcile(actual: DataFrame, expected: DataFrame) -> DataFrame:
 def expected_figures(spark: SparkSession, expected: Mapping[str, str]) -> DataFrame:
     """A figure table from a name-to-text mapping."""
     return spark.createDataFrame([(k, v) for k, v in expected.items()], "figure string, value string")
+
+
+def measure_report_consistency(accounts: DataFrame, deals: DataFrame) -> DataFrame:
+    """Checks that the dashboard measures agree with the reports built from the same tables.
+
+    One row per check: name, the measure side, the report side (as text) and
+    whether they agree. Each side is a one-row aggregate, so the check costs
+    a handful of small jobs and reports every disagreement.
+    """
+    from pipewright.operators import dashboard, measures, reports
+
+    def pair(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.select(F.col("v").cast("string").alias("measure")).crossJoin(
+            right.select(F.col("v").cast("string").alias("report"))
+        ).select(F.lit(name).alias("check"), "measure", "report",
+                 F.col("measure").eqNullSafe(F.col("report")).alias("agrees"))
+
+    rate = measures.overall_win_rate(deals)
+    cells = reports.win_rate_elasticity(deals)
+    funnel = dashboard.stage_funnel(deals)
+    checks = [
+        pair("won_deals", rate.select(F.col("won").alias("v")), cells.agg(F.sum("won").alias("v"))),
+        pair("lost_deals", rate.select(F.col("lost").alias("v")), cells.agg(F.sum("lost").alias("v"))),
+        pair("total_won_arr", measures.total_won_arr(deals).select(F.col("total_won_arr").alias("v")),
+             funnel.where(F.col("deal_stage") == config.WON).agg(F.sum("arr").alias("v"))),
+        pair("open_arr", measures.open_arr_total(deals).select(F.col("open_arr").alias("v")),
+             funnel.where(~F.col("deal_stage").isin(config.WON, config.LOST)).agg(F.sum("arr").alias("v"))),
+        pair("closed_deals_with_account",
+             reports.icp_validation(accounts, deals).agg(F.sum("closed_deals").alias("v")),
+             reports.win_rate_elasticity(deals.join(
+                 accounts.select(F.col("lead_id").alias("account_id")).distinct(), "account_id", "left_semi"))
+             .agg(F.sum("closed_deals").alias("v"))),
+        pair("dated_deals", measures.avg_days_to_close(deals.join(
+                 accounts.select(F.col("lead_id").alias("account_id")).distinct(), "account_id", "left_semi"))
+             .select(F.col("dated_deals").alias("v")),
+             dashboard.cycle_by_size(accounts, deals).agg(F.sum("dated_deals").alias("v"))),
+    ]
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out

@@ -86,6 +86,23 @@ def typed_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.deals(spark, data_dir)
 
 
+def commented(schema_name: str):
+    """The declared schema of a stored table with each column's comment as field metadata."""
+    from pyspark.sql import types as T
+
+    notes = schemas.COMMENTS.get(schema_name, {})
+    return T.StructType([T.StructField(f.name, f.dataType, f.nullable,
+                                       {"comment": notes[f.name]} if f.name in notes else {})
+                         for f in schemas.TABLES[schema_name].fields])
+
+
+def init_tables(store: TableStore) -> None:
+    """Replace both stored tables with empty, typed, commented ones, in one commit."""
+    spark = store.spark
+    store.replace({name: spark.createDataFrame([], commented(name))
+                   for name in ("accounts_and_leads", "commercial_deals")})
+
+
 def reload_tables(spark: SparkSession, accounts: DataFrame, deals: DataFrame, store: TableStore) -> DataFrame:
     """Validate both tables, quarantine bad rows, and switch both stored tables in one commit.
 
@@ -126,10 +143,18 @@ def reload_crm_tables(spark: SparkSession, data_dir: str, store_root: str | None
     return reload_tables(spark, a, d, store)
 
 
-def delete_accounts(store: TableStore, ids: Iterable[int]) -> None:
-    """Remove the given accounts and all their deals, in one commit; everything else stays."""
+def delete_accounts(store: TableStore, ids: Iterable[int] | DataFrame) -> None:
+    """Remove the given accounts and all their deals, in one commit; everything else stays.
+
+    ``ids`` is a small collection of lead ids, or a DataFrame whose first
+    column holds them (for large deletions, which then never pass through
+    the driver).
+    """
     spark = store.spark
-    gone = spark.createDataFrame([(int(i),) for i in ids], "lead_id bigint").distinct()
+    if isinstance(ids, DataFrame):
+        gone = ids.select(ids.columns[0]).toDF("lead_id").distinct()
+    else:
+        gone = spark.createDataFrame([(int(i),) for i in ids], "lead_id bigint").distinct()
     acc = store.read("accounts_and_leads", schemas.ACCOUNTS)
     dl = store.read("commercial_deals", schemas.DEALS)
     store.replace({
@@ -163,3 +188,7 @@ def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_fingerprint(spark: SparkSession, data_dir: str, expected: Mapping[str, str]) -> DataFrame:
     actual = dataset_fingerprint(spark, data_dir)
     return quality.reconcile(actual, quality.expected_figures(spark, expected))
+
+
+def measure_report_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.measure_report_consistency(*_ad(spark, data_dir))
