@@ -164,8 +164,7 @@ def enrich(spark: SparkSession, events: DataFrame, replies: DataFrame, store: Ta
         OUTBOX: leads.outbox_json(decided),
         ID_MARK: mark,
     }
-    for name, df in sinks.items():
-        store.write_segment(name, df, run_id)
+    store.write_segments(sinks, run_id)
     store.commit({name: sorted(set(state.get(name, [])) | {run_id})
                   for name in (DECISIONS, CONTACT_MAP, *sinks)})
     return decided

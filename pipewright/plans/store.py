@@ -6,7 +6,8 @@ Readers see only committed segments; a failed job leaves unnamed folders
 that nobody reads. A replace writes a new segment and drops the old ones
 from the next commit; an append adds a segment named by its run or batch
 id, so a retried run overwrites its own segment instead of adding rows.
-One writer at a time is assumed.
+One writer at a time is assumed. The segments of one commit are written
+by concurrent Spark jobs (``parallel`` threads), since they are independent.
 """
 
 from __future__ import annotations
@@ -14,15 +15,17 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parallel: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parallel = max(1, parallel)
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -108,15 +111,22 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return table in self.state()
 
+    def write_segments(self, tables: Mapping[str, DataFrame], segment: str | None = None) -> dict[str, str]:
+        """Write one segment per table, as concurrent jobs; returns the segment id per table."""
+        if len(tables) <= 1 or self.parallel == 1:
+            return {name: self.write_segment(name, df, segment) for name, df in tables.items()}
+        with ThreadPoolExecutor(max_workers=min(self.parallel, len(tables))) as pool:
+            futures = {name: pool.submit(self.write_segment, name, df, segment) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
         """Write each frame as the table's only segment, then switch all of them in one commit."""
-        written = {name: self.write_segment(name, df) for name, df in tables.items()}
+        written = self.write_segments(tables)
         self.commit({name: [seg] for name, seg in written.items()})
         return written
 
     def append(self, tables: Mapping[str, DataFrame], segment: str) -> None:
         """Add one segment per table under a run or batch id, then commit them together."""
         state = self.state()
-        for name, df in tables.items():
-            self.write_segment(name, df, segment)
+        self.write_segments(tables, segment)
         self.commit({name: sorted(set(state.get(name, [])) | {segment}) for name in tables})
