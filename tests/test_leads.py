@@ -40,6 +40,9 @@ REPLIES = [
     (11, None, "timeout after 30 s", None, "scorer_error"),
     (12, '{"icp_score": -1}', None, None, "score_out_of_range"),
     (13, '{"bdr_snippet": "no score", "icp_score": null}', None, None, "missing_score"),
+    (14, '{"icp_score": 80} Hope this helps!', None, None, "bad_json"),
+    (15, '{"icp_score": 80}{"icp_score": 81}', None, None, "bad_json"),
+    (16, '[{"icp_score": 80}]', None, None, "bad_json"),
 ]
 
 
