@@ -100,64 +100,33 @@ def measures(accounts: DataFrame, deals: DataFrame, names: Sequence[str] = MEASU
     with no account fall into the NULL group) or deal columns. The account
     measure ``icp_conversion`` can only be grouped by account columns. A group
     appears when it holds a deal or, for ``icp_conversion``, an account.
+
+    One scan of each table: deal parts per account are full-outer-joined
+    with the distinct accounts, and a single aggregate yields every measure,
+    conversion included (an account without deals contributes only to it).
     """
     names = list(names)
     account_by = [b for b in by if b in ACCOUNT_COLUMNS]
     deal_by = [b for b in by if b not in ACCOUNT_COLUMNS]
-    if "icp_conversion" in names and deal_by:
+    conversion = "icp_conversion" in names
+    if conversion and deal_by:
         raise ValueError("icp_conversion is an account measure; group it by account columns only")
     parts = deal_parts(deals, stages, deal_by)
-    deal_names = [n for n in names if n != "icp_conversion"]
-    result = None
-    if deal_names:
-        if account_by:
-            acc = distinct_accounts(accounts, *account_by).withColumnRenamed("lead_id", "account_id")
-            parts_acc = parts.join(acc, "account_id", "left")
-        else:
-            parts_acc = parts
-        grouped = parts_acc.groupBy(*by).agg(*[F.sum(p).alias(p) for p in _PART_NAMES])
-        result = grouped.select(*by, *[_finish(n).alias(n) for n in deal_names])
-    if "icp_conversion" in names:
-        conv = icp_conversion_parts(accounts, parts, account_by)
-        if result is None:
-            result = conv
-        else:
-            conv = conv.select(*[F.col(b).alias(f"_acc_{b}") for b in account_by], "icp_conversion")
-            cond = [F.col(b).eqNullSafe(F.col(f"_acc_{b}")) for b in account_by]
-            joined = result.join(conv, cond, "full") if cond else result.crossJoin(conv)
-            keys = [F.coalesce(F.col(b), F.col(f"_acc_{b}")).alias(b) for b in account_by]
-            result = joined.select(*keys, *deal_names, "icp_conversion")
-        zero = F.lit(0).cast("decimal(20,6)")
-        result = result.withColumn("icp_conversion", F.coalesce(F.col("icp_conversion"), zero))
-        if "overall_win_rate" in names:
-            result = result.withColumn("overall_win_rate", F.coalesce(F.col("overall_win_rate"), zero))
-    return result.select(*by, *names)
-
-
-def icp_conversion_parts(accounts: DataFrame, parts: DataFrame, by: Sequence[str] = (),
-                         min_score=config.HIGH_FIT_SCORE) -> DataFrame:
-    """High-fit accounts with a won deal over all high-fit accounts, per account group."""
-    winners = parts.groupBy("account_id").agg(F.sum("m_any_won").alias("wins")) \
-        .where(F.col("wins") > 0).select(F.col("account_id").alias("lead_id"))
-    acc = distinct_accounts(accounts, "icp_score", *by)
-    high = acc.where(F.col("icp_score") >= min_score)
-    flagged = high.join(winners.withColumn("won_any", F.lit(True)), "lead_id", "left")
-    grouped = flagged.groupBy(*by).agg(
-        F.count_if(F.col("won_any").isNotNull()).alias("converted_accounts"),
-        F.count(F.lit(1)).alias("high_score_accounts"),
-    )
-    if by:
-        # Groups with accounts but no high-fit account still show a 0 conversion.
-        groups = acc.select(*by).distinct()
-        grouped = groups.join(grouped, [groups[b].eqNullSafe(grouped[b]) for b in by], "left") \
-            .select(*[groups[b] for b in by], "converted_accounts", "high_score_accounts")
-    return grouped.select(
-        *by,
-        F.coalesce(F.col("converted_accounts"), F.lit(0)).cast("bigint").alias("converted_accounts"),
-        F.coalesce(F.col("high_score_accounts"), F.lit(0)).cast("bigint").alias("high_score_accounts"),
-        exact.fraction_or_zero(F.col("converted_accounts"), F.col("high_score_accounts"))
-        .alias("icp_conversion"),
-    )
+    if account_by or conversion:
+        acc_cols = list(dict.fromkeys(account_by + (["icp_score"] if conversion else [])))
+        acc = distinct_accounts(accounts, *acc_cols).withColumnRenamed("lead_id", "account_id") \
+            .withColumn("_account", F.lit(True))
+        parts = parts.join(acc, "account_id", "full" if conversion else "left")
+    aggs = [F.sum(p).alias(p) for p in _PART_NAMES]
+    if conversion:
+        high = F.col("_account") & (F.col("icp_score") >= config.HIGH_FIT_SCORE)
+        aggs += [F.count_if(high).alias("m_high"),
+                 F.count_if(high & (F.coalesce(F.col("m_any_won"), F.lit(0)) > 0)).alias("m_converted")]
+    grouped = parts.groupBy(*by).agg(*aggs)
+    out = [_finish(n).alias(n) for n in names if n != "icp_conversion"]
+    if conversion:
+        out.append(exact.fraction_or_zero(F.col("m_converted"), F.col("m_high")).alias("icp_conversion"))
+    return grouped.select(*by, *out).select(*by, *names)
 
 
 def icp_conversion(accounts: DataFrame, deals: DataFrame, min_score=config.HIGH_FIT_SCORE) -> DataFrame:

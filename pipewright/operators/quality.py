@@ -112,16 +112,22 @@ def conform_types(accounts: DataFrame) -> DataFrame:
 
 
 def check_keys(accounts: DataFrame, deals: DataFrame) -> DataFrame:
-    """Keys held by two or more rows, and whether those rows are identical (NULLs equal)."""
+    """Keys held by two or more rows, and whether those rows are identical (NULLs equal).
+
+    Rows are counted per key on the key column alone (a hash aggregate);
+    only rows of repeated keys are then de-duplicated in full, so the
+    whole-row comparison never touches the unique keys.
+    """
     out = []
     for table, df in ((ACCOUNTS, accounts), (DEALS, deals)):
         key = KEYS[table]
-        row = F.struct(*[F.col(c) for c in df.columns])
+        copies = df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+        repeated = df.join(copies.select(key), key, "left_semi").distinct()
+        variants = repeated.groupBy(key).agg(F.count(F.lit(1)).alias("variants"))
         out.append(
-            df.groupBy(key).agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("lo"), F.max(row).alias("hi"))
-            .where(F.col("copies") > 1)
+            copies.join(variants, key)
             .select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"),
-                    F.col("copies").cast("bigint"), F.col("lo").eqNullSafe(F.col("hi")).alias("identical"))
+                    F.col("copies").cast("bigint"), (F.col("variants") == 1).alias("identical"))
         )
     return out[0].unionByName(out[1])
 
