@@ -79,11 +79,10 @@ def win_rate_matrix(deals: DataFrame) -> DataFrame:
     labels = [label for _, label in config.DEAL_BRACKETS] + [config.DEAL_BRACKET_TOP]
     names = ["lt_25k", "from_25k_to_75k", "from_75k_to_150k", "from_150k"]
     closed = _closed_cells(deals).withColumn("bracket", deal_size_bracket(F.col("arr_value")))
-    tiers = closed.groupBy("contract_tier").agg(F.count(F.lit(1)).alias("_n")).select("contract_tier")
-    cells = closed.where(F.col("bracket").isNotNull()).groupBy("contract_tier").pivot("bracket", labels).agg(
+    # Rows with a NULL bracket match no pivot value, so they fill no cell but still give their tier a row.
+    out = closed.groupBy("contract_tier").pivot("bracket", labels).agg(
         F.count(F.lit(1)).alias("c"), F.count_if(is_won(F.col("deal_stage"))).alias("w"),
     )
-    out = tiers.join(cells, "contract_tier", "left")
     cols = [exact.percent(F.col(f"`{label}_w`"), F.col(f"`{label}_c`")).alias(name)
             for label, name in zip(labels, names)]
     return out.select("contract_tier", *cols)

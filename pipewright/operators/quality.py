@@ -242,7 +242,9 @@ def fingerprint(accounts: DataFrame, deals: DataFrame, reports: Mapping[str, Dat
         return df.agg(text(value).alias("value")).select(F.lit(name).alias("figure"), "value")
 
     acc = accounts.select("lead_id").distinct()
-    dl = deals.select("deal_id", "arr_value", "close_date").distinct()
+    dl = deals.select("deal_id", "arr_value", "close_date").distinct().agg(
+        F.count(F.lit(1)).alias("n"), F.sum("arr_value").cast("decimal(22,2)").alias("arr"),
+        F.count_if(F.col("close_date").isNull()).alias("open"))
     b = reports["b"]
     c = reports["c"]
     d = reports["d"]
@@ -250,9 +252,9 @@ def fingerprint(accounts: DataFrame, deals: DataFrame, reports: Mapping[str, Dat
     band_order = F.coalesce(F.col("icp_band"), F.lit("￿"))
     parts = [
         fig("accounts", acc, F.count(F.lit(1))),
-        fig("deals", dl, F.count(F.lit(1))),
-        fig("total_arr", dl, F.sum("arr_value").cast("decimal(22,2)")),
-        fig("open_deals", dl, F.count_if(F.col("close_date").isNull())),
+        fig("deals", dl, F.first("n")),
+        fig("total_arr", dl, F.first("arr")),
+        fig("open_deals", dl, F.first("open")),
         fig("query_a_rows", reports["a"], F.count(F.lit(1))),
         fig("query_b_rows", b, F.count(F.lit(1))),
         fig("query_b_top_company", b.limit(1), F.first("company_name")),

@@ -78,17 +78,58 @@ def open_stage_age(accounts: DataFrame, deals: DataFrame, snapshot=config.SNAPSH
 
 
 def velocity_report(accounts: DataFrame, deals: DataFrame, snapshot=config.SNAPSHOT_TS) -> DataFrame:
-    """Report A: closed velocity per bracket beside the open pipeline's age per stage, funnel order."""
-    closed = closed_velocity(accounts, deals)
-    opened = open_stage_age(accounts, deals, snapshot)
-    joined = closed.join(opened, "company_size_bracket", "left")
-    return joined.orderBy(
+    """Report A: closed velocity per bracket beside the open pipeline's age per stage, funnel order.
+
+    Equal to ``closed_velocity`` left-joined to ``open_stage_age`` on the
+    bracket (a NULL bracket matches nothing), but computed from a single
+    scan: one aggregate per (bracket, stage) carries both the dated and the
+    undated parts, and small per-bracket windows spread the closed figures
+    over the bracket's open-stage rows.
+    """
+    d = distinct_deals(deals, "account_id", "deal_stage", "arr_value", "close_date", "created_at")
+    dated = F.col("close_date").isNotNull()
+    per_account = d.groupBy("account_id", "deal_stage").agg(
+        F.count_if(dated).alias("n"),
+        F.sum(F.when(dated, cycle_days(F.col("created_at"), F.col("close_date")))).alias("cycle"),
+        _sum_if(dated & is_won(F.col("deal_stage")), F.col("arr_value")).alias("won_arr"),
+        F.count_if(~dated).alias("open_n"),
+        F.sum(F.when(~dated, age_micros(F.col("created_at"), snapshot))).alias("age"),
+    )
+    cells = (
+        with_account(per_account, accounts, "employee_count")
+        .groupBy(size_bracket(F.col("employee_count")).alias("company_size_bracket"), "deal_stage")
+        .agg(*[F.sum(x).alias(x) for x in ("n", "cycle", "won_arr", "open_n", "age")])
+    )
+    bracket = Window.partitionBy("company_size_bracket")
+    first = Window.partitionBy("company_size_bracket").orderBy(F.col("deal_stage").asc_nulls_first())
+    cells = (cells
+             .withColumn("_n", F.sum("n").over(bracket))
+             .withColumn("_cycle", F.sum("cycle").over(bracket))
+             .withColumn("_won", F.sum("won_arr").over(bracket))
+             .withColumn("_has_open", F.max(F.col("open_n") > 0).over(bracket))
+             .withColumn("_pos", F.row_number().over(first))
+             .where(F.col("_n") > 0))
+    joins = F.col("company_size_bracket").isNotNull() & F.col("_has_open")
+    open_row = joins & (F.col("open_n") > 0)
+    keep = open_row | (~joins & (F.col("_pos") == 1))
+    velocity = exact.ratio(
+        exact.integral(F.col("_won"), 2) * exact.wide(F.col("_n")),
+        exact.wide(F.col("_cycle")) * F.lit(100).cast(exact.WIDE), 0, 20)
+    out = cells.where(keep).select(
+        "company_size_bracket",
+        F.col("_n").cast("bigint").alias("closed_deals"),
+        exact.ratio(F.col("_cycle"), F.col("_n"), 1, 10).alias("avg_days_to_close"),
+        velocity.alias("pipeline_velocity_eur_per_day"),
+        F.when(open_row, F.col("deal_stage")).alias("open_stage"),
+        F.when(open_row, F.col("open_n")).cast("bigint").alias("open_deals"),
+        F.when(open_row, exact.ratio(
+            F.col("age"), exact.wide(F.col("open_n")) * F.lit(MICROS_PER_DAY).cast(exact.WIDE), 1, 10))
+        .alias("avg_days_in_pipeline"),
+    )
+    return out.orderBy(
         F.col("company_size_bracket").asc_nulls_last(),
         stage_position(F.col("open_stage")).asc_nulls_last(),
         F.col("open_stage").asc_nulls_last(),
-    ).select(
-        "company_size_bracket", "closed_deals", "avg_days_to_close", "pipeline_velocity_eur_per_day",
-        "open_stage", "open_deals", "avg_days_in_pipeline",
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,7 +111,8 @@ def reload_tables(spark: SparkSession, accounts: DataFrame, deals: DataFrame, st
     Returns per-table counts read back from what was written.
     """
     configure(spark)
-    parts = quality.split_valid(accounts, deals)
+    # The split feeds three outputs (two tables and the quarantine); validate once.
+    parts = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in quality.split_valid(accounts, deals).items()}
     now = F.current_timestamp()
     out = {}
     quarantined = []
@@ -123,7 +125,11 @@ def reload_tables(spark: SparkSession, accounts: DataFrame, deals: DataFrame, st
             F.lit(name).alias("table_name"), F.col(key).alias("row_key"), "reasons",
             F.to_json(F.struct(*schema.fieldNames())).alias("row")))
     out[QUARANTINE] = quarantined[0].unionByName(quarantined[1])
-    store.replace(out)
+    try:
+        store.replace(out)
+    finally:
+        for v in parts.values():
+            v.unpersist()
     stored = {n: store.read(n) for n in ("accounts_and_leads", "commercial_deals")}
     q = store.read(QUARANTINE)
     rows = []
