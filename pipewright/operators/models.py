@@ -92,13 +92,19 @@ def score_with(model, rows: DataFrame) -> DataFrame:
 
 
 def win_propensity_scores(accounts: DataFrame, deals: DataFrame) -> DataFrame:
-    """Chance that each open deal (with an account) is won, learned from closed deals."""
-    train, _ = split_closed(accounts, deals)
-    # The features feed several passes (indexers, then each optimizer iteration); keep them in memory.
-    train = train.persist()
-    try:
-        model = win_propensity_model(train).fit(train)
-    finally:
-        train.unpersist()
-    open_rows = _features(accounts, deals).where(is_open_stage(F.col("deal_stage")))
+    """Chance that each open deal (with an account) is won, learned from closed deals.
+
+    The feature rows of all deals are built once and checkpointed to the
+    shared checkpoint folder; training (several passes) and scoring both read
+    that copy, and a lost executor does not force the join to be redone.
+    """
+    from pipewright.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(deals.sparkSession)
+    feats = _features(accounts, deals).checkpoint(eager=True)
+    closed = feats.where(is_closed_stage(F.col("deal_stage"))) \
+        .withColumn("label", is_won(F.col("deal_stage")).cast("double"))
+    train = closed.where((F.col("deal_id") % HOLDOUT_MODULUS) != 0)
+    model = win_propensity_model(train).fit(train)
+    open_rows = feats.where(is_open_stage(F.col("deal_stage")))
     return score_with(model, open_rows).select("deal_id", F.col("win_propensity").cast("double"))

@@ -137,3 +137,26 @@ def test_replays_in_one_huge_group_match_a_sequential_scan(spark):
             orig = (lead_id, created)
         prev = created
     assert got == want
+
+
+def test_scored_replies_are_stored_once_and_reused(spark):
+    import tempfile
+
+    from pipewright.plans import leads as lead_jobs
+
+    folder = os.path.join(data_root(), "sf0.001")
+    root = tempfile.mkdtemp(prefix="scores-")
+
+    def scorer(prompt: str) -> str:
+        if "Company: " not in prompt:
+            raise ValueError("unexpected prompt")
+        return '{"icp_score": %d}' % (len(prompt) % 101)
+
+    def must_not_run(prompt: str) -> str:
+        raise AssertionError("the scorer was called again")
+
+    first = sorted(map(tuple, lead_jobs.score_leads(spark, folder, scorer, root).collect()))
+    again = sorted(map(tuple, lead_jobs.score_leads(spark, folder, must_not_run, root).collect()))
+    assert first == again
+    assert len(first) == sources.contact_events(spark, folder).select("id").distinct().count()
+    assert all(r[2] is None for r in first)
