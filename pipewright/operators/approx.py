@@ -9,6 +9,7 @@ sketch. Distinct contacts use HyperLogLog++.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,7 +37,9 @@ def histogram_quantiles(hist: DataFrame, group: str, value: str, count: str,
         .withColumn("_n", F.sum(count).over(Window.partitionBy(group)))
     picks = []
     for p, name in zip(probs, names):
-        target = F.greatest(F.ceil(F.col("_n") * F.lit(p)), F.lit(1))
+        num, den = Fraction(p).limit_denominator(10_000).as_integer_ratio()
+        # ceil(n * p) in integers, so 0.9 * 10 is 9 and not 10.
+        target = F.greatest(F.call_function("div", F.col("_n") * F.lit(num) + F.lit(den - 1), F.lit(den)), F.lit(1))
         picks.append(F.min(F.when(F.col("_cum") >= target, F.col(value))).alias(name))
     return cum.groupBy(group).agg(F.max("_n").alias("_n"), *picks)
 
