@@ -77,21 +77,22 @@ def seed_store(store: TableStore, accounts: DataFrame, crm: DataFrame) -> None:
 
 
 def handled_ids(store: TableStore, ids: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Those of ``ids`` that an earlier run (not ``run_id``) already stored, logged or rejected.
-
-    ``ids`` (one column ``id``) is broadcast when its row count allows, so the
-    history is only scanned and filtered, never shuffled.
-    """
+    """Those of ``ids`` (one column ``id``) that an earlier run (not ``run_id``) already handled."""
     done = store.read(DECISIONS, _schema(DECISION_SCHEMA), exclude=run_id).select(F.col("contact_id").alias("id"))
-    return done.join(broadcast_if_small(ids, LOOKUP_BROADCAST_ROWS), "id", "left_semi").distinct()
+    return done.join(ids, "id", "left_semi").distinct()
+
 
+def new_contacts(first: DataFrame, store: TableStore, run_id: str | None = None,
+                 ids: DataFrame | None = None) -> DataFrame:
+    """Of the first-landed contacts ``first``, those not handled by an earlier run.
 
-def new_contacts(events: DataFrame, store: TableStore, run_id: str | None = None) -> DataFrame:
-    """First-landed events of contact ids not handled by an earlier run."""
-    first = leads.first_landed(events)
+    ``ids`` may carry the run's contact ids already prepared for a broadcast
+    lookup; by default the lookup is an ordinary join.
+    """
     if not [s for s in store.segments(DECISIONS) if s != run_id]:
         return first
-    return first.join(handled_ids(store, first.select("id"), run_id), "id", "left_anti")
+    lookup = ids if ids is not None else first.select("id")
+    return first.join(handled_ids(store, lookup, run_id), "id", "left_anti")
 
 
 def next_lead_id(store: TableStore, run_id: str | None = None) -> F.Column:
@@ -134,12 +135,26 @@ def compact_crm(store: TableStore) -> None:
 
 
 def enrich(spark: SparkSession, events: DataFrame, replies: DataFrame, store: TableStore,
-           run_id: str | None = None) -> DataFrame:
-    """Run one enrichment over ``events`` into ``store``; return this run's stored decisions."""
+           run_id: str | None = None, bounded: bool = False) -> DataFrame:
+    """Run one enrichment over ``events`` into ``store``; return this run's stored decisions.
+
+    ``bounded`` marks a run over a small slice of the feed (a micro-batch):
+    its replies are then looked up for its own contacts only.
+    """
     configure(spark)
     run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
     state = store.state()
-    decided = leads.decide(new_contacts(events, store, run_id), replies)
+    pinned = None
+    if bounded:
+        # A micro-batch: its contact ids are counted once and, when few enough, broadcast to filter
+        # both the decision history and the stored replies, so neither is shuffled or fully aggregated.
+        pinned = leads.first_landed(events).persist()
+        ids = broadcast_if_small(pinned.select("id"), LOOKUP_BROADCAST_ROWS)
+        contacts = new_contacts(pinned, store, run_id, ids)
+        replies = replies.join(ids.withColumnRenamed("id", "contact_id"), "contact_id", "left_semi")
+    else:
+        contacts = new_contacts(leads.first_landed(events), store, run_id)
+    decided = leads.decide(contacts, replies)
     # Decisions are written once; every sink reads this copy.
     store.write_segment(DECISIONS, decided, run_id)
     decided = spark.read.schema(_schema(DECISION_SCHEMA)).parquet(store.segment_path(DECISIONS, run_id))
@@ -167,6 +182,8 @@ def enrich(spark: SparkSession, events: DataFrame, replies: DataFrame, store: Ta
     store.write_segments(sinks, run_id)
     store.commit({name: sorted(set(state.get(name, [])) | {run_id})
                   for name in (DECISIONS, CONTACT_MAP, *sinks)})
+    if pinned is not None:
+        pinned.unpersist()
     return decided
 
 

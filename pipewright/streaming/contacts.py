@@ -114,7 +114,7 @@ def run_lead_stream(spark: SparkSession, landing: str, replies: DataFrame, store
     configure(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lead_jobs.enrich(spark, batch, replies, store, run_id=_segment(batch_id))
+        lead_jobs.enrich(spark, batch, replies, store, run_id=_segment(batch_id), bounded=True)
         if compact_every and (batch_id + 1) % compact_every == 0:
             lead_jobs.compact_crm(store)
 
