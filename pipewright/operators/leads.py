@@ -223,20 +223,26 @@ def writeback_view(crm: DataFrame) -> DataFrame:
     return crm.select("id", *[p.getField(f).alias(f) for f in schemas.SCORE_PROPERTIES])
 
 
-def score_leads(prompts: DataFrame, scorer: Scorer) -> DataFrame:
-    """Call ``scorer`` on each prompt in Python workers; keep the reply or the error text.
-
-    The scorer is shipped once per task and called per prompt inside Arrow
-    batches; one failing prompt only fails its own row. Callers must store
-    the result before using it twice (see ``plans.leads``), since a second
-    action would call the scorer again.
+def score_leads(prompts: DataFrame, scorer: Scorer | None = None,
+                make_scorer: Callable[[], Scorer] | None = None) -> DataFrame:
+    """Call a scoring model on each prompt in Python workers; keep the reply or the error text.
+
+    Pass either ``scorer`` (shipped once per task) or ``make_scorer``, called
+    once per partition to build a client (for example one HTTP session per
+    task). Prompts are scored inside Arrow batches; one failing prompt only
+    fails its own row. Callers must store the result before using it twice
+    (see ``plans.leads``), since a second action would call the model again.
     """
+    if (scorer is None) == (make_scorer is None):
+        raise ValueError("pass exactly one of scorer and make_scorer")
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        call = scorer if scorer is not None else make_scorer()
         for pdf in batches:
             replies, errors = [], []
             for text in pdf["prompt"]:
                 try:
-                    out = scorer(text)
+                    out = call(text)
                     replies.append(None if out is None else str(out))
                     errors.append(None if out is not None else "empty reply")
                 except Exception as exc:  # a failed call is data, not a job failure

@@ -104,15 +104,31 @@ def init_tables(store: TableStore) -> None:
                    for name in ("accounts_and_leads", "commercial_deals")})
 
 
-def reload_tables(spark: SparkSession, accounts: DataFrame, deals: DataFrame, store: TableStore) -> DataFrame:
-    """Validate both tables, quarantine bad rows, and switch both stored tables in one commit.
+class LoadRejected(ValueError):
+    """A strict reload found invalid rows; nothing was written."""
 
+
+def reload_tables(spark: SparkSession, accounts: DataFrame, deals: DataFrame, store: TableStore,
+                  mode: str = "quarantine") -> DataFrame:
+    """Validate both tables and switch both stored tables in one commit.
+
+    ``mode="quarantine"`` stores the valid rows and writes the rejected ones,
+    with their reasons, to a quarantine table. ``mode="fail"`` stores nothing
+    if any row is invalid and raises ``LoadRejected`` with the counts.
     Rows keep their source ids; a missing ``created_at`` gets the load time.
     Returns per-table counts read back from what was written.
     """
+    if mode not in ("quarantine", "fail"):
+        raise ValueError(f"unknown mode {mode!r}")
     configure(spark)
     # The split feeds three outputs (two tables and the quarantine); validate once.
     parts = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in quality.split_valid(accounts, deals).items()}
+    if mode == "fail":
+        bad = {k: v.where(F.size("reasons") > 0).count() for k, v in parts.items()}
+        if any(bad.values()):
+            for v in parts.values():
+                v.unpersist()
+            raise LoadRejected(f"invalid rows, nothing stored: {bad}")
     now = F.current_timestamp()
     out = {}
     quarantined = []

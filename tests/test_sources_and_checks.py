@@ -107,3 +107,40 @@ def test_measures_agree_with_reports_on_shared_tables(spark):
 def test_edge_fixture_has_no_reference_gaps(spark):
     a, d, _ = edge_tables(spark)
     assert rows_of(quality.check_references(a, d)) == []
+
+
+def test_strict_reload_stores_nothing(spark):
+    import pytest
+
+    a, d, _ = edge_tables(spark)
+    bad = spark.createDataFrame([(99, 999, "Won", "Gold", D("1"), D("1"), D("1"), None,
+                                  dt.datetime(2026, 1, 1, tzinfo=UTC))], schemas.DEALS)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="strict-"))
+    with pytest.raises(quality_jobs.LoadRejected):
+        quality_jobs.reload_tables(spark, a, d.unionByName(bad), store, mode="fail")
+    assert store.state() == {}
+    counts = {r.table_name: r.rows_stored for r in quality_jobs.reload_tables(spark, a, d, store, mode="fail").collect()}
+    assert counts == {"accounts_and_leads": 7, "commercial_deals": 11}
+
+
+def test_scorer_factory_runs_once_per_partition(spark):
+    from pipewright.operators import leads
+
+    prompts = spark.createDataFrame([(i, f"Company: c{i}") for i in range(40)], "contact_id long, prompt string") \
+        .repartition(4)
+
+    def make_scorer():
+        import os
+        token = os.getpid()  # stands for a per-task client handle
+
+        def call(prompt):
+            if prompt.endswith("7"):
+                raise ConnectionError("made-up outage for the test")
+            return '{"icp_score": 50, "bdr_snippet": "%s"}' % token
+        return call
+
+    rows = leads.score_leads(prompts, make_scorer=make_scorer).collect()
+    assert len(rows) == 40
+    failed = [r for r in rows if r.error is not None]
+    assert {r.contact_id for r in failed} == {7, 17, 27, 37}
+    assert all(r.reply_text is None for r in failed)
