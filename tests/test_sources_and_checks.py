@@ -144,3 +144,15 @@ def test_scorer_factory_runs_once_per_partition(spark):
     failed = [r for r in rows if r.error is not None]
     assert {r.contact_id for r in failed} == {7, 17, 27, 37}
     assert all(r.reply_text is None for r in failed)
+
+
+def test_command_line_runs_a_job(spark, capsys):
+    from pipewright.__main__ import jobs, main
+
+    assert {"velocity_report", "measures_with_stage_slicer", "lead_enrichment_batch"} <= set(jobs())
+    out = tempfile.mkdtemp(prefix="cli-")
+    folder = os.path.join(data_root(), "sf0.001")
+    assert main(["win_rate_elasticity", folder, "--out", f"{out}/c"]) == 0
+    assert spark.read.parquet(f"{out}/c").count() == reports.win_rate_elasticity(sources.deals(spark, folder)).count()
+    assert main(["measures_with_stage_slicer", folder, "--stages", "Closed Lost", "--show", "1"]) == 0
+    assert "weighted_arr" in capsys.readouterr().out
