@@ -1,6 +1,6 @@
 """Run one job from the command line, for example under spark-submit.
 
-    spark-submit --master yarn -m pipewright velocity_report /data/crm --out /data/reports/velocity
+    spark-submit --py-files pipewright.zip pipewright/__main__.py velocity_report /data/crm --out /data/out
     python -m pipewright measures_with_stage_slicer /data/crm --stages "Closed Lost" --show 20
 
 The job reads ``<data_dir>/<table>.parquet``; its result is written as
