@@ -101,21 +101,48 @@ def daily_intake(store: TableStore) -> DataFrame:
     return g.select("contact_day", *[F.col(c).cast("bigint") for c in ("contacts", "deliveries", "late_deliveries")])
 
 
-def run_lead_stream(spark: SparkSession, landing: str, replies: DataFrame, store: TableStore,
+def run_lead_stream(spark: SparkSession, landing: str, replies: DataFrame | None, store: TableStore,
                     checkpoint: str, max_files: int = 1, trigger: Mapping[str, object] | None = None,
-                    compact_every: int = 12):
-    """Lead enrichment on each micro-batch, with stored replies as a fixed lookup.
+                    compact_every: int = 12, scorer: leads.Scorer | None = None,
+                    make_scorer=None):
+    """Lead enrichment on each micro-batch; returns the running query.
+
+    Replies come either from ``replies``, a fixed table of stored model
+    replies, or from a live model (``scorer`` or a per-partition
+    ``make_scorer``). A live model is called once per new contact: the
+    batch's replies are committed to the store under the batch id before any
+    other sink is written, and a replayed batch reuses them, so a failure
+    between sinks never produces a second, different reply.
 
     Contacts handled by an earlier batch are skipped; a replayed batch
     recomputes the same decisions and overwrites its own segments. CRM
     updates are appended per batch and folded into the CRM base every
     ``compact_every`` batches, so no batch rewrites the whole contact store.
     """
+    if (replies is None) == (scorer is None and make_scorer is None):
+        raise ValueError("pass stored replies or a scoring model, not both")
     configure(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lead_jobs.enrich(spark, batch, replies, store, run_id=_segment(batch_id), bounded=True)
+        seg = _segment(batch_id)
+        batch_replies = replies
+        if batch_replies is None:
+            batch_replies = _score_once(spark, batch, store, seg, scorer, make_scorer)
+        lead_jobs.enrich(spark, batch, batch_replies, store, run_id=seg, bounded=True)
         if compact_every and (batch_id + 1) % compact_every == 0:
             lead_jobs.compact_crm(store)
 
     return _start(watch_contacts(spark, landing, max_files), handle, checkpoint, trigger)
+
+
+def _score_once(spark: SparkSession, batch: DataFrame, store: TableStore, seg: str, scorer, make_scorer) -> DataFrame:
+    """The model replies for a batch's new contacts, scored at most once per batch id."""
+    if seg not in store.segments(lead_jobs.REPLIES):
+        first = leads.first_landed(batch)
+        fresh = lead_jobs.new_contacts(first, store, seg)
+        scored = leads.score_leads(leads.build_prompts(fresh), scorer=scorer, make_scorer=make_scorer)
+        stored = scored.select(
+            F.col("contact_id").alias("reply_id"), "contact_id", F.lit(1).alias("attempt"),
+            F.current_timestamp().alias("replied_at"), "reply_text", "error")
+        store.append({lead_jobs.REPLIES: stored}, seg)
+    return store.read(lead_jobs.REPLIES, schemas.SCORER_REPLIES).where(F.col("reply_id").isNotNull())

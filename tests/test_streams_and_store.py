@@ -187,3 +187,41 @@ def test_dashboard_refresh_publishes_all_tables_at_once(spark, folder, work):
     assert set(counts) == set(refresh.dashboard_tables(a, d, t))
     assert rows_of(store.read("icp_validation")) == rows_of(reports.icp_validation(a, d))
     assert counts["kpi_cards"] == 1
+
+
+def test_live_scorer_is_called_once_per_contact_despite_a_failure(spark, folder, work, monkeypatch):
+    calls_dir = tempfile.mkdtemp(prefix="calls-", dir=work)
+
+    def scorer(prompt: str) -> str:
+        import uuid as _uuid
+        open(os.path.join(calls_dir, _uuid.uuid4().hex), "w").close()  # one file per model call
+        return '{"icp_score": %d, "bdr_snippet": "made-up hook"}' % (len(prompt) % 101)
+
+    events = sources.contact_events(spark, folder)
+    store = TableStore(spark, os.path.join(work, "store"))
+    lead_jobs.seed_store(store, sources.accounts(spark, folder), sources.crm_contacts(spark, folder))
+    landing = os.path.join(work, "landing")
+    parts = _land(spark, events, landing, 4)
+    _publish(parts, landing, 0, 4)
+    ck = os.path.join(work, "checkpoint")
+
+    real_commit = TableStore.commit
+    calls = {"n": 0}
+
+    def flaky_commit(self, tables):
+        calls["n"] += 1
+        if calls["n"] == 2:  # replies of the first batch are committed; its sinks are not
+            raise RuntimeError("injected failure between the replies and the sinks")
+        return real_commit(self, tables)
+
+    monkeypatch.setattr(TableStore, "commit", flaky_commit)
+    with pytest.raises(Exception):
+        streams.run_lead_stream(spark, landing, None, store, ck, max_files=2, scorer=scorer).awaitTermination()
+    monkeypatch.setattr(TableStore, "commit", real_commit)
+    streams.run_lead_stream(spark, landing, None, store, ck, max_files=2, scorer=scorer).awaitTermination()
+
+    contacts = events.select("id").distinct().count()
+    assert len(os.listdir(calls_dir)) == contacts
+    decided = store.read(lead_jobs.DECISIONS)
+    assert decided.count() == contacts == decided.select("contact_id").distinct().count()
+    assert decided.where("status = 'rejected' AND reason = 'no_reply'").count() == 0
