@@ -57,6 +57,14 @@ CASES = [
     ("build_prompts", leads.build_prompts, leads_sql.BUILD_PROMPTS),
     ("normalize_headcount", leads.normalize_headcount, leads_sql.NORMALIZE_HEADCOUNT),
     ("baseline_scores", leads.baseline_scores, leads_sql.BASELINE_SCORES),
+    ("parse_replies", leads.parse_replies, leads_sql.PARSE_REPLIES),
+    ("route_leads", leads.route_leads, leads_sql.ROUTE_LEADS),
+    ("scorer_error_rates", leads.scorer_error_rates, leads_sql.SCORER_ERROR_RATES),
+    ("rescore_variance", leads.rescore_variance, leads_sql.RESCORE_VARIANCE),
+    ("rescore_queue", leads.rescore_queue, leads_sql.RESCORE_QUEUE),
+    ("lead_enrichment_batch", leads.lead_enrichment_batch, leads_sql.LEAD_ENRICHMENT_BATCH),
+    ("routing_mix_by_day", leads.routing_mix_by_day, leads_sql.ROUTING_MIX_BY_DAY),
+    ("lead_flow_balance", leads.lead_flow_balance, leads_sql.LEAD_FLOW_BALANCE),
 ]
 
 
