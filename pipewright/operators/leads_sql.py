@@ -188,3 +188,42 @@ SELECT CAST((SELECT count(*) FROM contact_events) AS BIGINT) AS feed_rows,
        count(*) = (SELECT count(DISTINCT id) FROM contact_events) AS balanced
 FROM ({LEAD_ENRICHMENT_BATCH}) e
 """
+
+WATCH_NEW_CONTACTS = (
+    "SELECT id, occurredAt AS occurred_at, landed_at, "
+    + ", ".join(f"properties.{p} AS {p}" for p in _PROPS)
+    + f" FROM ({_FIRST}) f"
+)
+
+DAILY_LEAD_INTAKE_STREAM = """
+SELECT DATE '1970-01-01' + CAST(floor(epoch_us(occurredAt) / 86400000000) AS INTEGER) AS contact_day,
+       CAST(count(DISTINCT id) AS BIGINT) AS contacts, CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(occurredAt) > 21600000000) AS BIGINT)
+         AS late_deliveries
+FROM contact_events GROUP BY 1
+"""
+
+ASSIGN_SURROGATE_IDS = f"""
+SELECT id AS contact_id,
+       CAST(coalesce((SELECT max(lead_id) FROM accounts_and_leads), 0)
+            + row_number() OVER (ORDER BY occurredAt, id) AS BIGINT) AS lead_id
+FROM ({_FIRST}) f
+"""
+
+CRM_WRITEBACK_MERGE = f"""
+SELECT c.id,
+       CASE WHEN l.contact_id IS NOT NULL THEN CAST(l.icp_score AS VARCHAR) ELSE c.properties.icp_score END AS icp_score,
+       CASE WHEN l.contact_id IS NOT NULL THEN l.bdr_snippet ELSE c.properties.bdr_outreach_hook END AS bdr_outreach_hook,
+       CASE WHEN l.contact_id IS NOT NULL THEN l.lead_routing ELSE c.properties.lead_routing END AS lead_routing
+FROM crm_contacts c
+LEFT JOIN (
+  SELECT d.contact_id, CAST(round(d.score, 2) AS DECIMAL(5,2)) AS icp_score,
+         CASE WHEN d.score >= 75 THEN 'BDR_PRIORITY' WHEN d.score >= 50 THEN 'NURTURE' ELSE 'DISQUALIFY' END
+           AS lead_routing,
+         p.snippet AS bdr_snippet
+  FROM ({_DECISIONS}) d
+  JOIN (SELECT * FROM ({_PARSED}) q QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY attempt DESC) = 1) p
+    ON p.contact_id = d.contact_id
+  WHERE d.reply_reason IS NULL
+) l ON l.contact_id = c.id
+"""

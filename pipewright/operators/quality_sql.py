@@ -180,3 +180,15 @@ QUALIFY replay
 REPLAY_DUPLICATE_ACCOUNTS = f"SELECT lead_id, original_lead_id, seconds_after_original FROM ({REPLAY_DUPLICATE_ACCOUNTS}) z"
 
 TYPED_TABLE_SCAN = "SELECT * FROM commercial_deals"
+
+
+def fill_created_defaults(now_utc: str) -> str:
+    """Reference SQL for filling missing creation times with ``now_utc`` ('YYYY-MM-DD HH:MM:SS')."""
+    return (f"SELECT lead_id, coalesce(created_at, TIMESTAMPTZ '{now_utc}+00') AS created_at "
+            "FROM accounts_and_leads")
+
+
+def delete_accounts_cascade(ids: list[int]) -> str:
+    """Reference SQL for the deals left after deleting the accounts ``ids``."""
+    inlist = ", ".join(str(int(i)) for i in ids) or "NULL"
+    return f"SELECT deal_id, account_id FROM commercial_deals WHERE account_id NOT IN ({inlist})"

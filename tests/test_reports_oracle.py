@@ -65,6 +65,8 @@ CASES = [
     ("lead_enrichment_batch", leads.lead_enrichment_batch, leads_sql.LEAD_ENRICHMENT_BATCH),
     ("routing_mix_by_day", leads.routing_mix_by_day, leads_sql.ROUTING_MIX_BY_DAY),
     ("lead_flow_balance", leads.lead_flow_balance, leads_sql.LEAD_FLOW_BALANCE),
+    ("assign_surrogate_ids", leads.assign_surrogate_ids, leads_sql.ASSIGN_SURROGATE_IDS),
+    ("crm_writeback_merge", leads.crm_writeback_merge, leads_sql.CRM_WRITEBACK_MERGE),
 ]
 
 
