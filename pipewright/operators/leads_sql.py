@@ -227,3 +227,17 @@ LEFT JOIN (
   WHERE d.reply_reason IS NULL
 ) l ON l.contact_id = c.id
 """
+
+
+def render_hooks(templates: list[str]) -> str:
+    """Reference SQL for filling missing hooks from ``templates`` picked by lead_id mod their count."""
+    n = len(templates)
+    cases = " ".join(
+        "WHEN {i} THEN '{t}'".format(i=i, t=t.replace("'", "''")) for i, t in enumerate(templates))
+    pick = f"(CASE ((lead_id % {n}) + {n}) % {n} {cases} END)"
+    filled = (f"replace(replace(replace({pick}, '{{company}}', coalesce(company_name, '')), "
+              f"'{{industry}}', coalesce(industry, '')), '{{employees}}', coalesce(CAST(employee_count AS VARCHAR), ''))")
+    return (f"SELECT lead_id, CASE WHEN bdr_ai_snippet IS NULL THEN {filled} ELSE bdr_ai_snippet END AS bdr_ai_snippet, "
+            "bdr_ai_snippet IS NULL AS filled "
+            "FROM (SELECT DISTINCT lead_id, company_name, industry, employee_count, bdr_ai_snippet "
+            "FROM accounts_and_leads) a")

@@ -192,3 +192,36 @@ def delete_accounts_cascade(ids: list[int]) -> str:
     """Reference SQL for the deals left after deleting the accounts ``ids``."""
     inlist = ", ".join(str(int(i)) for i in ids) or "NULL"
     return f"SELECT deal_id, account_id FROM commercial_deals WHERE account_id NOT IN ({inlist})"
+
+
+def _fingerprint() -> str:
+    from pipewright.operators import reports_sql as r
+
+    def fig(name: str, expr: str, source: str) -> str:
+        return f"SELECT '{name}' AS figure, coalesce(CAST(({expr}) AS VARCHAR), 'NULL') AS value FROM ({source}) s"
+
+    top = (f"SELECT * FROM ({r._CANDIDATES}) c ORDER BY weighted_units DESC, deal_id LIMIT 1")
+    top_value = r.ratio("weighted_units", "1000000", 0, 12)
+    parts = [
+        fig("accounts", "count(*)", "SELECT DISTINCT lead_id FROM accounts_and_leads"),
+        fig("deals", "count(*)", "SELECT DISTINCT deal_id, arr_value, close_date FROM commercial_deals"),
+        fig("total_arr", "CAST(sum(arr_value) AS DECIMAL(22,2))",
+            "SELECT DISTINCT deal_id, arr_value, close_date FROM commercial_deals"),
+        fig("open_deals", "count(*) FILTER (WHERE close_date IS NULL)",
+            "SELECT DISTINCT deal_id, arr_value, close_date FROM commercial_deals"),
+        fig("query_a_rows", "count(*)", r.VELOCITY_REPORT),
+        fig("query_b_rows", "count(*)", r.EXPANSION_QUEUE),
+        fig("query_b_top_company", "max(company_name)", top),
+        fig("query_b_top_weighted_value", f"max({top_value})", top),
+        fig("query_c_rows", "count(*)", r.WIN_RATE_ELASTICITY),
+        fig("query_c_enterprise_win_rate", "arg_min(win_rate_pct, coalesce(deal_size_bracket, chr(65535)))",
+            f"SELECT * FROM ({r.WIN_RATE_ELASTICITY}) c WHERE contract_tier = 'Enterprise'"),
+        fig("query_d_rows", "count(*)", r.ICP_VALIDATION),
+        fig("query_d_win_rates",
+            "string_agg(CAST(win_rate_pct AS VARCHAR), ', ' ORDER BY coalesce(icp_band, chr(65535)))",
+            r.ICP_VALIDATION),
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+DATASET_FINGERPRINT = _fingerprint()

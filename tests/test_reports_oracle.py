@@ -67,6 +67,7 @@ CASES = [
     ("lead_flow_balance", leads.lead_flow_balance, leads_sql.LEAD_FLOW_BALANCE),
     ("assign_surrogate_ids", leads.assign_surrogate_ids, leads_sql.ASSIGN_SURROGATE_IDS),
     ("crm_writeback_merge", leads.crm_writeback_merge, leads_sql.CRM_WRITEBACK_MERGE),
+    ("dataset_fingerprint", quality_jobs.dataset_fingerprint, quality_sql.DATASET_FINGERPRINT),
 ]
 
 
