@@ -170,7 +170,7 @@ def delete_accounts(store: TableStore, ids: Iterable[int] | DataFrame) -> None:
 
     ``ids`` is a small collection of lead ids, or a DataFrame whose first
     column holds them (for large deletions, which then never pass through
-    the driver).
+    the Spark driver).
     """
     spark = store.spark
     if isinstance(ids, DataFrame):
