@@ -54,16 +54,18 @@ def _run_in_halves(spark, events, work, runner, files=6):
     return store
 
 
-def test_watch_equals_first_landed(spark, folder, work):
-    events = sources.contact_events(spark, folder)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_watch_equals_first_landed(spark, scale, work):
+    events = sources.contact_events(spark, os.path.join(data_root(), scale))
     store = _run_in_halves(spark, events, work, lambda st, land, ck: streams.run_new_contacts(spark, land, st, ck))
     got = streams.new_contacts_table(store)
     assert got.count() == events.select("id").distinct().count()
     assert rows_of(got) == rows_of(leads.flat(leads.first_landed(events)))
 
 
-def test_daily_intake_equals_batch(spark, folder, work):
-    events = sources.contact_events(spark, folder)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_daily_intake_equals_batch(spark, scale, work):
+    events = sources.contact_events(spark, os.path.join(data_root(), scale))
     store = _run_in_halves(spark, events, work, lambda st, land, ck: streams.run_daily_intake(spark, land, st, ck))
     got = streams.daily_intake(store)
     late = (F.unix_micros("landed_at") - F.unix_micros("occurredAt")) > 6 * 3600 * 1_000_000
