@@ -15,7 +15,7 @@ from the same single pass over the deals:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,41 +82,62 @@ def _finish(name: str) -> Column:
 
 
 def deal_parts(deals: DataFrame, stages: Sequence[str] | None = None,
-               by: Sequence[str] = ()) -> DataFrame:
+               by: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
     """Measure parts per ``account_id`` and deal-level ``by`` columns, over distinct deals."""
     cols = ["account_id", "deal_stage", "contract_tier", "arr_value", "win_probability",
             "expansion_signal_score", "close_date", "created_at"]
-    d = distinct_deals(deals, *cols, *[b for b in by if b not in cols])
+    d = distinct_deals(deals, *cols, *[b for b in list(by) + list(extra) if b not in cols])
     stage = F.col("deal_stage")
     in_slicer = stage.isin(*stages) if stages is not None else F.lit(True)
     return d.groupBy("account_id", *by).agg(*_parts(stage, in_slicer))
 
 
 def measures(accounts: DataFrame, deals: DataFrame, names: Sequence[str] = MEASURES,
-             by: Sequence[str] = (), stages: Sequence[str] | None = None) -> DataFrame:
-    """Evaluate the named measures per ``by`` group, under an optional stage slicer.
+             by: Sequence[str] = (), stages: Sequence[str] | None = None,
+             filters: Mapping[str, Sequence] | None = None) -> DataFrame:
+    """Evaluate the named measures per ``by`` group, under optional slicers.
 
     ``by`` may name account columns (deals take their account's value; deals
     with no account fall into the NULL group) or deal columns. The account
     measure ``icp_conversion`` can only be grouped by account columns. A group
     appears when it holds a deal or, for ``icp_conversion``, an account.
 
-    One scan of each table: deal parts per account are full-outer-joined
-    with the distinct accounts, and a single aggregate yields every measure,
+    ``filters`` maps a column to the values a slicer keeps (``stages`` is the
+    same as a ``deal_stage`` filter). Account slicers reach the deals and the
+    conversion's accounts. Deal slicers other than the stage apply to every
+    deal measure and to the conversion's win test, but never shrink its
+    account denominator. A stage slicer is honoured by the measures listed in
+    the module docstring and replaced by won ARR, open ARR and the win test.
+
+    One scan of each table: deal parts per account are joined with the
+    distinct accounts, and a single aggregate yields every measure,
     conversion included (an account without deals contributes only to it).
     """
     names = list(names)
+    filters = dict(filters or {})
+    if stages is not None:
+        filters["deal_stage"] = list(stages)
+    account_filters = {k: v for k, v in filters.items() if k in ACCOUNT_COLUMNS}
+    deal_filters = {k: v for k, v in filters.items() if k not in ACCOUNT_COLUMNS and k != "deal_stage"}
     account_by = [b for b in by if b in ACCOUNT_COLUMNS]
     deal_by = [b for b in by if b not in ACCOUNT_COLUMNS]
     conversion = "icp_conversion" in names
     if conversion and deal_by:
         raise ValueError("icp_conversion is an account measure; group it by account columns only")
-    parts = deal_parts(deals, stages, deal_by)
-    if account_by or conversion:
-        acc_cols = list(dict.fromkeys(account_by + (["icp_score"] if conversion else [])))
+    for col, values in deal_filters.items():
+        deals = deals.where(F.col(col).isin(*values))
+    parts = deal_parts(deals, filters.get("deal_stage"), deal_by, extra=list(deal_filters))
+    if account_by or conversion or account_filters:
+        acc_cols = list(dict.fromkeys(account_by + list(account_filters) + (["icp_score"] if conversion else [])))
         acc = distinct_accounts(accounts, *acc_cols).withColumnRenamed("lead_id", "account_id") \
             .withColumn("_account", F.lit(True))
-        parts = parts.join(acc, "account_id", "full" if conversion else "left")
+        for col, values in account_filters.items():
+            acc = acc.where(F.col(col).isin(*values))
+        if account_filters:
+            how = "right" if conversion else "inner"
+        else:
+            how = "full" if conversion else "left"
+        parts = parts.join(acc, "account_id", how)
     aggs = [F.sum(p).alias(p) for p in _PART_NAMES]
     if conversion:
         high = F.col("_account") & (F.col("icp_score") >= config.HIGH_FIT_SCORE)

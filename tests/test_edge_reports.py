@@ -125,3 +125,25 @@ def test_quarter_end_concentration(tables):
     q1 = [r for k, r in rows.items() if k is not None and str(k) == "2026-01-01"][0]
     # 2026-03-25 is the first day of the last week of Q1; 2026-03-24 is the day before it.
     assert q1.closes == 4 and q1.last_week_closes == 2
+
+
+def test_slicers_follow_filter_context(tables):
+    a, d, _ = tables
+    # Tier slicer on Starter: every deal measure sees only Starter deals, including won ARR.
+    row = measures.measures(a, d, filters={"contract_tier": ["Starter"]}).collect()[0].asDict()
+    assert row["total_won_arr"] == D("60000")
+    assert row["overall_win_rate"] == D("1.000000")
+    assert row["open_arr"] is None
+    # Conversion keeps its denominator (3 high-fit accounts); only Cedar has a won Starter deal.
+    assert row["icp_conversion"] == D("0.333333")
+    # Account slicer: only Cedar's deals and accounts count.
+    row = measures.measures(a, d, filters={"company_name": ["Cedar"]}).collect()[0].asDict()
+    assert row["total_won_arr"] == D("155000")
+    assert row["open_arr"] == D("95000")
+    assert row["icp_conversion"] == D("1.000000")
+    # A stage slicer is replaced by won ARR and open ARR but honoured by the win rate.
+    row = measures.measures(a, d, filters={"deal_stage": ["Closed Lost"], "contract_tier": ["Growth"]}) \
+        .collect()[0].asDict()
+    assert row["total_won_arr"] == D("129000")
+    assert row["open_arr"] == D("20000")
+    assert row["overall_win_rate"] == D("0")
