@@ -6,7 +6,7 @@ _PROPS = ("email", "firstname", "lastname", "company", "industry", "numemployees
           "hs_object_source")
 
 FLATTEN_CONTACT_EVENTS = (
-    "SELECT id, occurredAt AS occurred_at, landed_at, "
+    "SELECT id, timezone('UTC', occurredAt) AS occurred_at, timezone('UTC', landed_at) AS landed_at, "
     + ", ".join(f"properties.{p} AS {p}" for p in _PROPS)
     + " FROM contact_events"
 )
@@ -17,7 +17,7 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at, occurredAt) = 1
 """
 
 LATEST_CONTACT_STATE = """
-SELECT id, occurredAt AS occurred_at, properties.email AS email, properties.company AS company,
+SELECT id, timezone('UTC', occurredAt) AS occurred_at, properties.email AS email, properties.company AS company,
        properties.industry AS industry, properties.numemployees AS numemployees,
        properties.lifecyclestage AS lifecyclestage, properties.hs_object_source AS hs_object_source,
        CAST(versions AS BIGINT) AS versions, CAST(deliveries AS BIGINT) AS deliveries
@@ -190,7 +190,7 @@ FROM ({LEAD_ENRICHMENT_BATCH}) e
 """
 
 WATCH_NEW_CONTACTS = (
-    "SELECT id, occurredAt AS occurred_at, landed_at, "
+    "SELECT id, timezone('UTC', occurredAt) AS occurred_at, timezone('UTC', landed_at) AS landed_at, "
     + ", ".join(f"properties.{p} AS {p}" for p in _PROPS)
     + f" FROM ({_FIRST}) f"
 )

@@ -179,12 +179,16 @@ QUALIFY replay
 
 REPLAY_DUPLICATE_ACCOUNTS = f"SELECT lead_id, original_lead_id, seconds_after_original FROM ({REPLAY_DUPLICATE_ACCOUNTS}) z"
 
-TYPED_TABLE_SCAN = "SELECT * FROM commercial_deals"
+TYPED_TABLE_SCAN = """
+SELECT deal_id, account_id, deal_stage, contract_tier, arr_value, win_probability, expansion_signal_score,
+       close_date, timezone('UTC', created_at) AS created_at
+FROM commercial_deals
+"""
 
 
 def fill_created_defaults(now_utc: str) -> str:
     """Reference SQL for filling missing creation times with ``now_utc`` ('YYYY-MM-DD HH:MM:SS')."""
-    return (f"SELECT lead_id, coalesce(created_at, TIMESTAMPTZ '{now_utc}+00') AS created_at "
+    return (f"SELECT lead_id, timezone('UTC', coalesce(created_at, TIMESTAMPTZ '{now_utc}+00')) AS created_at "
             "FROM accounts_and_leads")
 
 

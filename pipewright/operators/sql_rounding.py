@@ -3,8 +3,9 @@
 The reference SQL restates each query independently of the DataFrame code,
 so tests can compare the two. DuckDB's decimal division and ``avg`` return
 doubles, so ratios are rounded with the same integer formula as
-``functions.exact``, and timestamps are reduced to UTC days through epoch
-microseconds.
+``functions.exact``, timestamps are reduced to UTC days through epoch
+microseconds, and returned timestamps are naive UTC values, as Spark
+returns them under a UTC session.
 """
 
 from __future__ import annotations
