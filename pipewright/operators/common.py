@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 TOP_K_SPLITS = 64
 # Largest lookup table, in rows, that is broadcast to every task.
 BROADCAST_MAX_ROWS = 10_000
+# A key is hot when it holds more than 1 / HOT_KEY_SHARE of all rows (so there are at most that many)
+# and more than HOT_KEY_MIN_ROWS rows.
+HOT_KEY_SHARE = 1000
+HOT_KEY_MIN_ROWS = 1_000_000
 
 
 def distinct_rows(df: DataFrame, key: str, *cols: str) -> DataFrame:
@@ -72,3 +76,28 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     )
     final = Window.partitionBy(*group).orderBy(*order)
     return survivors.withColumn("_pos", F.row_number().over(final)).where(F.col("_pos") <= k).drop("_pos")
+
+
+def join_accounts_split_hot(rows: DataFrame, accounts: DataFrame, *cols: str, how: str = "inner",
+                            max_hot: int = HOT_KEY_SHARE, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """Attach account columns to row-level data, sending the hottest accounts' rows through a map-side join.
+
+    Accounts holding more than ``1/max_hot`` of all rows (and more than
+    ``min_rows``) are found with one partial aggregate of ``rows``; there are
+    at most ``max_hot`` of them, so they and their account rows are
+    broadcast, and their rows never enter the shuffle. The remaining rows
+    take the ordinary shuffle join. ``rows`` is read three times (count,
+    hot, cold); when it ends in an aggregate, as the de-duplicated deals do,
+    Spark reuses that shuffle instead of rescanning the source.
+    """
+    per_key = rows.groupBy("account_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = per_key.agg(F.sum("_n").alias("_t"))
+    hot = per_key.crossJoin(F.broadcast(total)) \
+        .where((F.col("_n") * F.lit(max_hot) > F.col("_t")) & (F.col("_n") > F.lit(min_rows))) \
+        .select("account_id")
+    hot = F.broadcast(hot)
+    acc = distinct_accounts(accounts, *cols).withColumnRenamed("lead_id", "account_id")
+    hot_acc = F.broadcast(acc.join(hot, "account_id", "left_semi"))
+    hot_rows = rows.join(hot, "account_id", "left_semi").join(hot_acc, "account_id", how)
+    cold_rows = rows.join(hot, "account_id", "left_anti").join(acc, "account_id", how)
+    return hot_rows.unionByName(cold_rows)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pipewright.functions.dates import utc_date
 from pipewright.functions.labels import is_closed_stage, is_open_stage, is_won
 from pipewright.functions.text import industry_key
-from pipewright.operators.common import distinct_deals, with_account
+from pipewright.operators.common import distinct_deals, join_accounts_split_hot, with_account
 
 HOLDOUT_MODULUS = 5
 
@@ -53,7 +53,7 @@ def icp_score_calibration(accounts: DataFrame, deals: DataFrame) -> DataFrame:
 def _features(accounts: DataFrame, deals: DataFrame) -> DataFrame:
     """Deal rows joined to their account, with the model's input columns."""
     d = distinct_deals(deals, "account_id", "deal_stage", "contract_tier", "arr_value", "created_at")
-    joined = with_account(d, accounts, "icp_score", "employee_count", "industry")
+    joined = join_accounts_split_hot(d, accounts, "icp_score", "employee_count", "industry")
     return joined.select(
         "deal_id", "deal_stage",
         F.coalesce(F.col("icp_score").cast("double"), F.lit(50.0)).alias("f_score"),

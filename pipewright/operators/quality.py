@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pipewright import config
 from pipewright.functions.dates import utc_date
 from pipewright.functions.labels import is_closed_stage, is_open_stage
-from pipewright.operators.common import broadcast_if_small
+from pipewright.operators.common import broadcast_if_small, join_accounts_split_hot
 
 ACCOUNTS = "accounts_and_leads"
 DEALS = "commercial_deals"
@@ -196,8 +196,7 @@ def audit_deals(accounts: DataFrame, deals: DataFrame, tiers: DataFrame) -> Data
                      "win_probability", "close_date", "created_at").distinct()
     ranges = broadcast_if_small(
         tiers.select("contract_tier", F.col("arr_min").alias("_lo"), F.col("arr_max").alias("_hi")))
-    heads = accounts.select(F.col("lead_id").alias("account_id"), "employee_count").distinct()
-    d = d.join(ranges, "contract_tier", "left").join(heads, "account_id", "left")
+    d = join_accounts_split_hot(d.join(ranges, "contract_tier", "left"), accounts, "employee_count", how="left")
 
     stage, tier, p = F.col("deal_stage"), F.col("contract_tier"), F.col("win_probability")
     prob_bad = None

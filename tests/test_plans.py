@@ -86,3 +86,19 @@ def test_hot_account_is_split_across_tasks(spark):
             else:
                 spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_hot_accounts_take_a_map_side_join(spark):
+    """With a hot account forced, rows split into a broadcast part and a shuffle part; results are unchanged."""
+    from pyspark.sql import functions as F
+
+    from pipewright.operators.common import join_accounts_split_hot, with_account
+
+    a, d, _ = _tables(spark)
+    hot = d.withColumn("account_id", F.when(F.col("deal_id") % 3 == 0, F.lit(7)).otherwise(F.col("account_id"))) \
+        .select("deal_id", "account_id", "deal_stage").distinct()
+    split = join_accounts_split_hot(hot, a, "employee_count", how="left", max_hot=100, min_rows=100)
+    plain = with_account(hot, a, "employee_count", how="left")
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    plan = _plan(split)
+    assert "BroadcastHashJoin" in plan and "Union" in plan
