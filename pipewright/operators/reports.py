@@ -18,7 +18,9 @@ from pipewright.functions.labels import (
     deal_size_bracket, icp_band, is_closed_stage, is_won, size_bracket, stage_position,
 )
 from pipewright.functions.text import industry_key
-from pipewright.operators.common import broadcast_if_small, distinct_deals, top_k_per_group, with_account
+from pipewright.operators.common import (
+    broadcast_if_small, distinct_deals, join_accounts_split_hot, top_k_per_group, with_account,
+)
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -164,7 +166,7 @@ def expansion_candidates(accounts: DataFrame, deals: DataFrame, tiers: DataFrame
     potential = F.col("next_tier_midpoint") - F.col("arr_value")
     weighted = potential * F.col("expansion_signal_score") * F.lit(0.01).cast("decimal(3,2)")
     cand = cand.withColumn("potential", potential).withColumn("weighted", weighted)
-    return with_account(cand, accounts, "company_name", "industry", *account_cols)
+    return join_accounts_split_hot(cand, accounts, "company_name", "industry", *account_cols)
 
 
 def expansion_queue(accounts: DataFrame, deals: DataFrame, tiers: DataFrame,
