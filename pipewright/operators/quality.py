@@ -133,10 +133,11 @@ def check_keys(accounts: DataFrame, deals: DataFrame) -> DataFrame:
 
 
 def check_references(accounts: DataFrame, deals: DataFrame) -> DataFrame:
-    """Deals whose account_id matches no lead_id."""
-    ids = accounts.select(F.col("lead_id").alias("account_id")).distinct()
-    return deals.select("deal_id", "account_id").distinct().join(ids, "account_id", "left_anti") \
-        .select("deal_id", "account_id")
+    """Deals whose account_id matches no lead_id (a left join with hot accounts split, then a filter)."""
+    known = accounts.select("lead_id").withColumn("_known", F.lit(True))
+    rows = deals.select("deal_id", "account_id").distinct()
+    return join_accounts_split_hot(rows, known, "_known", how="left") \
+        .where(F.col("_known").isNull()).select("deal_id", "account_id")
 
 
 def _account_reasons() -> list[tuple[Column, str]]:
@@ -171,9 +172,8 @@ def split_valid(accounts: DataFrame, deals: DataFrame) -> dict[str, DataFrame]:
     """
     acc = _with_duplicate_flag(accounts.distinct(), "lead_id")
     acc = acc.withColumn("reasons", _codes(_account_reasons() + [(F.col("_dup"), "duplicate_key")])).drop("_dup")
-    good_ids = acc.where(F.size("reasons") == 0).select(F.col("lead_id").alias("account_id")).distinct() \
-        .withColumn("_known", F.lit(True))
-    dl = _with_duplicate_flag(deals.distinct(), "deal_id").join(good_ids, "account_id", "left")
+    good = acc.where(F.size("reasons") == 0).select("lead_id").withColumn("_known", F.lit(True))
+    dl = join_accounts_split_hot(_with_duplicate_flag(deals.distinct(), "deal_id"), good, "_known", how="left")
     dl = dl.withColumn("reasons", _codes(
         _deal_reasons() + [(F.col("_dup"), "duplicate_key"), (F.col("_known").isNull(), "missing_account")]
     )).drop("_dup", "_known")
