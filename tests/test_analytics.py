@@ -160,3 +160,66 @@ def test_scored_replies_are_stored_once_and_reused(spark):
     assert first == again
     assert len(first) == sources.contact_events(spark, folder).select("id").distinct().count()
     assert all(r[2] is None for r in first)
+
+
+def _pav(points):
+    """Weighted pool-adjacent-violators over (x, y, w) sorted by x; returns the fitted value per x."""
+    blocks = []
+    for x, y, w in points:
+        blocks.append([y * w, w, [x]])
+        while len(blocks) > 1 and blocks[-2][0] / blocks[-2][1] > blocks[-1][0] / blocks[-1][1]:
+            s, w2, xs = blocks.pop()
+            blocks[-1][0] += s
+            blocks[-1][1] += w2
+            blocks[-1][2] += xs
+    return {x: s / w for s, w, xs in blocks for x in xs}
+
+
+def test_calibration_equals_brute_force_isotonic_fit(tables):
+    a, d, _ = tables
+    got = {r.icp_score: r.calibrated_win_rate for r in models.icp_score_calibration(a, d).collect()}
+    pts = sorted((r.icp_score, r.won / r.closed_deals, r.closed_deals) for r in models.score_points(a, d).collect())
+    want = _pav([(float(x), y, w) for x, y, w in pts])
+    assert set(got) == {x for x, _, _ in pts}
+    for x, _, _ in pts:
+        assert math.isclose(got[x], want[float(x)], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_reconcile_reports_every_failure(spark):
+    from pipewright.plans import quality_jobs
+
+    folder = os.path.join(data_root(), "sf0.001")
+    actual = {r.figure: r.value for r in quality_jobs.dataset_fingerprint(spark, folder).collect()}
+    assert len(actual) == 12
+    same = quality_jobs.reconcile_fingerprint(spark, folder, actual).collect()
+    assert len(same) == 12 and all(r.passed for r in same)
+    changed = dict(actual, accounts="0", extra_figure="1")
+    del changed["deals"]
+    rows = {r.figure: r for r in quality_jobs.reconcile_fingerprint(spark, folder, changed).collect()}
+    assert not rows["accounts"].passed and rows["accounts"].actual == actual["accounts"]
+    assert not rows["deals"].passed and rows["deals"].expected is None
+    assert not rows["extra_figure"].passed and rows["extra_figure"].actual is None
+    assert sum(1 for r in rows.values() if r.passed) == 10
+
+
+def test_sinks_agree_with_the_decisions(spark):
+    import json
+    import tempfile
+
+    from pipewright.plans import leads as lead_jobs
+
+    folder = os.path.join(data_root(), "sf0.001")
+    store = lead_jobs.run_batch(spark, folder, tempfile.mkdtemp(prefix="sinks-"))
+    decided = {r.contact_id: r for r in store.read(lead_jobs.DECISIONS).collect()}
+    parsed = {k for k, r in decided.items() if r.status in ("stored", "logged_only")}
+    log = {r.contact_id: r for r in store.read(lead_jobs.LOG).collect()}
+    assert set(log) == parsed
+    assert all(log[k].icp_score == decided[k].icp_score and log[k].lead_routing == decided[k].lead_routing
+               for k in parsed)
+    outbox = {r.id: json.loads(r.payload) for r in store.read(lead_jobs.OUTBOX).collect()}
+    assert set(outbox) == parsed
+    assert all(outbox[k]["properties"]["icp_score"] == f"{decided[k].icp_score:.2f}" for k in parsed)
+    mapped = {r.contact_id for r in store.read(lead_jobs.CONTACT_MAP).collect()}
+    assert mapped == {k for k, r in decided.items() if r.status == "stored"}
+    rejects = {r.contact_id for r in store.read(lead_jobs.REJECTS).collect()}
+    assert rejects == {k for k, r in decided.items() if r.status == "rejected"}
