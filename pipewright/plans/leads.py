@@ -76,23 +76,31 @@ def seed_store(store: TableStore, accounts: DataFrame, crm: DataFrame) -> None:
     store.replace({ACCOUNTS: accounts, CRM: crm, ID_MARK: mark})
 
 
-def handled_ids(store: TableStore, ids: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Those of ``ids`` (one column ``id``) that an earlier run (not ``run_id``) already handled."""
+def handled_ids(store: TableStore, ids: DataFrame, run_id: str | None = None,
+                id_range: tuple[int, int] | None = None) -> DataFrame:
+    """Those of ``ids`` (one column ``id``) that an earlier run (not ``run_id``) already handled.
+
+    ``id_range`` (the run's lowest and highest id) becomes a scan predicate,
+    so Parquet statistics skip the history's row groups outside it.
+    """
     done = store.read(DECISIONS, _schema(DECISION_SCHEMA), exclude=run_id).select(F.col("contact_id").alias("id"))
+    if id_range is not None:
+        done = done.where(F.col("id").between(*id_range))
     return done.join(ids, "id", "left_semi").distinct()
 
 
 def new_contacts(first: DataFrame, store: TableStore, run_id: str | None = None,
-                 ids: DataFrame | None = None) -> DataFrame:
+                 ids: DataFrame | None = None, id_range: tuple[int, int] | None = None) -> DataFrame:
     """Of the first-landed contacts ``first``, those not handled by an earlier run.
 
     ``ids`` may carry the run's contact ids already prepared for a broadcast
-    lookup; by default the lookup is an ordinary join.
+    lookup, and ``id_range`` their bounds; by default the lookup is an
+    ordinary join.
     """
     if not [s for s in store.segments(DECISIONS) if s != run_id]:
         return first
     lookup = ids if ids is not None else first.select("id")
-    return first.join(handled_ids(store, lookup, run_id), "id", "left_anti")
+    return first.join(handled_ids(store, lookup, run_id, id_range), "id", "left_anti")
 
 
 def next_lead_id(store: TableStore, run_id: str | None = None) -> F.Column:
@@ -150,13 +158,17 @@ def enrich(spark: SparkSession, events: DataFrame, replies: DataFrame, store: Ta
         # both the decision history and the stored replies, so neither is shuffled or fully aggregated.
         pinned = leads.first_landed(events).persist()
         ids = broadcast_if_small(pinned.select("id"), LOOKUP_BROADCAST_ROWS)
-        contacts = new_contacts(pinned, store, run_id, ids)
-        replies = replies.join(ids.withColumnRenamed("id", "contact_id"), "contact_id", "left_semi")
+        bounds = pinned.agg(F.min("id"), F.max("id")).first()
+        id_range = (bounds[0], bounds[1]) if bounds[0] is not None else (0, -1)
+        contacts = new_contacts(pinned, store, run_id, ids, id_range)
+        replies = replies.where(F.col("contact_id").between(*id_range)) \
+            .join(ids.withColumnRenamed("id", "contact_id"), "contact_id", "left_semi")
     else:
         contacts = new_contacts(leads.first_landed(events), store, run_id)
     decided = leads.decide(contacts, replies)
     # Decisions are written once; every sink reads this copy.
-    store.write_segment(DECISIONS, decided, run_id)
+    # Sorted by contact id within files, so later runs' range lookups skip most row groups.
+    store.write_segment(DECISIONS, decided.sortWithinPartitions("contact_id"), run_id)
     decided = spark.read.schema(_schema(DECISION_SCHEMA)).parquet(store.segment_path(DECISIONS, run_id))
 
     accounts = new_accounts(store, decided, run_id)
