@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewright.llm import byte_bpe, compression_quality, mixing, near_duplicates, personal_data, quality_rules, top_k
+from pipewright.llm import byte_bpe, compression_quality, context_mixing, mixing, near_duplicates, personal_data, quality_rules, top_k
 from pipewright.llm.samples import fold
 from pipewright.session import configure
 
@@ -37,6 +37,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors)
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, learned from six sevenths of them; the rest is held out."""
+    held_out = fold("doc_id", 7) == 2
+    scored = context_mixing.score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; returns digests of the ids and of the decoded bytes."""
     ranks = byte_bpe.read_ranks(spark, f"file://{os.path.abspath(tokenizer_dir or os.environ['TOKENIZER_DIR'])}/{VOCABULARY}")
