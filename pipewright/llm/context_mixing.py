@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipewright.llm import words
-from pipewright.session import ensure_checkpoint_dir
+from pipewright.session import scratch_path
 
 #: Bytes of context of each predictor.
 ORDERS = (1, 2, 3, 5)
@@ -37,7 +37,7 @@ REPEAT_SHARES = (0.02, 0.1, 0.3, 0.8)
 #: Shares of the rest that they give to words by their frequency in training.
 KNOWN_SHARES = (0.5, 0.85)
 #: Documents whose words are looked up together.
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 8192
 #: Distinct words, drawn by their hash, that the mixing weights are fitted on. The counts behind them are of all texts.
 MIXER_WORDS = 50_000
 #: Bytes of words that are priced at a time.
@@ -278,13 +278,19 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
     ``training`` is null the row isn't learned from. Other columns are ignored.
     """
     spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        """Written in columns, which takes a fraction of a checkpoint's room."""
+        path = scratch_path(spark, name)
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
     # Ids count a partition's rows, so a block is a run of neighbouring rows and needs no shuffle to be named.
     rows = documents.select(
         F.expr(f"monotonically_increasing_id() div {BLOCK_ROWS}").alias("block"), F.coalesce(training, F.lit(False)).alias("train"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.col(id_col).alias("id"))
-    used = rows.select("block", "train", "text").mapInArrow(_block_words, "block long, hash long, word binary, n long").checkpoint()
-    vocabulary = used.groupBy("hash").agg(F.first("word").alias("word"), F.sum("n").alias("n")).checkpoint()
+    used = stored(rows.select("block", "train", "text").mapInArrow(_block_words, "block long, hash long, word binary, n long"), "block-words")
+    vocabulary = stored(used.groupBy("hash").agg(F.first("word").alias("word"), F.sum("n").alias("n")), "vocabulary")
     texts = documents.where(training).count()
     sums = vocabulary.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
     total, distinct = (sums["n"] or 0) + texts, sums["v"] + (texts > 0)
