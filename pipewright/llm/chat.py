@@ -29,7 +29,7 @@ class Template:
 
 
 def escape(text: Column) -> Column:
-    return F.regexp_replace(text, _TO_ESCAPE, r"<$1\\\\|")
+    return F.regexp_replace(text, _TO_ESCAPE, r"<$1\\|")
 
 
 def unescape(text: Column) -> Column:

@@ -67,7 +67,9 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, id_c
     texts, counts = labelled_sample(documents, labels, rows, id_col, text_col, label_col)
     prior = float(np.log((counts[1] + 1) / (counts[0] + 1)))
     try:
-        dictionaries = tuple(zstandard.train_dictionary(DICTIONARY_BYTES, texts[k][::2], level=LEVEL).as_bytes() for k in (1, 0))
+        # A dictionary needs several times its size to learn from; both get the same size.
+        size = min(DICTIONARY_BYTES, *(sum(map(len, texts[k][::2])) // 8 for k in (0, 1)))
+        dictionaries = tuple(zstandard.train_dictionary(size, texts[k][::2], level=LEVEL).as_bytes() for k in (1, 0))
     except (zstandard.ZstdError, ValueError):  # too few or too short samples
         return CompressionModel((), 0.0, prior)
     rest = {k: texts[k][1::2] for k in (0, 1)}
