@@ -34,14 +34,21 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int, id_col:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a one-variable logistic fit, by Newton's method with a slight ridge."""
-    scale = float(x.std()) or 1.0
-    data = np.stack([x / scale, np.ones(len(x))], axis=1)
-    beta, ridge = np.zeros(2), np.diag([1e-3, 1e-6]) * weight.sum()
+    """Slope and intercept of a one-variable logistic fit, by damped Newton steps with a slight ridge on the slope."""
+    centre, scale = float(x.mean()), float(x.std()) or 1.0
+    data = np.stack([(x - centre) / scale, np.ones(len(x))], axis=1)
+    ridge = np.diag([1e-3, 1e-6]) * weight.sum()
+
+    def loss(beta: np.ndarray) -> float:
+        return float((weight * np.logaddexp(0, np.where(y == 1, -1, 1) * (data @ beta))).sum() + beta @ ridge @ beta / 2)
+
+    beta = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(data @ beta, -30, 30)))
         step = np.linalg.solve((data * (weight * p * (1 - p))[:, None]).T @ data + ridge, data.T @ (weight * (y - p)) - ridge @ beta)
-        beta += np.clip(step, -5, 5)
+        while loss(beta + step) > loss(beta) and np.abs(step).max() > 1e-9:
+            step /= 2
+        beta += step
         if np.abs(step).max() < 1e-9:
             break
-    return float(beta[0] / scale), float(beta[1])
+    return float(beta[0] / scale), float(beta[1] - beta[0] * centre / scale)
