@@ -34,7 +34,7 @@ def headcount(numemployees: Column, default: int = config.DEFAULT_HEADCOUNT) ->
     Empty or missing text gives ``default``. Anything but ASCII digits gives NULL.
     """
     part = headcount_text(numemployees)
-    parsed = F.when(part.rlike("^[0-9]+$"), part.try_cast("int"))
+    parsed = F.when(part.rlike(r"\A[0-9]+\z"), part.try_cast("int"))
     return F.when(numemployees.isNull() | (part == ""), F.lit(default)).otherwise(parsed)
 
 
@@ -44,11 +44,21 @@ def strip_fences(reply: Column) -> Column:
 
 
 def fill_template(template: Column, values: Mapping[str, Column]) -> Column:
-    """Replace each ``{name}`` in ``template`` by its value; NULL values give ''."""
-    out = template
-    for name, value in values.items():
-        out = F.replace(out, F.lit("{" + name + "}"), F.coalesce(value.cast("string"), F.lit("")))
-    return out
+    """Replace each ``{name}`` in ``template`` by its value; NULL values give ''.
+
+    The template is cut at its placeholders before anything is put in, so a
+    value that holds a placeholder's text is inserted unchanged.
+    """
+    names = "|".join(values)
+    pieces = F.split(template, rf"(?=\{{(?:{names})\}})|(?<=\{{(?:{names})\}})", -1)
+
+    def filled(piece: Column) -> Column:
+        out = piece
+        for name, value in values.items():
+            out = F.when(piece == "{" + name + "}", F.coalesce(value.cast("string"), F.lit(""))).otherwise(out)
+        return out
+
+    return F.array_join(F.transform(pieces, filled), "")
 
 
 def prompt(company: Column, industry: Column, numemployees: Column, source: Column) -> Column:
