@@ -232,6 +232,16 @@ def test_rule_counts_match_brute_force(spark):
         assert got[i]["base_failed"] == (len(w) < 50 or 2 * len(covered) > len(w))
 
 
+def test_personal_data_job_counts_each_kind(spark, tmp_path):
+    from pipewright.llm.jobs import personal_data_spans
+
+    spark.createDataFrame([(1, "x@y.org, 1.2.3.4 and z@y.org"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r for r in personal_data_spans(spark, str(tmp_path)).collect()}
+    spans = "email:0:7,email:21:28,ip:9:16"
+    assert tuple(got[1]) == (1, 2, 1, 0, 0, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert tuple(got[2]) == (2, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
+
+
 def test_long_pieces_merge_as_in_a_matrix(ranks):
     coder = byte_bpe.ByteBpe(ranks)
     piece = ("thering" * 100).encode()
