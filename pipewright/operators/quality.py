@@ -51,8 +51,7 @@ def _codes(pairs: list[tuple[Column, str]]) -> Column:
 def _violations(df: DataFrame, table: str, pairs: list[tuple[Column, str]], name: str) -> DataFrame:
     key = KEYS[table]
     return (
-        df.distinct()
-        .select(F.col(key).alias("row_key"), F.explode(_codes(pairs)).alias(name))
+        df.select(F.col(key).alias("row_key"), F.explode(_codes(pairs)).alias(name))
         .distinct()
         .select(F.lit(table).alias("table_name"), "row_key", name)
     )
@@ -72,7 +71,7 @@ def check_ranges(accounts: DataFrame, deals: DataFrame) -> DataFrame:
     for table, df in ((ACCOUNTS, accounts), (DEALS, deals)):
         key = KEYS[table]
         cols = list(BOUNDS[table])
-        rows = df.select(key, *cols).distinct()
+        rows = df.select(key, *cols)
         pairs = F.array(*[
             F.when(_out_of_range(c, *BOUNDS[table][c]), F.struct(F.lit(c).alias("column_name"),
                                                                F.col(c).cast("string").alias("value")))
@@ -88,7 +87,7 @@ def check_ranges(accounts: DataFrame, deals: DataFrame) -> DataFrame:
 
 def check_domains(deals: DataFrame) -> DataFrame:
     """Stages and tiers that are not exactly one of the allowed names."""
-    rows = deals.select("deal_id", "deal_stage", "contract_tier").distinct()
+    rows = deals.select("deal_id", "deal_stage", "contract_tier")
     pairs = F.array(
         F.when(~F.col("deal_stage").isin(*config.STAGES),
                F.struct(F.lit("deal_stage").alias("column_name"), F.col("deal_stage").alias("value"))),
@@ -101,7 +100,7 @@ def check_domains(deals: DataFrame) -> DataFrame:
 
 def conform_types(accounts: DataFrame) -> DataFrame:
     """Text longer than its declared length, counted in code points."""
-    rows = accounts.select("lead_id", *LENGTHS).distinct()
+    rows = accounts.select("lead_id", *LENGTHS)
     pairs = F.array(*[
         F.when(F.char_length(c) > limit,
                F.struct(F.lit(c).alias("column_name"), F.char_length(c).cast("int").alias("length")))
