@@ -4,7 +4,7 @@
     python -m pipewright measures_with_stage_slicer /data/crm --stages "Closed Lost" --show 20
 
 The job reads ``<data_dir>/<table>.parquet``; its result is written as
-Parquet to ``--out`` (replacing what is there) or printed with ``--show``.
+Parquet to ``--out`` (a new folder) or printed with ``--show``.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from pipewright.plans import analytics, leads, quality_jobs, refresh, reporting
+from pipewright.plans import analytics, leads, pipeline_history, quality_jobs, refresh, reporting
 
-MODULES = (reporting, analytics, quality_jobs, leads, refresh)
+MODULES = (reporting, analytics, quality_jobs, leads, pipeline_history, refresh)
 
 
 def jobs() -> dict:
@@ -71,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"pipewright-{args.job}").getOrCreate()
     result = fn(spark, args.data_dir, **extra)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
     return 0

@@ -63,3 +63,15 @@ def replay_duplicates(accounts: DataFrame, window_seconds: int = config.REPLAY_W
         F.floor((F.col("_us") - F.col("_orig").getField("us")) / F.lit(1_000_000)).cast("bigint")
         .alias("seconds_after_original"),
     )
+
+
+def merge_replays(accounts: DataFrame, deals: DataFrame, replays: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct accounts without the replayed ones, and distinct deals moved to the account that stays.
+
+    ``replays`` has ``lead_id`` and ``original_lead_id``, as ``replay_duplicates`` returns them.
+    """
+    kept = accounts.distinct().join(replays, "lead_id", "left_anti").select(*accounts.columns)
+    moves = replays.select(F.col("lead_id").alias("account_id"), F.col("original_lead_id").alias("_to"))
+    moved = deals.distinct().join(moves, "account_id", "left") \
+        .withColumn("account_id", F.coalesce("_to", "account_id")).select(*deals.columns)
+    return kept, moved

@@ -16,13 +16,14 @@ from pipewright.operators.measures import expansion_readiness_index, measures
 from pipewright.operators.reports import band_counts
 
 
-def kpi_cards(accounts: DataFrame, deals: DataFrame) -> DataFrame:
+def kpi_cards(accounts: DataFrame, deals: DataFrame, snapshot=config.SNAPSHOT_DATE) -> DataFrame:
     """One row of headline figures: snapshot, weighted ARR, win rate, cycle days, conversion.
 
     All five come from one pass over the deals (see ``measures.measures``).
     """
     return measures(accounts, deals,
-                    ["snapshot_date", "weighted_arr", "overall_win_rate", "avg_days_to_close", "icp_conversion"])
+                    ["snapshot_date", "weighted_arr", "overall_win_rate", "avg_days_to_close", "icp_conversion"],
+                    snapshot=snapshot)
 
 
 def stage_funnel(deals: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ from the same single pass over the deals:
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipewright import config
@@ -33,34 +34,45 @@ MEASURES = (
 ACCOUNT_COLUMNS = ("company_name", "industry", "employee_count", "icp_score", "bdr_ai_snippet", "created_at")
 
 
-def _parts(stage: Column, in_slicer: Column) -> list[Column]:
-    """Per-group partial sums and counts behind every measure."""
+def _parts(stage: Column, in_slicer: Column, snapshot: dt.date = config.SNAPSHOT_DATE) -> dict[str, Column]:
+    """Partial sums and counts behind the measures, by name."""
     arr, p, sig = F.col("arr_value"), F.col("win_probability"), F.col("expansion_signal_score")
     dated = F.col("close_date").isNotNull()
     undated = F.col("close_date").isNull()
-    snapshot = F.lit(config.SNAPSHOT_DATE)
     readiness = is_won(stage) & (F.col("contract_tier") != F.lit(config.TOP_TIER))
-    return [
-        F.sum(F.when(in_slicer, arr * p)).alias("m_weighted"),
-        F.sum(F.when(in_slicer & dated, cycle_days(F.col("created_at"), F.col("close_date")))).alias("m_cycle"),
-        F.count_if(in_slicer & dated).alias("m_dated"),
-        F.sum(F.when(in_slicer & readiness, sig)).alias("m_signal"),
-        F.count(F.when(in_slicer & readiness, sig)).alias("m_signal_n"),
-        F.sum(F.when(in_slicer & undated, F.datediff(snapshot, utc_date(F.col("created_at"))))).alias("m_age"),
-        F.count_if(in_slicer & undated).alias("m_open_n"),
-        F.count_if(in_slicer & is_won(stage)).alias("m_won"),
-        F.count_if(in_slicer & is_lost(stage)).alias("m_lost"),
-        F.sum(F.when(is_won(stage), arr)).alias("m_won_arr"),
-        F.sum(F.when(~is_closed_stage(stage), arr)).alias("m_open_arr"),
-        F.count_if(is_won(stage)).alias("m_any_won"),
-    ]
-
-
-_PART_NAMES = ("m_weighted", "m_cycle", "m_dated", "m_signal", "m_signal_n", "m_age", "m_open_n",
-               "m_won", "m_lost", "m_won_arr", "m_open_arr", "m_any_won")
-
-
-def _finish(name: str) -> Column:
+    return {
+        "m_weighted": F.sum(F.when(in_slicer, arr * p)),
+        "m_cycle": F.sum(F.when(in_slicer & dated, cycle_days(F.col("created_at"), F.col("close_date")))),
+        "m_dated": F.count_if(in_slicer & dated),
+        "m_signal": F.sum(F.when(in_slicer & readiness, sig)),
+        "m_signal_n": F.count(F.when(in_slicer & readiness, sig)),
+        "m_age": F.sum(F.when(in_slicer & undated, F.datediff(F.lit(snapshot), utc_date(F.col("created_at"))))),
+        "m_open_n": F.count_if(in_slicer & undated),
+        "m_won": F.count_if(in_slicer & is_won(stage)),
+        "m_lost": F.count_if(in_slicer & is_lost(stage)),
+        "m_won_arr": F.sum(F.when(is_won(stage), arr)),
+        "m_open_arr": F.sum(F.when(~is_closed_stage(stage), arr)),
+        "m_any_won": F.count_if(is_won(stage)),
+    }
+
+
+# The deal columns and the partial sums that each measure is made from.
+_INPUTS = {
+    "weighted_arr": (("arr_value", "win_probability"), ("m_weighted",)),
+    "avg_days_to_close": (("close_date", "created_at"), ("m_cycle", "m_dated")),
+    "expansion_readiness_index": (("deal_stage", "contract_tier", "expansion_signal_score"), ("m_signal", "m_signal_n")),
+    "avg_open_deal_age_days": (("close_date", "created_at"), ("m_age", "m_open_n")),
+    "total_won_arr": (("deal_stage", "arr_value"), ("m_won_arr",)),
+    "open_arr": (("deal_stage", "arr_value"), ("m_open_arr",)),
+    "overall_win_rate": (("deal_stage",), ("m_won", "m_lost")),
+    "icp_conversion": (("deal_stage",), ("m_any_won",)),
+    "snapshot_date": ((), ()),
+}
+# Measures that look through a stage grouping or slicer.
+_OVERRIDES = ("m_won_arr", "m_open_arr", "m_converted")
+
+
+def _finish(name: str, snapshot: dt.date = config.SNAPSHOT_DATE) -> Column:
     c = F.col
     if name == "weighted_arr":
         return c("m_weighted").cast("decimal(27,5)")
@@ -77,30 +89,23 @@ def _finish(name: str) -> Column:
     if name == "overall_win_rate":
         return exact.fraction_or_zero(c("m_won"), exact.wide(c("m_won")) + exact.wide(c("m_lost")))
     if name == "snapshot_date":
-        return F.lit(config.SNAPSHOT_DATE)
+        return F.lit(snapshot)
     raise KeyError(name)
 
 
-def deal_parts(deals: DataFrame, stages: Sequence[str] | None = None,
-               by: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
-    """Measure parts per ``account_id`` and deal-level ``by`` columns, over distinct deals."""
-    cols = ["account_id", "deal_stage", "contract_tier", "arr_value", "win_probability",
-            "expansion_signal_score", "close_date", "created_at"]
-    d = distinct_deals(deals, *cols, *[b for b in list(by) + list(extra) if b not in cols])
-    stage = F.col("deal_stage")
-    in_slicer = stage.isin(*stages) if stages is not None else F.lit(True)
-    return d.groupBy("account_id", *by).agg(*_parts(stage, in_slicer))
-
-
 def measures(accounts: DataFrame, deals: DataFrame, names: Sequence[str] = MEASURES,
              by: Sequence[str] = (), stages: Sequence[str] | None = None,
-             filters: Mapping[str, Sequence] | None = None) -> DataFrame:
-    """Evaluate the named measures per ``by`` group, under optional slicers.
+             filters: Mapping[str, Sequence] | None = None,
+             snapshot: dt.date = config.SNAPSHOT_DATE) -> DataFrame:
+    """Evaluate the named measures per ``by`` group, under optional slicers, as of ``snapshot``.
 
     ``by`` may name account columns (deals take their account's value; deals
-    with no account fall into the NULL group) or deal columns. The account
-    measure ``icp_conversion`` can only be grouped by account columns. A group
-    appears when it holds a deal or, for ``icp_conversion``, an account.
+    with no account fall into the NULL group) or deal columns. A group
+    appears when it holds a deal or, if ``icp_conversion`` is grouped by
+    account columns alone, an account. Grouped by ``deal_stage``, won ARR,
+    open ARR and conversion look through the stage and repeat the value of
+    the remaining groups on each of their rows. Deal columns never shrink the
+    accounts that conversion divides by.
 
     ``filters`` maps a column to the values a slicer keeps (``stages`` is the
     same as a ``deal_stage`` filter). Account slicers reach the deals and the
@@ -109,45 +114,57 @@ def measures(accounts: DataFrame, deals: DataFrame, names: Sequence[str] = MEASU
     account denominator. A stage slicer is honoured by the measures listed in
     the module docstring and replaced by won ARR, open ARR and the win test.
 
-    One scan of each table: deal parts per account are joined with the
-    distinct accounts, and a single aggregate yields every measure,
-    conversion included (an account without deals contributes only to it).
+    Deals are reduced per account before they meet the accounts, and only
+    the columns that the named measures need are read.
     """
     names = list(names)
     filters = dict(filters or {})
     if stages is not None:
         filters["deal_stage"] = list(stages)
     account_filters = {k: v for k, v in filters.items() if k in ACCOUNT_COLUMNS}
-    deal_filters = {k: v for k, v in filters.items() if k not in ACCOUNT_COLUMNS and k != "deal_stage"}
     account_by = [b for b in by if b in ACCOUNT_COLUMNS]
     deal_by = [b for b in by if b not in ACCOUNT_COLUMNS]
     conversion = "icp_conversion" in names
-    if conversion and deal_by:
-        raise ValueError("icp_conversion is an account measure; group it by account columns only")
-    for col, values in deal_filters.items():
-        deals = deals.where(F.col(col).isin(*values))
-    parts = deal_parts(deals, filters.get("deal_stage"), deal_by, extra=list(deal_filters))
+    for col, values in filters.items():
+        if col not in ACCOUNT_COLUMNS and col != "deal_stage":
+            deals = deals.where(F.col(col).isin(*values))
+    needed = [part for part in _parts(F.lit(""), F.lit(True)) if any(part in _INPUTS[n][1] for n in names)]
+    columns = {"account_id", *deal_by, *(c for n in names for c in _INPUTS[n][0])} | ({"deal_stage"} & set(filters))
+    in_slicer = F.col("deal_stage").isin(*filters["deal_stage"]) if "deal_stage" in filters else F.lit(True)
+    sums = _parts(F.col("deal_stage"), in_slicer, snapshot)
+    parts = distinct_deals(deals, *sorted(columns)).groupBy("account_id", *deal_by).agg(
+        F.count(F.lit(1)).alias("m_deals"), *[sums[p].alias(p) for p in needed])
+
+    high = F.col("_account") & (F.col("icp_score") >= config.HIGH_FIT_SCORE)
     if account_by or conversion or account_filters:
         acc_cols = list(dict.fromkeys(account_by + list(account_filters) + (["icp_score"] if conversion else [])))
         acc = distinct_accounts(accounts, *acc_cols).withColumnRenamed("lead_id", "account_id") \
             .withColumn("_account", F.lit(True))
         for col, values in account_filters.items():
             acc = acc.where(F.col(col).isin(*values))
-        if account_filters:
-            how = "right" if conversion else "inner"
-        else:
-            how = "full" if conversion else "left"
-        parts = parts.join(acc, "account_id", how)
-    aggs = [F.sum(p).alias(p) for p in _PART_NAMES]
-    if conversion:
-        high = F.col("_account") & (F.col("icp_score") >= config.HIGH_FIT_SCORE)
-        aggs += [F.count_if(high).alias("m_high"),
-                 F.count_if(high & (F.coalesce(F.col("m_any_won"), F.lit(0)) > 0)).alias("m_converted")]
-    grouped = parts.groupBy(*by).agg(*aggs)
-    out = [_finish(n).alias(n) for n in names if n != "icp_conversion"]
+        # Accounts without deals count for conversion, but belong to no deal column's group.
+        keep_accounts = conversion and not deal_by
+        how = {(True, True): "right", (True, False): "inner", (False, True): "full", (False, False): "left"}
+        parts = parts.join(acc, "account_id", how[bool(account_filters), keep_accounts])
+    aggs = [F.sum(p).alias(p) for p in needed]
     if conversion:
-        out.append(exact.fraction_or_zero(F.col("m_converted"), F.col("m_high")).alias("icp_conversion"))
-    return grouped.select(*by, *out).select(*by, *names)
+        aggs.append(F.count_if(high & (F.coalesce(F.col("m_any_won"), F.lit(0)) > 0)).alias("m_converted"))
+        if not deal_by:
+            aggs.append(F.count_if(high).alias("m_high"))
+    grouped = parts.groupBy(*by).agg(F.sum("m_deals").alias("m_deals"), *aggs)
+    if "deal_stage" in by:
+        others = Window.partitionBy(*[b for b in by if b != "deal_stage"])
+        for part in set(_OVERRIDES) & set(grouped.columns):
+            grouped = grouped.withColumn(part, F.sum(part).over(others))
+    if conversion and deal_by:
+        fit = acc.groupBy(*[F.col(b).alias(f"_{b}") for b in account_by]).agg(F.count_if(high).alias("m_high"))
+        same = F.lit(True)
+        for b in account_by:
+            same = same & F.col(b).eqNullSafe(F.col(f"_{b}"))
+        grouped = grouped.join(fit, same, "left")
+    out = [exact.fraction_or_zero(F.col("m_converted"), F.col("m_high")).alias(n) if n == "icp_conversion"
+           else _finish(n, snapshot).alias(n) for n in names]
+    return grouped.select(*by, *out)
 
 
 def icp_conversion(accounts: DataFrame, deals: DataFrame, min_score=config.HIGH_FIT_SCORE) -> DataFrame:
@@ -166,42 +183,52 @@ def icp_conversion(accounts: DataFrame, deals: DataFrame, min_score=config.HIGH_
     )
 
 
-def _one_row(deals: DataFrame, *cols: Column) -> DataFrame:
-    parts = distinct_deals(deals, "account_id", "deal_stage", "contract_tier", "arr_value",
-                           "win_probability", "expansion_signal_score", "close_date", "created_at")
-    return parts.agg(*_parts(F.col("deal_stage"), F.lit(True))).select(*cols)
+def _one_row(deals: DataFrame, name: str, of: Column | None = None, snapshot: dt.date = config.SNAPSHOT_DATE) -> DataFrame:
+    """The parts of one measure over all distinct deals, reading its own columns of the rows ``of`` keeps."""
+    columns, parts = _INPUTS[name]
+    sums = _parts(F.col("deal_stage"), F.lit(True), snapshot)
+    rows = distinct_deals(deals if of is None else deals.where(of), *columns)
+    return rows.agg(*[sums[p].alias(p) for p in parts])
 
 
 def weighted_arr(deals: DataFrame) -> DataFrame:
-    return _one_row(deals, _finish("weighted_arr").alias("weighted_arr"))
+    return _one_row(deals, "weighted_arr").select(_finish("weighted_arr").alias("weighted_arr"))
 
 
 def avg_days_to_close(deals: DataFrame) -> DataFrame:
-    return _one_row(deals, _finish("avg_days_to_close").alias("avg_days_to_close"),
-                    F.col("m_dated").cast("bigint").alias("dated_deals"))
+    return _one_row(deals, "avg_days_to_close", F.col("close_date").isNotNull()).select(
+        _finish("avg_days_to_close").alias("avg_days_to_close"), F.col("m_dated").cast("bigint").alias("dated_deals"))
 
 
 def expansion_readiness_index(deals: DataFrame) -> DataFrame:
-    return _one_row(deals, _finish("expansion_readiness_index").alias("readiness_index"))
+    return _one_row(deals, "expansion_readiness_index", is_won(F.col("deal_stage"))).select(
+        _finish("expansion_readiness_index").alias("readiness_index"))
 
 
-def avg_open_deal_age_days(deals: DataFrame) -> DataFrame:
-    return _one_row(deals, _finish("avg_open_deal_age_days").alias("avg_open_age_days"),
-                    F.col("m_open_n").cast("bigint").alias("open_deals"))
+def avg_open_deal_age_days(deals: DataFrame, snapshot: dt.date = config.SNAPSHOT_DATE) -> DataFrame:
+    return _one_row(deals, "avg_open_deal_age_days", F.col("close_date").isNull(), snapshot).select(
+        _finish("avg_open_deal_age_days").alias("avg_open_age_days"), F.col("m_open_n").cast("bigint").alias("open_deals"))
 
 
 def total_won_arr(deals: DataFrame) -> DataFrame:
-    return _one_row(deals, _finish("total_won_arr").alias("total_won_arr"))
+    return _one_row(deals, "total_won_arr", is_won(F.col("deal_stage"))).select(_finish("total_won_arr").alias("total_won_arr"))
 
 
 def overall_win_rate(deals: DataFrame) -> DataFrame:
-    return _one_row(deals, F.col("m_won").cast("bigint").alias("won"),
-                    F.col("m_lost").cast("bigint").alias("lost"),
-                    _finish("overall_win_rate").alias("overall_win_rate"))
+    return _one_row(deals, "overall_win_rate", is_closed_stage(F.col("deal_stage"))).select(
+        F.col("m_won").cast("bigint").alias("won"), F.col("m_lost").cast("bigint").alias("lost"),
+        _finish("overall_win_rate").alias("overall_win_rate"))
 
 
 def open_arr_total(deals: DataFrame) -> DataFrame:
-    return _one_row(deals, _finish("open_arr").alias("open_arr"))
+    return _one_row(deals, "open_arr", ~is_closed_stage(F.col("deal_stage"))).select(_finish("open_arr").alias("open_arr"))
+
+
+def measures_by_tier_and_stage(accounts: DataFrame, deals: DataFrame) -> DataFrame:
+    """The measures with contract tier and deal stage on a visual's axes."""
+    return measures(accounts, deals,
+                    ["weighted_arr", "avg_days_to_close", "overall_win_rate", "total_won_arr", "open_arr", "icp_conversion"],
+                    by=["contract_tier", "deal_stage"])
 
 
 def measures_by_industry(accounts: DataFrame, deals: DataFrame) -> DataFrame:

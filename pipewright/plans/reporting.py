@@ -104,6 +104,10 @@ def open_arr_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.open_arr_total(_d(spark, data_dir))
 
 
+def measures_by_tier_and_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.measures_by_tier_and_stage(*_ad(spark, data_dir))
+
+
 def measures_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.measures_by_industry(*_ad(spark, data_dir))
 

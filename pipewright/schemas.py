@@ -72,6 +72,29 @@ CRM_CONTACTS = _struct(
     ("properties", CRM_PROPERTIES),
 )
 
+DEAL_STAGE_HISTORY = _struct(
+    ("deal_id", T.LongType()),
+    ("stage", T.StringType()),
+    ("entered_at", T.TimestampType()),
+)
+
+DEAL_FORECASTS = _struct(
+    ("deal_id", T.LongType()),
+    ("recorded_at", T.TimestampType()),
+    ("expected_close_date", T.DateType()),
+)
+
+ACCOUNT_CONTACTS = _struct(
+    ("lead_id", T.LongType()),
+    ("contact_id", T.LongType()),
+    ("linked_at", T.TimestampType()),
+)
+
+BOOKINGS_TARGETS = _struct(
+    ("quarter_start", T.DateType()),
+    ("target_arr", T.DecimalType(16, 2)),
+)
+
 STAGING_LOG = _struct(
     ("logged_at", T.TimestampType()),
     ("contact_id", T.LongType()),
@@ -114,4 +137,8 @@ TABLES = {
     "contact_events": CONTACT_EVENTS,
     "scorer_replies": SCORER_REPLIES,
     "crm_contacts": CRM_CONTACTS,
+    "deal_stage_history": DEAL_STAGE_HISTORY,
+    "deal_forecasts": DEAL_FORECASTS,
+    "account_contacts": ACCOUNT_CONTACTS,
+    "bookings_targets": BOOKINGS_TARGETS,
 }

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("accounts_and_leads", "commercial_deals", "contact_events", "scorer_replies", "crm_contacts",
-          "contract_tiers")
+          "contract_tiers", "deal_stage_history", "deal_forecasts", "account_contacts", "bookings_targets")
 
 
 def data_root() -> str:

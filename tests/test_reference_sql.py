@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from pipewright.operators import dashboard_sql, measures_sql, quality_sql, reports_sql, leads_sql
-from pipewright.plans import leads, quality_jobs, reporting
+from pipewright.operators import dashboard_sql, leads_sql, measures_sql, pipeline_history_sql, quality_sql, reports_sql
+from pipewright.plans import leads, pipeline_history, quality_jobs, reporting
 from tests.conftest import duck, duck_rows, rows_of
 
 CASES = [
@@ -68,6 +68,16 @@ CASES = [
     ("assign_surrogate_ids", leads.assign_surrogate_ids, leads_sql.ASSIGN_SURROGATE_IDS),
     ("crm_writeback_merge", leads.crm_writeback_merge, leads_sql.CRM_WRITEBACK_MERGE),
     ("dataset_fingerprint", quality_jobs.dataset_fingerprint, quality_sql.DATASET_FINGERPRINT),
+    ("sync_deal_stages", pipeline_history.sync_deal_stages, pipeline_history_sql.SYNC_DEAL_STAGES),
+    ("account_dedup_merge", pipeline_history.account_dedup_merge, pipeline_history_sql.ACCOUNT_DEDUP_MERGE),
+    ("kpi_history", pipeline_history.kpi_history, pipeline_history_sql.KPI_HISTORY),
+    ("stage_conversion_cohorts", pipeline_history.stage_conversion_cohorts, pipeline_history_sql.STAGE_CONVERSION_COHORTS),
+    ("time_in_stage", pipeline_history.time_in_stage, pipeline_history_sql.TIME_IN_STAGE),
+    ("pipeline_coverage", pipeline_history.pipeline_coverage, pipeline_history_sql.PIPELINE_COVERAGE),
+    ("forecast_backtest", pipeline_history.forecast_backtest, pipeline_history_sql.FORECAST_BACKTEST),
+    ("existing_customer_leads", pipeline_history.existing_customer_leads, pipeline_history_sql.EXISTING_CUSTOMER_LEADS),
+    ("win_rate_by_lead_source", pipeline_history.win_rate_by_lead_source, pipeline_history_sql.WIN_RATE_BY_LEAD_SOURCE),
+    ("measures_by_tier_and_stage", reporting.measures_by_tier_and_stage, pipeline_history_sql.MEASURES_BY_TIER_AND_STAGE),
 ]
 
 
