@@ -15,6 +15,10 @@ BROADCAST_MAX_ROWS = 10_000
 # and more than HOT_KEY_MIN_ROWS rows.
 HOT_KEY_SHARE = 1000
 HOT_KEY_MIN_ROWS = 1_000_000
+# Tasks that the rows of one hot key are spread over.
+HOT_KEY_PARTS = 256
+# A column of this name marks a table whose repeated rows are gone already.
+SINGLE_ROWS = "_single_rows"
 
 
 def distinct_rows(df: DataFrame, key: str, *cols: str) -> DataFrame:
@@ -22,10 +26,11 @@ def distinct_rows(df: DataFrame, key: str, *cols: str) -> DataFrame:
 
     Rows that share the key are copies, so projecting before the distinct is
     safe and shuffles only the columns the caller needs. The distinct runs as
-    a partial (map-side) aggregate followed by a final one.
+    a partial (map-side) aggregate followed by a final one. It is left out
+    for tables marked with ``SINGLE_ROWS``.
     """
-    wanted = [key] + [c for c in cols if c != key]
-    return df.select(*wanted).distinct()
+    rows = df.select(key, *[c for c in cols if c != key])
+    return rows if SINGLE_ROWS in df.columns else rows.distinct()
 
 
 def distinct_deals(deals: DataFrame, *cols: str) -> DataFrame:
@@ -78,26 +83,24 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return survivors.withColumn("_pos", F.row_number().over(final)).where(F.col("_pos") <= k).drop("_pos")
 
 
-def join_accounts_split_hot(rows: DataFrame, accounts: DataFrame, *cols: str, how: str = "inner",
-                            max_hot: int = HOT_KEY_SHARE, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """Attach account columns to row-level data, sending the hottest accounts' rows through a map-side join.
+def join_accounts_split_hot(rows: DataFrame, accounts: DataFrame, *cols: str, keys: DataFrame, how: str = "inner",
+                            max_hot: int = HOT_KEY_SHARE, min_rows: int = HOT_KEY_MIN_ROWS,
+                            parts: int = HOT_KEY_PARTS) -> DataFrame:
+    """Attach account columns to deals, spreading the deals of the largest accounts over many tasks.
 
-    Accounts holding more than ``1/max_hot`` of all rows (and more than
-    ``min_rows``) are found with one partial aggregate of ``rows``; there are
-    at most ``max_hot`` of them, so they and their account rows are
-    broadcast, and their rows never enter the shuffle. The remaining rows
-    take the ordinary shuffle join. ``rows`` is read three times (count,
-    hot, cold); when it ends in an aggregate, as the de-duplicated deals do,
-    Spark reuses that shuffle instead of rescanning the source.
+    ``keys`` is the stored table that ``rows`` come from; only its
+    ``account_id`` is read, to find the at most ``max_hot`` largest accounts
+    with more than ``min_rows`` rows. Their deals are dealt into ``parts`` by
+    ``deal_id`` and their account rows are repeated once for each part, so
+    one join serves all rows.
     """
-    per_key = rows.groupBy("account_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = per_key.agg(F.sum("_n").alias("_t"))
-    hot = per_key.crossJoin(F.broadcast(total)) \
-        .where((F.col("_n") * F.lit(max_hot) > F.col("_t")) & (F.col("_n") > F.lit(min_rows))) \
-        .select("account_id")
+    hot = keys.groupBy("account_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > min_rows) \
+        .orderBy(F.desc("_n")).limit(max_hot).select("account_id", F.lit(True).alias("_hot"))
     hot = F.broadcast(hot)
-    acc = distinct_accounts(accounts, *cols).withColumnRenamed("lead_id", "account_id")
-    hot_acc = F.broadcast(acc.join(hot, "account_id", "left_semi"))
-    hot_rows = rows.join(hot, "account_id", "left_semi").join(hot_acc, "account_id", how)
-    cold_rows = rows.join(hot, "account_id", "left_anti").join(acc, "account_id", how)
-    return hot_rows.unionByName(cold_rows)
+    acc = distinct_accounts(accounts, *cols).withColumnRenamed("lead_id", "account_id").join(hot, "account_id", "left")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    acc = acc.withColumn("_part", F.explode(copies)).drop("_hot")
+    spread = F.col("_hot") | F.col("account_id").isNull()
+    part = F.when(spread, F.pmod(F.xxhash64("deal_id"), F.lit(parts)).cast("int")).otherwise(F.lit(0))
+    dealt = rows.join(hot, "account_id", "left").withColumn("_part", part).drop("_hot")
+    return dealt.join(acc, ["account_id", "_part"], how).drop("_part")

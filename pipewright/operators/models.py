@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
@@ -23,6 +23,8 @@ from pipewright.functions.text import industry_key
 from pipewright.operators.common import distinct_deals, join_accounts_split_hot, with_account
 
 HOLDOUT_MODULUS = 5
+# Slots that industries and tiers are hashed into.
+TEXT_FEATURES = 1024
 
 
 def score_points(accounts: DataFrame, deals: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def icp_score_calibration(accounts: DataFrame, deals: DataFrame) -> DataFrame:
         F.col("icp_score").cast("double").alias("x"),
         (F.col("won") / F.col("closed_deals")).cast("double").alias("y"),
         F.col("closed_deals").cast("double").alias("wt"),
-    )
+    ).persist()  # one row per score, read by the fit and by the prediction
     model = IsotonicRegression(featuresCol="x", labelCol="y", weightCol="wt", isotonic=True).fit(points)
     fitted = model.transform(points)
     return fitted.select(
@@ -53,7 +55,7 @@ def icp_score_calibration(accounts: DataFrame, deals: DataFrame) -> DataFrame:
 def _features(accounts: DataFrame, deals: DataFrame) -> DataFrame:
     """Deal rows joined to their account, with the model's input columns."""
     d = distinct_deals(deals, "account_id", "deal_stage", "contract_tier", "arr_value", "created_at")
-    joined = join_accounts_split_hot(d, accounts, "icp_score", "employee_count", "industry")
+    joined = join_accounts_split_hot(d, accounts, "icp_score", "employee_count", "industry", keys=deals)
     return joined.select(
         "deal_id", "deal_stage",
         F.coalesce(F.col("icp_score").cast("double"), F.lit(50.0)).alias("f_score"),
@@ -68,12 +70,9 @@ def _features(accounts: DataFrame, deals: DataFrame) -> DataFrame:
 
 def win_propensity_model(train: DataFrame) -> Pipeline:
     stages = [
-        StringIndexer(inputCols=["c_industry", "c_tier"], outputCols=["i_industry", "i_tier"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["i_industry", "i_tier"], outputCols=["o_industry", "o_tier"],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=["f_score", "f_score_missing", "f_size", "f_arr", "f_month",
-                                   "o_industry", "o_tier"], outputCol="features"),
+        # Industries are free text; hashing keeps the model's width fixed and their names off the Spark driver.
+        FeatureHasher(inputCols=["c_industry", "c_tier"], outputCol="texts", numFeatures=TEXT_FEATURES),
+        VectorAssembler(inputCols=["f_score", "f_score_missing", "f_size", "f_arr", "f_month", "texts"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30, tol=1e-5),
     ]
     return Pipeline(stages=stages)

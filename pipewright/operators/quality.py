@@ -135,7 +135,7 @@ def check_references(accounts: DataFrame, deals: DataFrame) -> DataFrame:
     """Deals whose account_id matches no lead_id (a left join with hot accounts split, then a filter)."""
     known = accounts.select("lead_id").withColumn("_known", F.lit(True))
     rows = deals.select("deal_id", "account_id").distinct()
-    return join_accounts_split_hot(rows, known, "_known", how="left") \
+    return join_accounts_split_hot(rows, known, "_known", keys=deals, how="left") \
         .where(F.col("_known").isNull()).select("deal_id", "account_id")
 
 
@@ -172,7 +172,7 @@ def split_valid(accounts: DataFrame, deals: DataFrame) -> dict[str, DataFrame]:
     acc = _with_duplicate_flag(accounts.distinct(), "lead_id")
     acc = acc.withColumn("reasons", _codes(_account_reasons() + [(F.col("_dup"), "duplicate_key")])).drop("_dup")
     good = acc.where(F.size("reasons") == 0).select("lead_id").withColumn("_known", F.lit(True))
-    dl = join_accounts_split_hot(_with_duplicate_flag(deals.distinct(), "deal_id"), good, "_known", how="left")
+    dl = join_accounts_split_hot(_with_duplicate_flag(deals.distinct(), "deal_id"), good, "_known", keys=deals, how="left")
     dl = dl.withColumn("reasons", _codes(
         _deal_reasons() + [(F.col("_dup"), "duplicate_key"), (F.col("_known").isNull(), "missing_account")]
     )).drop("_dup", "_known")
@@ -195,7 +195,7 @@ def audit_deals(accounts: DataFrame, deals: DataFrame, tiers: DataFrame) -> Data
                      "win_probability", "close_date", "created_at").distinct()
     ranges = broadcast_if_small(
         tiers.select("contract_tier", F.col("arr_min").alias("_lo"), F.col("arr_max").alias("_hi")))
-    d = join_accounts_split_hot(d.join(ranges, "contract_tier", "left"), accounts, "employee_count", how="left")
+    d = join_accounts_split_hot(d.join(ranges, "contract_tier", "left"), accounts, "employee_count", keys=deals, how="left")
 
     stage, tier, p = F.col("deal_stage"), F.col("contract_tier"), F.col("win_probability")
     prob_bad = None

@@ -166,7 +166,7 @@ def expansion_candidates(accounts: DataFrame, deals: DataFrame, tiers: DataFrame
     potential = F.col("next_tier_midpoint") - F.col("arr_value")
     weighted = potential * F.col("expansion_signal_score") * F.lit(0.01).cast("decimal(3,2)")
     cand = cand.withColumn("potential", potential).withColumn("weighted", weighted)
-    return join_accounts_split_hot(cand, accounts, "company_name", "industry", *account_cols)
+    return join_accounts_split_hot(cand, accounts, "company_name", "industry", *account_cols, keys=deals)
 
 
 def expansion_queue(accounts: DataFrame, deals: DataFrame, tiers: DataFrame,

@@ -8,8 +8,8 @@ One run:
    write the decisions once; every sink below reads that stored copy;
 3. append the staging log, the new accounts with fresh ids, the contact
    map, the rejects, the CRM property updates and their JSON outbox;
-4. commit all of it together, so a failed run leaves nothing visible and a
-   rerun of the same run id overwrites its own segments.
+4. commit all of it together, so a failed run leaves nothing visible, and a
+   repeated run id that is committed already only returns its decisions.
 
 The work of a run grows with its own contacts, not with the store's
 history: earlier decisions are looked up only for the run's ids, new ids
@@ -30,7 +30,7 @@ from pipewright import schemas, sources
 from pipewright.operators import leads
 from pipewright.operators.common import broadcast_if_small
 from pipewright.operators.ids import assign_ids
-from pipewright.plans.store import TableStore
+from pipewright.plans.store import OUTSIDE, TableStore, run_of
 from pipewright.session import configure, scratch_path
 
 DECISIONS = "lead_decisions"
@@ -43,6 +43,8 @@ CRM_UPDATES = "crm_updates"
 OUTBOX = "writeback_outbox"
 REPLIES = "scorer_replies"
 ID_MARK = "lead_id_watermark"
+# Tables that grow by one segment a run.
+RUN_TABLES = (DECISIONS, LOG, ACCOUNTS, CONTACT_MAP, REJECTS, OUTBOX, ID_MARK, REPLIES)
 
 # A run's contact ids are broadcast for the history lookup up to this many rows.
 LOOKUP_BROADCAST_ROWS = 2_000_000
@@ -66,14 +68,19 @@ def open_store(spark: SparkSession, data_dir: str, store_root: str | None = None
     """A lead store seeded with the stored accounts and the CRM contacts of ``data_dir``."""
     store = TableStore(spark, store_root or scratch_path(spark, "lead-store"))
     if not store.exists(ACCOUNTS):
-        seed_store(store, sources.accounts(spark, data_dir), sources.crm_contacts(spark, data_dir))
+        # The stored tables stay where they are; runs only add to them.
+        mark = store.write_segment(ID_MARK, _id_mark(sources.accounts(spark, data_dir)))
+        store.commit({ID_MARK: [mark], **{t: [OUTSIDE + sources.table_path(data_dir, t)] for t in (ACCOUNTS, CRM)}})
     return store
 
 
+def _id_mark(accounts: DataFrame) -> DataFrame:
+    return accounts.agg(F.max("lead_id").cast("bigint").alias("max_lead_id"))
+
+
 def seed_store(store: TableStore, accounts: DataFrame, crm: DataFrame) -> None:
     """Start a lead store from existing accounts and CRM contacts, with the id high-water mark."""
-    mark = accounts.agg(F.max("lead_id").cast("bigint").alias("max_lead_id"))
-    store.replace({ACCOUNTS: accounts, CRM: crm, ID_MARK: mark})
+    store.replace({ACCOUNTS: accounts, CRM: crm, ID_MARK: _id_mark(accounts)})
 
 
 def handled_ids(store: TableStore, ids: DataFrame, run_id: str | None = None,
@@ -97,7 +104,7 @@ def new_contacts(first: DataFrame, store: TableStore, run_id: str | None = None,
     lookup, and ``id_range`` their bounds; by default the lookup is an
     ordinary join.
     """
-    if not [s for s in store.segments(DECISIONS) if s != run_id]:
+    if all(run_of(s) == run_id for s in store.segments(DECISIONS)):
         return first
     lookup = ids if ids is not None else first.select("id")
     return first.join(handled_ids(store, lookup, run_id, id_range), "id", "left_anti")
@@ -151,7 +158,8 @@ def enrich(spark: SparkSession, events: DataFrame, replies: DataFrame, store: Ta
     """
     configure(spark)
     run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
-    state = store.state()
+    if store.committed(DECISIONS, run_id):
+        return store.read(DECISIONS, _schema(DECISION_SCHEMA), only=run_id)
     pinned = None
     if bounded:
         # A micro-batch: its contact ids are counted once and, when few enough, broadcast to filter
@@ -168,12 +176,12 @@ def enrich(spark: SparkSession, events: DataFrame, replies: DataFrame, store: Ta
     decided = leads.decide(contacts, replies)
     # Decisions are written once; every sink reads this copy.
     # Sorted by contact id within files, so later runs' range lookups skip most row groups.
-    store.write_segment(DECISIONS, decided.sortWithinPartitions("contact_id"), run_id)
-    decided = spark.read.schema(_schema(DECISION_SCHEMA)).parquet(store.segment_path(DECISIONS, run_id))
+    written = {DECISIONS: store.write_segment(DECISIONS, decided.sortWithinPartitions("contact_id"), run_id)}
+    decided = spark.read.schema(_schema(DECISION_SCHEMA)).parquet(store.segment_path(DECISIONS, written[DECISIONS]))
 
     accounts = new_accounts(store, decided, run_id)
-    store.write_segment(CONTACT_MAP, accounts.select("contact_id", "lead_id"), run_id)
-    mapped = spark.read.parquet(store.segment_path(CONTACT_MAP, run_id))
+    written[CONTACT_MAP] = store.write_segment(CONTACT_MAP, accounts.select("contact_id", "lead_id"), run_id)
+    mapped = spark.read.parquet(store.segment_path(CONTACT_MAP, written[CONTACT_MAP]))
     account_rows = decided.join(mapped, "contact_id").select(
         "lead_id", "company_name", "industry", "employee_count", "icp_score",
         F.col("bdr_snippet").alias("bdr_ai_snippet"), F.current_timestamp().alias("created_at"),
@@ -191,9 +199,7 @@ def enrich(spark: SparkSession, events: DataFrame, replies: DataFrame, store: Ta
         OUTBOX: leads.outbox_json(decided),
         ID_MARK: mark,
     }
-    store.write_segments(sinks, run_id)
-    store.commit({name: sorted(set(state.get(name, [])) | {run_id})
-                  for name in (DECISIONS, CONTACT_MAP, *sinks)})
+    store.add(written | store.write_segments(sinks, run_id))
     if pinned is not None:
         pinned.unpersist()
     return decided

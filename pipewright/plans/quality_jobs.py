@@ -48,8 +48,34 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_references(*_ad(spark, data_dir))
 
 
-def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_invalid_rows(*_ad(spark, data_dir))
+def _write_split(parts: Mapping[str, DataFrame], store: TableStore, load_time=None) -> None:
+    """Store valid accounts and deals and the quarantined rows of both, in one commit.
+
+    A missing creation time becomes ``load_time``.
+    """
+    out, rejected = {}, []
+    for name, key, df in (("accounts_and_leads", "lead_id", parts["accounts"]), ("commercial_deals", "deal_id", parts["deals"])):
+        schema = schemas.TABLES[name]
+        created = F.coalesce(F.col("created_at"), F.lit(load_time).cast("timestamp"))
+        out[name] = df.where(F.size("reasons") == 0).withColumn("created_at", created) \
+            .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        rejected.append(df.where(F.size("reasons") > 0).select(
+            F.lit(name).alias("table_name"), F.col(key).alias("row_key"), "reasons",
+            F.to_json(F.struct(*schema.fieldNames())).alias("row")))
+    out[QUARANTINE] = rejected[0].unionByName(rejected[1])
+    store.replace(out)
+
+
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store the valid rows and, apart from them, the rejected ones; return the rejected rows' keys and reasons."""
+    store = TableStore(spark, store_root or scratch_path(spark, "quarantine"))
+    parts = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in quality.split_valid(*_ad(spark, data_dir)).items()}
+    try:
+        _write_split(parts, store)
+    finally:
+        for v in parts.values():
+            v.unpersist()
+    return store.read(QUARANTINE).select("table_name", "row_key", "reasons")
 
 
 def audit_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,15 +134,16 @@ class LoadRejected(ValueError):
     """A strict reload found invalid rows; nothing was written."""
 
 
-def reload_tables(spark: SparkSession, accounts: DataFrame, deals: DataFrame, store: TableStore,
+def reload_tables(spark: SparkSession, accounts: DataFrame, deals: DataFrame, store: TableStore, now,
                   mode: str = "quarantine") -> DataFrame:
     """Validate both tables and switch both stored tables in one commit.
 
     ``mode="quarantine"`` stores the valid rows and writes the rejected ones,
     with their reasons, to a quarantine table. ``mode="fail"`` stores nothing
     if any row is invalid and raises ``LoadRejected`` with the counts.
-    Rows keep their source ids; a missing ``created_at`` gets the load time.
-    Returns per-table counts read back from what was written.
+    Rows keep their source ids; a missing ``created_at`` gets the load time
+    ``now``, so a repeated load gives the same tables. Returns, per table, the
+    distinct rows of the input and the rows that were written.
     """
     if mode not in ("quarantine", "fail"):
         raise ValueError(f"unknown mode {mode!r}")
@@ -129,69 +156,60 @@ def reload_tables(spark: SparkSession, accounts: DataFrame, deals: DataFrame, st
             for v in parts.values():
                 v.unpersist()
             raise LoadRejected(f"invalid rows, nothing stored: {bad}")
-    now = F.current_timestamp()
-    out = {}
-    quarantined = []
-    for name, key, df in (("accounts_and_leads", "lead_id", parts["accounts"]),
-                          ("commercial_deals", "deal_id", parts["deals"])):
-        schema = schemas.TABLES[name]
-        valid = df.where(F.size("reasons") == 0).withColumn("created_at", F.coalesce(F.col("created_at"), now))
-        out[name] = valid.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        quarantined.append(df.where(F.size("reasons") > 0).select(
-            F.lit(name).alias("table_name"), F.col(key).alias("row_key"), "reasons",
-            F.to_json(F.struct(*schema.fieldNames())).alias("row")))
-    out[QUARANTINE] = quarantined[0].unionByName(quarantined[1])
     try:
-        store.replace(out)
+        _write_split(parts, store, now)
     finally:
         for v in parts.values():
             v.unpersist()
-    stored = {n: store.read(n) for n in ("accounts_and_leads", "commercial_deals")}
     q = store.read(QUARANTINE)
+    count = F.count(F.lit(1))
     rows = []
-    for name in ("accounts_and_leads", "commercial_deals"):
-        s = stored[name].agg(F.count(F.lit(1)).alias("rows_stored"))
-        r = q.where(F.col("table_name") == name).agg(F.count(F.lit(1)).alias("rows_quarantined"))
-        rows.append(s.crossJoin(r).select(
-            F.lit(name).alias("table_name"),
-            (F.col("rows_stored") + F.col("rows_quarantined")).cast("bigint").alias("rows_read"),
-            F.col("rows_stored").cast("bigint"), F.col("rows_quarantined").cast("bigint")))
+    for name, given in (("accounts_and_leads", accounts), ("commercial_deals", deals)):
+        read = given.distinct().agg(count.alias("rows_read"))
+        stored = store.read(name).agg(count.alias("rows_stored"))
+        rejected = q.where(F.col("table_name") == name).agg(count.alias("rows_quarantined"))
+        rows.append(read.crossJoin(stored).crossJoin(rejected).select(
+            F.lit(name).alias("table_name"), "rows_read", "rows_stored", "rows_quarantined"))
     return rows[0].unionByName(rows[1])
 
 
-def reload_crm_tables(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+def reload_crm_tables(spark: SparkSession, data_dir: str, now, store_root: str | None = None) -> DataFrame:
+    """Load the tables of ``data_dir``, as of the time ``now``, into a store."""
     a, d = _ad(spark, data_dir)
     store = TableStore(spark, store_root or scratch_path(spark, "crm-store"))
-    return reload_tables(spark, a, d, store)
+    return reload_tables(spark, a, d, store, now)
 
 
-def delete_accounts(store: TableStore, ids: Iterable[int] | DataFrame) -> None:
-    """Remove the given accounts and all their deals, in one commit; everything else stays.
+def without_accounts(accounts: DataFrame, deals: DataFrame, ids: Iterable[int] | DataFrame) -> dict[str, DataFrame]:
+    """Both tables without the given accounts and all their deals; every other row stays as it is.
 
     ``ids`` is a small collection of lead ids, or a DataFrame whose first
     column holds them (for large deletions, which then never pass through
     the Spark driver).
     """
-    spark = store.spark
     if isinstance(ids, DataFrame):
         gone = ids.select(ids.columns[0]).toDF("lead_id").distinct()
     else:
-        gone = spark.createDataFrame([(int(i),) for i in ids], "lead_id bigint").distinct()
-    acc = store.read("accounts_and_leads", schemas.ACCOUNTS)
-    dl = store.read("commercial_deals", schemas.DEALS)
-    store.replace({
-        "accounts_and_leads": acc.join(gone, "lead_id", "left_anti"),
-        "commercial_deals": dl.join(gone.withColumnRenamed("lead_id", "account_id"), "account_id", "left_anti"),
-    })
+        gone = accounts.sparkSession.createDataFrame([(int(i),) for i in ids], "lead_id bigint").distinct()
+    return {
+        "accounts_and_leads": accounts.join(gone, "lead_id", "left_anti").select(*accounts.columns),
+        "commercial_deals": deals.join(gone.withColumnRenamed("lead_id", "account_id"), "account_id", "left_anti")
+        .select(*deals.columns),
+    }
+
+
+def delete_accounts(store: TableStore, ids: Iterable[int] | DataFrame) -> None:
+    """Remove accounts and their deals from the stored tables, in one commit."""
+    store.replace(without_accounts(store.read("accounts_and_leads", schemas.ACCOUNTS),
+                                   store.read("commercial_deals", schemas.DEALS), ids))
 
 
 def delete_accounts_cascade(spark: SparkSession, data_dir: str, ids: Iterable[int],
                             store_root: str | None = None) -> DataFrame:
-    """Load the tables into a store, delete ``ids`` with their deals, return the remaining deals."""
+    """Store the tables of ``data_dir`` without the accounts ``ids`` and their deals; return the remaining deals."""
     a, d = _ad(spark, data_dir)
     store = TableStore(spark, store_root or scratch_path(spark, "crm-store"))
-    store.replace({"accounts_and_leads": a, "commercial_deals": d})
-    delete_accounts(store, ids)
+    store.replace(without_accounts(a, d, ids))
     return store.read("commercial_deals").select("deal_id", "account_id")
 
 

@@ -4,9 +4,10 @@ Parquet has no transactions, so each table is a list of immutable segment
 folders, and a numbered commit record names the segments of every table.
 Readers see only committed segments; a failed job leaves unnamed folders
 that nobody reads. A replace writes a new segment and drops the old ones
-from the next commit; an append adds a segment named by its run or batch
-id, so a retried run overwrites its own segment instead of adding rows.
-One writer at a time is assumed. The segments of one commit are written
+from the next commit; an append adds a segment under its run or batch id.
+Every attempt writes a folder of its own, so nothing committed is ever
+overwritten, and a run that is committed already writes nothing when it is
+repeated. One writer at a time is assumed. The segments of one commit are written
 by concurrent Spark jobs (``parallel`` threads), since they are independent.
 """
 
@@ -21,6 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Marks a segment that is a table outside the store's folder.
+OUTSIDE = "outside:"
+
+
+def run_of(segment: str) -> str:
+    """The run that wrote a segment; empty for one that replaced or joined others."""
+    return "" if segment.startswith(OUTSIDE) else segment.rpartition(".")[0]
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, parallel: int = 8):
         self.spark = spark
@@ -81,24 +91,29 @@ class TableStore:
 
     # -- segments -------------------------------------------------------
     def segment_path(self, table: str, segment: str) -> str:
-        return f"{self.root}/{table}/{segment}"
+        return segment[len(OUTSIDE):] if segment.startswith(OUTSIDE) else f"{self.root}/{table}/{segment}"
 
-    def write_segment(self, table: str, df: DataFrame, segment: str | None = None) -> str:
-        """Write ``df`` as one segment (overwriting a segment of the same id) and return its id."""
-        segment = segment or f"s-{uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(self.segment_path(table, segment))
+    def write_segment(self, table: str, df: DataFrame, run: str = "") -> str:
+        """Write ``df`` as a new segment of ``run`` and return the segment's id."""
+        segment = f"{run}.{uuid.uuid4().hex}"
+        df.write.parquet(self.segment_path(table, segment))
         return segment
 
     def segments(self, table: str) -> list[str]:
         return self.state().get(table, [])
 
-    def read(self, table: str, schema: StructType | None = None, exclude: str | None = None) -> DataFrame:
+    def committed(self, table: str, run: str) -> str | None:
+        """The committed segment of a run, or None."""
+        return next((s for s in self.segments(table) if run_of(s) == run), None)
+
+    def read(self, table: str, schema: StructType | None = None, exclude: str | None = None,
+             only: str | None = None) -> DataFrame:
         """The committed rows of ``table``; empty with ``schema`` when it has none.
 
-        ``exclude`` leaves out one segment, so a retried run or batch sees
-        only what earlier runs committed.
+        ``exclude`` leaves out one run, so a retried run or batch sees only
+        what earlier runs committed; ``only`` reads the rows of one run.
         """
-        segs = [s for s in self.segments(table) if s != exclude]
+        segs = [s for s in self.segments(table) if (exclude is None or run_of(s) != exclude) and (only is None or run_of(s) == only)]
         if not segs:
             if schema is None:
                 raise KeyError(f"table {table} has no committed rows and no schema was given")
@@ -111,12 +126,12 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return table in self.state()
 
-    def write_segments(self, tables: Mapping[str, DataFrame], segment: str | None = None) -> dict[str, str]:
+    def write_segments(self, tables: Mapping[str, DataFrame], run: str = "") -> dict[str, str]:
         """Write one segment per table, as concurrent jobs; returns the segment id per table."""
         if len(tables) <= 1 or self.parallel == 1:
-            return {name: self.write_segment(name, df, segment) for name, df in tables.items()}
+            return {name: self.write_segment(name, df, run) for name, df in tables.items()}
         with ThreadPoolExecutor(max_workers=min(self.parallel, len(tables))) as pool:
-            futures = {name: pool.submit(self.write_segment, name, df, segment) for name, df in tables.items()}
+            futures = {name: pool.submit(self.write_segment, name, df, run) for name, df in tables.items()}
             return {name: f.result() for name, f in futures.items()}
 
     def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
@@ -125,8 +140,30 @@ class TableStore:
         self.commit({name: [seg] for name, seg in written.items()})
         return written
 
-    def append(self, tables: Mapping[str, DataFrame], segment: str) -> None:
-        """Add one segment per table under a run or batch id, then commit them together."""
+    def add(self, written: Mapping[str, str]) -> None:
+        """Commit written segments behind those that their tables have."""
         state = self.state()
-        self.write_segments(tables, segment)
-        self.commit({name: sorted(set(state.get(name, [])) | {segment}) for name in tables})
+        self.commit({name: [*state.get(name, []), segment] for name, segment in written.items()})
+
+    def append(self, tables: Mapping[str, DataFrame], run: str) -> bool:
+        """Add one segment per table under a run or batch id, together; False if the run is committed already."""
+        if any(self.committed(name, run) for name in tables):
+            return False
+        self.add(self.write_segments(tables, run))
+        return True
+
+    def fold(self, *tables: str) -> None:
+        """Join the segments of finished runs into one per table, so that small files don't pile up.
+
+        The latest run keeps its own segment, as it may be repeated.
+        Segments that were joined before are left alone.
+        """
+        state, folded = self.state(), {}
+        for table in tables:
+            runs = [s for s in state.get(table, []) if run_of(s)][:-1]
+            if len(runs) > 1:
+                rows = self.spark.read.parquet(*[self.segment_path(table, s) for s in runs])
+                rest = [s for s in state[table] if s not in runs]
+                folded[table] = [self.write_segment(table, rows), *rest]
+        if folded:
+            self.commit(folded)

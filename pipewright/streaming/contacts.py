@@ -4,9 +4,9 @@ The feed is a landing folder of files, read with the declared nested
 schema; the stream's checkpoint is the durable cursor. Every job uses
 ``foreachBatch`` and writes each micro-batch as a store segment named by
 its batch id, committed once all of the batch's sinks are written. Spark
-replays a batch whose commit did not reach the checkpoint; the replay
-overwrites the same segments, and anything it looks up from earlier
-batches excludes its own id, so no row is counted or written twice.
+replays a batch whose commit did not reach the checkpoint; if the store has
+the batch, the replay writes nothing, so no row is counted or written twice.
+Every ``fold_every`` batches, the segments of earlier ones are joined.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pipewright.session import configure
 
 NEW_CONTACTS = "new_contacts"
 INTAKE = "intake_parts"
+FOLD_EVERY = 12
 
 _NEW_CONTACT_SCHEMA = T.StructType(
     [T.StructField("id", T.LongType()), T.StructField("occurred_at", T.TimestampType()),
@@ -47,8 +48,14 @@ def _segment(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, trigger: Mapping[str, object] | None):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, handler, checkpoint: str, trigger: Mapping[str, object] | None,
+           store: TableStore, tables: tuple[str, ...], fold_every: int = FOLD_EVERY):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        handler(batch, batch_id)
+        if fold_every and (batch_id + 1) % fold_every == 0:
+            store.fold(*tables)
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
@@ -60,12 +67,19 @@ def run_new_contacts(spark: SparkSession, landing: str, store: TableStore, check
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seg = _segment(batch_id)
-        first = leads.first_landed(batch)
+        if store.committed(NEW_CONTACTS, seg):
+            return
+        first = leads.first_landed(batch).persist()
+        # The batch's ids bound the history rows that are read and, if few, filter them without a shuffle.
+        low, high = first.agg(F.min("id"), F.max("id")).first()
         ids = broadcast_if_small(first.select("id"), lead_jobs.LOOKUP_BROADCAST_ROWS)
-        seen = store.read(NEW_CONTACTS, _NEW_CONTACT_SCHEMA, exclude=seg).select("id").join(ids, "id", "left_semi")
-        store.append({NEW_CONTACTS: leads.flat(first.join(seen, "id", "left_anti"))}, seg)
+        seen = store.read(NEW_CONTACTS, _NEW_CONTACT_SCHEMA).select("id").where(F.col("id").between(low, high)) \
+            .join(ids, "id", "left_semi")
+        fresh = leads.flat(first.join(seen, "id", "left_anti"))
+        store.append({NEW_CONTACTS: fresh.sortWithinPartitions("id")}, seg)
+        first.unpersist()
 
-    return _start(watch_contacts(spark, landing, max_files), handle, checkpoint, trigger)
+    return _start(watch_contacts(spark, landing, max_files), handle, checkpoint, trigger, store, (NEW_CONTACTS,))
 
 
 def new_contacts_table(store: TableStore) -> DataFrame:
@@ -89,7 +103,7 @@ def run_daily_intake(spark: SparkSession, landing: str, store: TableStore, check
             F.count(F.lit(1)).alias("deliveries"), F.count_if(late).alias("late_deliveries"))
         store.append({INTAKE: parts}, _segment(batch_id))
 
-    return _start(watch_contacts(spark, landing, max_files), handle, checkpoint, trigger)
+    return _start(watch_contacts(spark, landing, max_files), handle, checkpoint, trigger, store, (INTAKE,))
 
 
 def daily_intake(store: TableStore) -> DataFrame:
@@ -114,8 +128,8 @@ def run_lead_stream(spark: SparkSession, landing: str, replies: DataFrame | None
     other sink is written, and a replayed batch reuses them, so a failure
     between sinks never produces a second, different reply.
 
-    Contacts handled by an earlier batch are skipped; a replayed batch
-    recomputes the same decisions and overwrites its own segments. CRM
+    Contacts handled by an earlier batch are skipped; a replayed batch that
+    is committed already writes nothing. CRM
     updates are appended per batch and folded into the CRM base every
     ``compact_every`` batches, so no batch rewrites the whole contact store.
     """
@@ -132,12 +146,13 @@ def run_lead_stream(spark: SparkSession, landing: str, replies: DataFrame | None
         if compact_every and (batch_id + 1) % compact_every == 0:
             lead_jobs.compact_crm(store)
 
-    return _start(watch_contacts(spark, landing, max_files), handle, checkpoint, trigger)
+    return _start(watch_contacts(spark, landing, max_files), handle, checkpoint, trigger, store,
+                  lead_jobs.RUN_TABLES, compact_every)
 
 
 def _score_once(spark: SparkSession, batch: DataFrame, store: TableStore, seg: str, scorer, make_scorer) -> DataFrame:
     """The model replies for a batch's new contacts, scored at most once per batch id."""
-    if seg not in store.segments(lead_jobs.REPLIES):
+    if not store.committed(lead_jobs.REPLIES, seg):
         first = leads.first_landed(batch)
         fresh = lead_jobs.new_contacts(first, store, seg)
         scored = leads.score_leads(leads.build_prompts(fresh), scorer=scorer, make_scorer=make_scorer)
@@ -145,4 +160,4 @@ def _score_once(spark: SparkSession, batch: DataFrame, store: TableStore, seg: s
             F.col("contact_id").alias("reply_id"), "contact_id", F.lit(1).alias("attempt"),
             F.current_timestamp().alias("replied_at"), "reply_text", "error")
         store.append({lead_jobs.REPLIES: stored}, seg)
-    return store.read(lead_jobs.REPLIES, schemas.SCORER_REPLIES).where(F.col("reply_id").isNotNull())
+    return store.read(lead_jobs.REPLIES, schemas.SCORER_REPLIES, only=seg)

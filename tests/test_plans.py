@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from pipewright import sources
-from pipewright.operators import reports
+from pipewright.operators import measures, quality, reports
 from tests.conftest import data_root
 
 
@@ -60,8 +60,6 @@ def test_hot_account_is_split_across_tasks(spark):
     """One account holding a third of all deals: the deal-to-account join is split by skew handling."""
     from pyspark.sql import functions as F
 
-    from pipewright.operators import quality
-
     a, d, t = _tables(spark)
     hot = d.withColumn("account_id", F.when(F.col("deal_id") % 3 == 0, F.lit(7)).otherwise(F.col("account_id")))
     conf = {
@@ -88,8 +86,8 @@ def test_hot_account_is_split_across_tasks(spark):
     assert "SortMergeJoin(skew=true)" in plan
 
 
-def test_hot_accounts_take_a_map_side_join(spark):
-    """With a hot account forced, rows split into a broadcast part and a shuffle part; results are unchanged."""
+def test_hot_accounts_are_dealt_into_parts(spark):
+    """With a hot account forced, its deals are dealt into parts; results are unchanged."""
     from pyspark.sql import functions as F
 
     from pipewright.operators.common import join_accounts_split_hot, with_account
@@ -97,8 +95,33 @@ def test_hot_accounts_take_a_map_side_join(spark):
     a, d, _ = _tables(spark)
     hot = d.withColumn("account_id", F.when(F.col("deal_id") % 3 == 0, F.lit(7)).otherwise(F.col("account_id"))) \
         .select("deal_id", "account_id", "deal_stage").distinct()
-    split = join_accounts_split_hot(hot, a, "employee_count", how="left", max_hot=100, min_rows=100)
+    split = join_accounts_split_hot(hot, a, "employee_count", keys=hot, how="left", max_hot=100, min_rows=100)
     plain = with_account(hot, a, "employee_count", how="left")
     assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
-    plan = _plan(split)
-    assert "BroadcastHashJoin" in plan and "Union" in plan
+    sizes = [r["count"] for r in hot.where("account_id = 7").groupBy(F.pmod(F.xxhash64("deal_id"), F.lit(256))).count().collect()]
+    assert len(sizes) > 200 and max(sizes) < sum(sizes) / 50
+
+
+def _scans(df) -> list[str]:
+    """The columns each scan of the deals reads, without adaptive execution's copies of the plan."""
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = df._jdf.queryExecution().explainString(df._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    return [block for block in plan.split("\n\n") if "commercial_deals" in block and "ReadSchema" in block]
+
+
+def test_references_read_deals_twice_and_once_by_account_alone(spark):
+    a, d, _ = _tables(spark)
+    scans = _scans(quality.check_references(a, d))
+    assert len({s.split("ReadSchema")[1] for s in scans}) == 2
+    assert any(s.rstrip().endswith("struct<account_id:bigint>") for s in scans)
+
+
+def test_measures_read_only_their_columns(spark):
+    _, d, _ = _tables(spark)
+    (scan,) = _scans(measures.total_won_arr(d))
+    assert "struct<deal_id:bigint,deal_stage:string,arr_value:decimal(12,2)>" in scan
+    assert "EqualTo(deal_stage,Closed Won)" in scan

@@ -18,6 +18,9 @@ from tests.fixtures import ACCOUNT_ROWS, DEAL_ROWS, edge_tables
 UTC = dt.timezone.utc
 
 
+LOADED = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+
+
 def test_read_contacts_flattens_nested_json(spark):
     folder = tempfile.mkdtemp(prefix="contacts-")
     # Made-up contact records for the test.
@@ -117,9 +120,9 @@ def test_strict_reload_stores_nothing(spark):
                                   dt.datetime(2026, 1, 1, tzinfo=UTC))], schemas.DEALS)
     store = TableStore(spark, tempfile.mkdtemp(prefix="strict-"))
     with pytest.raises(quality_jobs.LoadRejected):
-        quality_jobs.reload_tables(spark, a, d.unionByName(bad), store, mode="fail")
+        quality_jobs.reload_tables(spark, a, d.unionByName(bad), store, LOADED, mode="fail")
     assert store.state() == {}
-    counts = {r.table_name: r.rows_stored for r in quality_jobs.reload_tables(spark, a, d, store, mode="fail").collect()}
+    counts = {r.table_name: r.rows_stored for r in quality_jobs.reload_tables(spark, a, d, store, LOADED, mode="fail").collect()}
     assert counts == {"accounts_and_leads": 7, "commercial_deals": 11}
 
 

@@ -144,6 +144,40 @@ def test_store_hides_uncommitted_segments(spark, work):
     assert sorted(r.x for r in store.read("t").collect()) == [1, 2, 3]
 
 
+def test_a_repeated_batch_never_touches_committed_rows(spark, work):
+    store = TableStore(spark, os.path.join(work, "s"))
+    assert store.append({"t": spark.range(3)}, "b1")
+    broken = spark.range(3).select(F.raise_error(F.lit("made-up failure")).cast("bigint").alias("id"))
+    assert not store.append({"t": broken}, "b1")
+    with pytest.raises(Exception):
+        store.append({"t": broken}, "b2")
+    assert store.read("t").count() == 3
+
+
+def test_folding_keeps_rows_and_the_latest_run(spark, work):
+    store = TableStore(spark, os.path.join(work, "s"))
+    for run in range(4):
+        store.append({"t": spark.range(run, run + 1)}, f"b{run}")
+    store.fold("t")
+    assert len(store.segments("t")) == 2 and store.committed("t", "b3")
+    store.fold("t")
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 3]
+    assert [r.id for r in store.read("t", only="b3").collect()] == [3]
+
+
+def test_refresh_follows_its_snapshot(spark, folder, work):
+    from pipewright.plans import refresh
+
+    ages = []
+    for day in (dt.date(2026, 7, 1), dt.date(2026, 8, 1)):
+        root = os.path.join(work, str(day))
+        refresh.refresh_dashboard(spark, folder, root, snapshot=day)
+        row = TableStore(spark, root).read("measures").first()
+        assert row.snapshot_date == day
+        ages.append(row.avg_open_deal_age_days)
+    assert ages[1] - ages[0] == 31
+
+
 def test_reload_law_and_repeatability(spark, work):
     from pipewright.plans import quality_jobs
     from tests.fixtures import edge_tables
@@ -153,15 +187,21 @@ def test_reload_law_and_repeatability(spark, work):
         [(99, 999, "closed won", "Gold", None, None, None, None, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc))],
         schemas.DEALS)
     d = d.unionByName(bad_deal)
+    a = a.withColumn("created_at", F.when(F.col("lead_id") > 1, F.col("created_at")))
+    now = dt.datetime(2026, 7, 2, tzinfo=dt.timezone.utc)
+    names = ("accounts_and_leads", "commercial_deals", "quarantine")
     store = TableStore(spark, os.path.join(work, "crm"))
-    first = {r.table_name: r for r in quality_jobs.reload_tables(spark, a, d, store).collect()}
+    first = {r.table_name: r for r in quality_jobs.reload_tables(spark, a, d, store, now).collect()}
+    tables = [rows_of(store.read(n)) for n in names]
+    assert store.read(names[0]).where(F.col("created_at") == F.lit(now)).count() > 0
     for r in first.values():
         assert r.rows_stored + r.rows_quarantined == r.rows_read
     assert first["commercial_deals"].rows_read == 12 and first["commercial_deals"].rows_quarantined == 1
     q = store.read("quarantine").where("row_key = 99").collect()[0]
     assert q.reasons == ["domain_contract_tier", "domain_deal_stage", "missing_account", "null_arr_value"]
-    again = {r.table_name: tuple(r) for r in quality_jobs.reload_tables(spark, a, d, store).collect()}
+    again = {r.table_name: tuple(r) for r in quality_jobs.reload_tables(spark, a, d, store, now).collect()}
     assert again == {k: tuple(v) for k, v in first.items()}
+    assert tables == [rows_of(store.read(n)) for n in names]
 
 
 def test_crm_updates_merge_on_read_and_compact(spark, folder, work):
