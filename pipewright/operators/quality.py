@@ -231,39 +231,34 @@ def fingerprint(accounts: DataFrame, deals: DataFrame, reports: Mapping[str, Dat
     """The twelve regression figures as ``(figure, value)`` text rows.
 
     ``reports`` maps ``a``, ``b``, ``c`` and ``d`` to the four report frames.
-    Each figure is a one-row aggregate; NULL prints as 'NULL'.
+    Figures of the same table come from one aggregate; NULL prints as 'NULL'.
     """
     def text(c: Column) -> Column:
         return F.coalesce(c.cast("string"), F.lit("NULL"))
 
-    def fig(name: str, df: DataFrame, value: Column) -> DataFrame:
-        return df.agg(text(value).alias("value")).select(F.lit(name).alias("figure"), "value")
-
-    acc = accounts.select("lead_id").distinct()
-    dl = deals.select("deal_id", "arr_value", "close_date").distinct().agg(
-        F.count(F.lit(1)).alias("n"), F.sum("arr_value").cast("decimal(22,2)").alias("arr"),
-        F.count_if(F.col("close_date").isNull()).alias("open"))
-    b = reports["b"]
-    c = reports["c"]
-    d = reports["d"]
-    bracket_order = F.coalesce(F.col("deal_size_bracket"), F.lit("￿"))
-    band_order = F.coalesce(F.col("icp_band"), F.lit("￿"))
+    def figures(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Several figures from one pass over ``df``."""
+        each = [F.struct(F.lit(name).alias("figure"), text(value).alias("value")) for name, value in values.items()]
+        return df.agg(F.array(*each).alias("figures")).select(F.inline("figures"))
+
+    count = F.count(F.lit(1))
+    bracket_order = F.coalesce(F.col("deal_size_bracket"), F.lit("\uffff"))
+    band_order = F.coalesce(F.col("icp_band"), F.lit("\uffff"))
+    enterprise = F.when(F.col("contract_tier") == config.TOP_TIER, bracket_order)
+    rates = F.transform(F.array_sort(F.collect_list(F.struct(band_order.alias("o"), F.col("win_rate_pct").alias("r")))),
+                        lambda s: s.getField("r").cast("string"))
     parts = [
-        fig("accounts", acc, F.count(F.lit(1))),
-        fig("deals", dl, F.first("n")),
-        fig("total_arr", dl, F.first("arr")),
-        fig("open_deals", dl, F.first("open")),
-        fig("query_a_rows", reports["a"], F.count(F.lit(1))),
-        fig("query_b_rows", b, F.count(F.lit(1))),
-        fig("query_b_top_company", b.limit(1), F.first("company_name")),
-        fig("query_b_top_weighted_value", b.limit(1), F.first("weighted_expansion_value")),
-        fig("query_c_rows", c, F.count(F.lit(1))),
-        fig("query_c_enterprise_win_rate", c.where(F.col("contract_tier") == "Enterprise"),
-            F.min_by("win_rate_pct", bracket_order)),
-        fig("query_d_rows", d, F.count(F.lit(1))),
-        fig("query_d_win_rates", d, F.array_join(F.transform(
-            F.array_sort(F.collect_list(F.struct(band_order.alias("o"), F.col("win_rate_pct").alias("r")))),
-            lambda s: s.getField("r").cast("string")), ", ")),
+        figures(accounts.select("lead_id").distinct(), {"accounts": count}),
+        figures(deals.select("deal_id", "arr_value", "close_date").distinct(), {
+            "deals": count, "total_arr": F.sum("arr_value").cast("decimal(22,2)"),
+            "open_deals": F.count_if(F.col("close_date").isNull())}),
+        figures(reports["a"], {"query_a_rows": count}),
+        figures(reports["b"], {"query_b_rows": count}),
+        figures(reports["b"].limit(1), {
+            "query_b_top_company": F.first("company_name"), "query_b_top_weighted_value": F.first("weighted_expansion_value")}),
+        figures(reports["c"], {
+            "query_c_rows": count, "query_c_enterprise_win_rate": F.min_by("win_rate_pct", enterprise)}),
+        figures(reports["d"], {"query_d_rows": count, "query_d_win_rates": F.array_join(rates, ", ")}),
     ]
     out = parts[0]
     for p in parts[1:]:
