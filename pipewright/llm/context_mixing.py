@@ -6,11 +6,16 @@ hash of its context (the last one to five bytes of the word) and of the bits so
 far, how often a 1 followed in the training texts. A mixer adds their log-odds
 with weights picked by how much the two longest contexts have seen.
 
-A word's price doesn't depend on the words before it, so each distinct word of
-the corpus is priced once. Last, the price is refined within each text: experts
-give different shares of the probability to the word's frequency in training
-and to words seen earlier in the text, and compete over the whole text, which
-adapts the score to its vocabulary, language and repetitions.
+That prices the spelling of each distinct word once. Which word comes next is
+predicted from the word before it, once for each distinct pair: the followers
+of a word are tried from the most frequent down, all equally frequent ones in
+one binary decision, and a mixer adds the log-odds of two estimates of it. What
+no decision takes is left to the word's spelling and frequency.
+
+Last, the price is refined within each text: experts give different shares of
+the probability to the word's frequency in training and to words seen earlier
+in the text, and compete over the whole text, which adapts the score to its
+vocabulary, language and repetitions.
 """
 
 from __future__ import annotations
@@ -22,9 +27,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pipewright.llm import words
-from pipewright.session import scratch_path
+from pipewright.session import ensure_checkpoint_dir, scratch_path
 
 #: Bytes of context of each predictor.
 ORDERS = (1, 2, 3, 5)
@@ -40,6 +46,8 @@ KNOWN_SHARES = (0.5, 0.85)
 BLOCK_ROWS = 8192
 #: Distinct words, drawn by their hash, that the mixing weights are fitted on. The counts behind them are of all texts.
 MIXER_WORDS = 50_000
+#: Least frequency of a follower in each group of decisions that share their weights.
+FOLLOWER_LEVELS = (1, 2, 3, 5, 9)
 #: Bytes of words that are priced at a time.
 PART = 1 << 14
 
@@ -47,6 +55,8 @@ _SLOTS = 1 << SLOT_BITS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SALTS = words.mix(np.arange(1, len(ORDERS) + 1, dtype=np.uint64))
 _PRIOR = 0.4
+#: What stands before a text's first word and after its last one, in place of a word's hash.
+_START, _END = words.mix(np.array([1, 2], np.uint64))
 
 
 def spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,11 +182,13 @@ class Mixer:
             a = b
 
 
-def text_scores(price: np.ndarray, common: np.ndarray, word: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def text_scores(price: np.ndarray, common: np.ndarray, follow: np.ndarray, escape: np.ndarray, word: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The natural logarithm of each text's probability.
 
-    For each token: its price, its share of the training tokens, and its number;
-    text i holds the tokens from ``rows[i]`` to ``rows[i + 1]``, one at least.
+    For each token: its price, its share of the training tokens, its probability
+    as a known follower of the word before, that of leaving the known followers,
+    and its number; text i holds the tokens from ``rows[i]`` to ``rows[i + 1]``,
+    one at least.
     """
     n, sizes = len(word), np.diff(rows)
     row = np.repeat(np.arange(len(sizes)), sizes)
@@ -191,7 +203,7 @@ def text_scores(price: np.ndarray, common: np.ndarray, word: np.ndarray, rows: n
     own = np.exp(price)
     totals = []
     for known in KNOWN_SHARES:
-        fresh = (1 - known) * own + known * common
+        fresh = follow + escape * ((1 - known) * own + known * common)
         for again in REPEAT_SHARES:
             share = np.where(place > 0, again, 0)
             totals.append(np.add.reduceat(np.log(fresh + share * (repeated - fresh)), rows[:-1]))
@@ -213,27 +225,52 @@ def _tokens(column: pa.Array) -> Iterator[tuple[words.Chunk, np.ndarray, np.ndar
         yield chunk, starts, ends, rows, words.span_hashes(chunk.data, starts, ends)
 
 
+def pairs(own: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of the texts, their ends included: a hash of the word before it, and one of both."""
+    token = np.insert(own, rows[1:], _END)
+    before = np.insert(own, rows[:-1], _START)
+    return before, words.mix(before * _STEP + token)
+
+
+def _summed(hashes: list[np.ndarray], used: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes, where each is found first, and the sum of its uses."""
+    found, first, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    return found, first, np.bincount(which, np.concatenate(used), len(found)).astype(np.int64)
+
+
 def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each block in each batch, and how often its training texts use them."""
+    """The distinct words and pairs of words of each block in each batch, and how often its training texts use them.
+
+    A word has its spelling, and a pair has the hash of its first word as ``before``.
+    """
+    names = ["block", "hash", "before", "word", "n"]
     for batch in batches:
         block = batch.column(0).to_numpy()
         edges = np.flatnonzero(np.diff(block, prepend=block[0] - 1, append=block[-1] + 1)) if len(block) else []
         for a, b in zip(edges[:-1], edges[1:]):
             train = batch.column(1).slice(a, b - a).to_numpy(zero_copy_only=False).astype(bool)
-            hashes, used, spelt = [], [], []
+            hashes, used, spelt, befores, both, followed = [], [], [], [], [], []
             for chunk, starts, ends, rows, own in _tokens(batch.column(2).slice(a, b - a)):
-                found, first, which = np.unique(own, return_index=True, return_inverse=True)
-                row = np.repeat(np.arange(len(chunk)), np.diff(rows))
+                sizes, learned = np.diff(rows), train[chunk.first : chunk.first + len(chunk)]
+                found, first, n = _summed([own], [np.repeat(learned, sizes)])
                 hashes.append(found)
-                used.append(np.bincount(which, train[chunk.first + row], len(found)).astype(np.int64))
+                used.append(n)
                 data = words.LOWER[chunk.data].tobytes()
                 spelt += [data[i:j] for i, j in zip(starts[first].tolist(), ends[first].tolist())]
-            if not spelt:
-                continue
-            found, first, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+                before, pair = pairs(own, rows)
+                found, first, n = _summed([pair], [np.repeat(learned, sizes + 1)])
+                befores.append(before[first])
+                both.append(found)
+                followed.append(n)
+            if spelt:
+                found, first, n = _summed(hashes, used)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), block[a])), pa.array(words.as_signed(found)), pa.nulls(len(found), pa.int64()),
+                     pa.array([spelt[i] for i in first.tolist()], pa.binary()), pa.array(n)], names)
+            found, first, n = _summed(both, followed)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(found), block[a])), pa.array(words.as_signed(found)), pa.array([spelt[i] for i in first.tolist()], pa.binary()),
-                 pa.array(np.bincount(which, np.concatenate(used)).astype(np.int64))], ["block", "hash", "word", "n"])
+                [pa.array(np.full(len(found), block[a])), pa.array(words.as_signed(found)), pa.array(words.as_signed(np.concatenate(befores)[first])),
+                 pa.nulls(len(found), pa.binary()), pa.array(n)], names)
 
 
 def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,6 +304,78 @@ def _bit_counts(vocabulary: DataFrame) -> np.ndarray:
     return out
 
 
+def _estimates(mass: Column, left: Column, kinds: Column) -> list[Column]:
+    """Log-odds that the next word is among followers seen ``mass`` times, of ``left`` times and ``kinds`` words not ruled out yet.
+
+    By the counts alone, and with as many chances for a new word as there are distinct ones.
+    """
+    return [F.log((mass + _PRIOR) / (left - mass + _PRIOR)), F.log((mass + _PRIOR) / (left - mass + kinds + _PRIOR))]
+
+
+def _gate(n: Column) -> Column:
+    return sum((F.when(n >= least, 1).otherwise(0) for least in FOLLOWER_LEVELS[1:]), F.lit(0))
+
+
+def fit_decisions(gate: np.ndarray, inputs: np.ndarray, taken: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Weights of the estimates, and a constant, for each group of decisions, by Newton's method."""
+    out = np.tile([0.5] * (inputs.shape[1]) + [0.0], (len(FOLLOWER_LEVELS), 1))
+    start = out[0].copy()
+    x = np.column_stack([inputs, np.ones(len(inputs))])
+    for g in range(len(out)):
+        own, y, each = x[gate == g], taken[gate == g], weight[gate == g]
+
+        def loss(w: np.ndarray) -> float:
+            return float((each * np.logaddexp(0, np.where(y == 1, -1, 1) * (own @ w))).sum() + ((w - start) ** 2).sum() / 2)
+
+        for _ in range(30):
+            p = 1 / (1 + np.exp(-np.clip(own @ out[g], -30, 30)))
+            slope = own.T @ (each * (y - p)) - (out[g] - start)
+            step = np.linalg.solve((own * (each * p * (1 - p))[:, None]).T @ own + np.eye(len(start)), slope)
+            while loss(out[g] + step) > loss(out[g]) and np.abs(step).max() > 1e-6:
+                step /= 2
+            out[g] += step
+            if np.abs(step).max() < 1e-6:
+                break
+    return out
+
+
+def _followers(pair_counts: DataFrame) -> DataFrame:
+    """What follows each word in training texts, by frequency.
+
+    For each word ``before`` and frequency ``n``: the probability ``follow`` of each
+    follower seen so often, and ``escape``, that of none of the known followers.
+    Frequency 0 stands for all other words.
+    """
+    # A word has few distinct frequencies of followers, however many followers it has.
+    levels = pair_counts.where("n > 0").groupBy("before", "n").agg(F.count("*").alias("m"))
+    down = Window.partitionBy("before").orderBy(F.desc("n"))
+    rest = down.rowsBetween(0, Window.unboundedFollowing)
+    levels = levels.select("before", "n", "m", (F.col("n") * F.col("m")).alias("mass"), F.sum(F.col("n") * F.col("m")).over(rest).alias("left"),
+                           F.sum("m").over(rest).alias("kinds"), F.when(F.lead("n").over(down) == F.col("n") - 1, F.lead("m").over(down)).otherwise(0).alias("below")).checkpoint()
+    n, m, mass, left, kinds = (F.col(c) for c in ("n", "m", "mass", "left", "kinds"))
+
+    def event(level: Column, taken: int, weight: Column, *counts: Column) -> Column:
+        # Log-odds in steps of a quarter, so that the sums over all pairs are few.
+        return F.struct(_gate(level).alias("gate"), *(F.round(4 * x).cast("int").alias(f"x{i}") for i, x in enumerate(_estimates(*counts))),
+                        F.lit(taken).alias("taken"), weight.cast("double").alias("weight"))
+
+    # Each occurrence is taken out of the counts before it is predicted: its word then belongs to the next lower frequency.
+    events = F.array(
+        F.when(left > mass, event(n, 0, left - mass, mass, left - 1, kinds)),
+        F.when(m > 1, event(n, 0, mass, mass - n, left - 1, kinds)),
+        F.when(n > 1, event(n - 1, 1, mass, (F.col("below") + 1) * (n - 1), left - mass + n - 1, kinds - m + 1)))
+    sums = levels.select(F.explode(events).alias("e")).where("e IS NOT NULL").select("e.*").groupBy("gate", "x0", "x1", "taken").agg(F.sum("weight").alias("weight")).toPandas()
+    weights = fit_decisions(sums["gate"].to_numpy(), sums[["x0", "x1"]].to_numpy(float) / 4, sums["taken"].to_numpy(), sums["weight"].to_numpy(float))
+
+    own = F.array(*(F.array(*map(F.lit, w)) for w in weights.tolist()))[_gate(n)]
+    odds = sum((own[i] * x for i, x in enumerate(_estimates(mass, left, kinds))), own[2])
+    no = -F.log1p(F.exp(F.least(odds, F.lit(30.0))))  # logarithm of the chance that the decision is against
+    decided = levels.select("before", "n", "m", F.greatest(F.least(odds, F.lit(30.0)), F.lit(-30.0)).alias("odds"), no.alias("no"))
+    decided = decided.select("before", "n", (F.exp(F.sum("no").over(down) + F.col("odds")) / F.col("m")).alias("follow"),
+                             F.exp(F.sum("no").over(Window.partitionBy("before"))).alias("escape"))
+    return decided.unionByName(decided.groupBy("before").agg(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("follow"), F.first("escape").alias("escape")))
+
+
 def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score each whole text by a model learned from the rows where ``training`` holds.
 
@@ -278,6 +387,7 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
     ``training`` is null the row isn't learned from. Other columns are ignored.
     """
     spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         """Written in columns, which takes a fraction of a checkpoint's room."""
@@ -289,8 +399,8 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
     rows = documents.select(
         F.expr(f"monotonically_increasing_id() div {BLOCK_ROWS}").alias("block"), F.coalesce(training, F.lit(False)).alias("train"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.col(id_col).alias("id"))
-    used = stored(rows.select("block", "train", "text").mapInArrow(_block_words, "block long, hash long, word binary, n long"), "block-words")
-    vocabulary = stored(used.groupBy("hash").agg(F.first("word").alias("word"), F.sum("n").alias("n")), "vocabulary")
+    used = stored(rows.select("block", "train", "text").mapInArrow(_block_words, "block long, hash long, before long, word binary, n long"), "block-words")
+    vocabulary = stored(used.where("before IS NULL").groupBy("hash").agg(F.first("word").alias("word"), F.sum("n").alias("n")), "vocabulary")
     texts = documents.where(training).count()
     sums = vocabulary.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
     total, distinct = (sums["n"] or 0) + texts, sums["v"] + (texts > 0)
@@ -312,19 +422,24 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ready.price(text, first)), batch.column(2)], ["hash", "price", "n"])
 
     priced = vocabulary.select("hash", "word", "n").mapInArrow(price, "hash long, price double, n long")
-    looked_up = used.select("block", "hash").join(priced, "hash")
+    pair_counts = stored(used.where("before IS NOT NULL").groupBy("hash").agg(F.first("before").alias("before"), F.sum("n").alias("n")), "pairs")
+    followers = pair_counts.join(_followers(pair_counts), ["before", "n"], "left").select(
+        "hash", F.coalesce("escape", F.lit(1.0)).alias("price"), F.lit(0).cast("long").alias("n"), F.coalesce("follow", F.lit(0.0)).alias("follow"))
+    # A word has its price and count; a pair has its chance of no known follower in the price's place.
+    looked_up = used.select("block", "hash").join(priced.withColumn("follow", F.lit(0.0)).unionByName(followers), "hash")
 
     def score(texts_of: pa.Table, found: pa.Table) -> pa.Table:
-        keys, prices, counts = (found.column(c).to_numpy() for c in ("hash", "price", "n"))
+        keys, prices, counts, follow = (found.column(c).to_numpy() for c in ("hash", "price", "n", "follow"))
         keys = keys.view(np.uint64)
         order = np.argsort(keys)
-        keys, prices, counts = keys[order], np.append(prices[order], end_price), np.append(counts[order], texts)
+        keys, prices, counts, follow = keys[order], np.append(prices[order], end_price), np.append(counts[order], texts), follow[order]
         base = np.log10((counts + 1) / (total + distinct + 1))
         out = []
         for chunk, _, _, bounds, own in (x for part in texts_of.column("text").chunks for x in _tokens(part)):
             token = np.insert(np.searchsorted(keys, own), bounds[1:], len(keys))
             edges = bounds + np.arange(len(chunk) + 1)
-            total_score = text_scores(prices[token], counts[token] / max(1, total), token, edges) / np.log(10)
+            pair = np.searchsorted(keys, pairs(own, bounds)[1])
+            total_score = text_scores(prices[token], counts[token] / max(1, total), follow[pair], prices[pair], token, edges) / np.log(10)
             out.append((np.diff(edges), np.add.reduceat((counts[token] > 0).astype(np.int64), edges[:-1]),
                         np.add.reduceat(base[token], edges[:-1]), total_score, -total_score * np.log2(10) / (np.diff(chunk.offsets) + 1)))
         columns = [np.concatenate(c) for c in zip(*out)]

@@ -188,6 +188,33 @@ def test_context_mixing_counts_and_learns(spark):
     assert max(r["bits_per_byte"] for r in held_out) < got[len(texts) - 1]["bits_per_byte"]
 
 
+def test_context_mixing_reads_words_in_order(spark):
+    rng = random.Random(8)
+    common = [sentence(rng, 1) for _ in range(200)]
+    after = {w: rng.choices(common, k=3) for w in common}
+
+    def fluent():
+        out = [rng.choice(common)]
+        while len(out) < 100:
+            out.append(rng.choice(after[out[-1]]))
+        return out
+
+    held_out = [fluent() for _ in range(20)]
+    texts = [*(" ".join(fluent()) for _ in range(200)), *map(" ".join, held_out), *(" ".join(rng.sample(w, len(w))) for w in held_out)]
+    got = {r["doc_id"]: r["score"] for r in context_mixing.score_texts(documents(spark, texts), F.col("doc_id") < 200).collect()}
+    assert all(got[200 + i] > got[220 + i] + 50 for i in range(20))
+
+
+def test_follower_probabilities_add_up_to_one(spark):
+    rows = [(b, n) for b, counts in enumerate([[9, 4, 4, 1, 1, 1], [1], [2, 1], [300, 1, 1]]) for n in counts] + [(0, 0), (7, 0)]
+    got = collections.defaultdict(dict)
+    for r in context_mixing._followers(spark.createDataFrame(rows, "before long, n long")).collect():
+        got[r["before"]][r["n"]] = (r["follow"], r["escape"])
+    assert set(got) == {0, 1, 2, 3}
+    for before, own in got.items():
+        assert sum(own[n][0] for b, n in rows if b == before) + own[0][1] == pytest.approx(1)
+
+
 def test_prices_add_up_to_one():
     """Over all bytes that can follow a context, the probabilities add up to 1."""
     text = np.frombuffer(b"the then that ", np.uint8)
