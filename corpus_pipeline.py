@@ -44,9 +44,12 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's documents as often as its target asks, none to two times; rows without an id can't be drawn."""
-    plan = mixing.plan_mix(docs).select("doc_id", F.explode("shards").alias("shard"))
-    return docs.join(plan, "doc_id").select(*COLUMNS)
+    """Take each source's documents as often as its target asks, none to two times; rows without an id can't be drawn.
+
+    Each shard of the mix is one partition, in random order.
+    """
+    plan = mixing.plan_mix(docs).select("doc_id", F.inline(F.arrays_zip("shards", "places")).alias("shard?", "place?"))
+    return docs.join(plan, "doc_id").repartition("shard?").sortWithinPartitions("shard?", "place?").select(*COLUMNS)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

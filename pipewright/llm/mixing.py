@@ -69,8 +69,9 @@ def plan_mix(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns one row for each input row: ``id_col``, ``size`` (words; a null text
     has none), ``source_size``, ``target`` (words of its source), ``taken``
-    (words the mix takes from it) and ``shards`` (the shard of each copy; empty
-    if it isn't taken). The same rows give the same mix. Repeated rows are dealt
+    (words the mix takes from it), ``shards`` (the shard of each copy; empty
+    if it isn't taken) and ``places`` (a random number for each copy, by which
+    a shard's rows are to be ordered). The same rows give the same mix. Repeated rows are dealt
     alike. A null source is a source of its own. One row for each source reaches
     the driver: a source is a data set, not a host. Other columns are ignored.
     """
@@ -113,7 +114,8 @@ def plan_mix(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text
     before = F.sum("size").over(within) - F.col("size") + F.col("first")
     rows = rows.withColumn("middle", before + F.col("size") / 2)
     # The last block of a quota is taken in part, up to the target.
-    copies = F.filter(F.array(*(F.when((F.col("size") > 0) & (F.col("middle") + r * F.col("source_size") <= F.col("target")), F.coalesce(F.col(f"shard{r}"), F.lit(0)))
-                                for r in range(REPEATS))), lambda s: s.isNotNull())
-    return rows.withColumn("shards", copies).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * F.size("shards")).cast("long").alias("taken"), "shards")
+    copies = F.filter(F.array(*(F.when((F.col("size") > 0) & (F.col("middle") + r * F.col("source_size") <= F.col("target")), F.struct(
+        F.coalesce(F.col(f"shard{r}"), F.lit(0)).alias("shard"), F.xxhash64(F.lit(seed + 2), F.lit(r), "id").alias("place")))
+                                for r in range(REPEATS))), lambda c: c.isNotNull())
+    return rows.withColumn("copies", copies).withColumns({"shards": F.col("copies.shard"), "places": F.col("copies.place")}).select(
+        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * F.size("shards")).cast("long").alias("taken"), "shards", "places")

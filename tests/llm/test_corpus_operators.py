@@ -17,6 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pipewright.llm import (byte_bpe, chat, compression_quality, context_mixing, mixing, near_duplicates, personal_data,
                             quality_rules, token_counts, top_k)
 
@@ -162,6 +163,25 @@ def test_mix_meets_its_targets(spark):
     assert mixing.split_quotas(quotas, 5, 0).sum(axis=0).tolist() == quotas.tolist()
 
 
+def test_mixed_rows_are_shuffled_within_their_shard(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 200)
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 20)
+    rng = random.Random(9)
+    docs = documents(spark, [sentence(rng, 30) for _ in range(600)]).withColumns({"lang": F.lit("en"), "n_chars": F.length("text").cast("long")})
+    shards = {(r["doc_id"], s) for r in mixing.plan_mix(docs).collect() for s in r["shards"]}
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").withColumn("part", F.spark_partition_id()).collect()
+    ids = [r["doc_id"] for r in mixed]
+    assert len(ids) > len(set(ids)) and sum(a == b for a, b in zip(ids, ids[1:])) < 10
+    assert sum(a < b for a, b in zip(ids, ids[1:])) == pytest.approx(len(ids) / 2, rel=0.15)
+    parts = collections.defaultdict(set)
+    for r in mixed:
+        parts[r["doc_id"]].add(r["part"])
+    together = collections.defaultdict(set)  # a shard's documents all have a copy in one partition
+    for doc, shard in shards:
+        together[shard].add(doc)
+    assert len(together) > 1 and all(set.intersection(*(parts[d] for d in own)) for own in together.values())
+
+
 @pytest.mark.parametrize("block_bytes", [2, 6, 1 << 20])
 def test_token_counts_across_blocks(spark, tmp_path, block_bytes):
     files = {"a": [3, 4, 9, 9, 5, 9, 1, 2], "b": [9], "c": [], "d": [1] * 50 + [9]}
