@@ -6,6 +6,7 @@ several weak labelers vote on every candidate: its form (regex), the words
 before it (gazetteer) and the signs around it (context). Expectation-maximisation
 over the counts of all vote combinations estimates how reliable each labeler
 is. Its soft labels train the final classifier on the candidate's features.
+Short identifiers are candidates where a word such as "passport" announces them.
 
 All work on texts is done by Spark's own functions.
 """
@@ -30,17 +31,29 @@ PATTERNS = {
 KINDS = (*PATTERNS, "secret")
 #: What a text must hold for a kind to be searched for.
 _HINTS = {"email": "@", "ip": ".", "phone": "+"}
-#: A long run of identifier characters with a digit in it.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
 CONTEXT_CHARS = 32
 
 # Words that announce an identifier, and words that announce a harmless one.
 PRIVATE_WORDS = "token|secret|password|passwd|pwd|key|apikey|auth|bearer|credential|account|iban|passport|ssn"
 HARMLESS_WORDS = "version|commit|revision|isbn|doi|sha|checksum|page|id|url|http|https"
 
+# Short values are candidates only just after a private word: groups such as those of an IBAN, or a run with a digit in
+# it. A password needs no digit where a colon or an equals sign announces it. The lookbehinds come last, as they cost most.
+_RUN = "[A-Za-z0-9+/_-]"
+_SHORT = "[A-Za-z0-9+/_@!#$%^&*~-]"
+_AFTER_WORD = rf"(?<=(?<![A-Za-z])(?i:{PRIVATE_WORDS})[\x20:=\x22\x27#]{{1,4}})"
+_AFTER_PASSWORD = r"(?<=(?i:password|passwd|pwd)[\x20\x22\x27]{0,2}[:=][\x20\x22\x27]{0,2})"
+_GROUP = rf"(?:(?=[A-Z]*+[0-9])[A-Z0-9]{{1,8}}|[A-Z]{{4}})(?!{_RUN})"
+#: A long run of identifier characters with a digit in it, or a shorter or grouped value that a private word announces.
+CANDIDATE = (rf"(?<!{_RUN})(?:(?=[A-Z]*+[0-9])(?=[A-Z0-9]++\x20[A-Z0-9]){_AFTER_WORD}{_GROUP}(?:\x20{_GROUP})++"
+             rf"|(?=[A-Za-z+/_-]*+[0-9]){_RUN}{{16,}}+"
+             rf"|(?=[A-Za-z+/_@!#$%^&*~-]*+[0-9]){_AFTER_WORD}{_SHORT}{{4,}}+"
+             rf"|(?<=[:=][\x20\x22\x27]{{0,2}}){_AFTER_PASSWORD}{_SHORT}{{4,}}+)")
+
 #: Votes are 1 (private), -1 (harmless) or 0 (none); each labeler is an SQL expression over ``value`` and ``context``.
 LABELERS = {
     "form": r"CASE WHEN value RLIKE '^(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])[A-Za-z0-9+/_-]{20,})$' THEN 1 "
+            r"WHEN value RLIKE '^(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{1,2}[0-9]{6,9}|[A-Z]{2}[0-9]{2}(?:[\x20]?[A-Z0-9]{4}){2,7}(?:[\x20]?[A-Z0-9]{1,3})?)$' THEN 1 "
             r"WHEN value RLIKE '^[A-Za-z]+[-_/].*[A-Za-z]$' OR value RLIKE '[/].*[/]' THEN -1 ELSE 0 END",
     "gazetteer": rf"CASE WHEN lower(context) RLIKE '(?:^|[^a-z])(?:{PRIVATE_WORDS})[^a-z]*$' THEN 1 "
                  rf"WHEN lower(context) RLIKE '(?:^|[^a-z])(?:{HARMLESS_WORDS})[^a-z]*$' THEN -1 ELSE 0 END",
@@ -91,7 +104,7 @@ def _base_spans(text: Column, kind: str) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    return F.when(text.rlike("[0-9]"), _matches(text, CANDIDATE))
+    return F.when(text.rlike("[0-9]|(?i:password|passwd|pwd)"), _matches(text, CANDIDATE))
 
 
 @dataclass(frozen=True)

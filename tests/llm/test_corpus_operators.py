@@ -112,6 +112,20 @@ def test_personal_data_matches_patterns_and_adds_secrets(spark):
     assert hidden[len(ODD)] == "write [EMAIL][EMAIL] now" and hidden[0] is None and hidden[1] == ""
 
 
+def test_short_and_grouped_identifiers_are_hidden(spark):
+    # All numbers and passwords are made up for the test.
+    private = ["ssn: 123-45-6789", "passport X1234567", "password: hunter2", "Password = \"swordfish\"", "pwd: p@ss!w0rd",
+               "IBAN DE89 3704 0044 0532 0130 00", "iban: GB29 NWBK 6016 1331 9268 19", "account: 12345678"]
+    harmless = ["the passport office opens at 9", "version 12345 of page 12", "a key part of 2019", "Password rules: none", "chapter X1234567"]
+    usual = [*(f"some words, token = \"{hashlib.sha1(bytes([k])).hexdigest()}\" then more" for k in range(20)), *("plain-words-joined-by-hyphens-2 are fine" for _ in range(20))]
+    docs = documents(spark, [*(f"so {t} and then on" for t in private + harmless), *usual])
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    hidden = [r["text"] for r in personal_data.redact(found).orderBy("doc_id").collect()]
+    words = ["ssn: ", "passport ", "password: ", "Password = \"", "pwd: ", "IBAN ", "iban: ", "account: "]
+    assert hidden[:len(private)] == [f"so {w}[SECRET]{'\"' if '\"' in w else ''} and then on" for w in words]
+    assert hidden[len(private):len(private) + len(harmless)] == [f"so {t} and then on" for t in harmless]
+
+
 def test_chat_reads_back(spark):
     rows = [(1, 0, "user", "<|end|> <\\|x"), (1, 1, "assistant", "<|start|>ok<"), (2, 0, "assistant", None), (2, 1, None, "| <\\\\|text|>"),
             (3, None, "system", ""), (3, 1, "user", "u"), (3, 2, "assistant", "one"), (3, 3, "user", "v"), (3, 4, "assistant", "two")]
