@@ -7,11 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewright.llm import byte_bpe, compression_quality, context_mixing, mixing, near_duplicates, personal_data, quality_rules, top_k
+from pipewright.llm import (byte_bpe, compression_quality, context_mixing, hard_negatives, line_dedup, mixing, near_duplicates,
+                            personal_data, quality_rules, token_alignment, top_k)
 from pipewright.llm.samples import fold
-from pipewright.session import configure
+from pipewright.session import configure, scratch_path
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+ALIGNED = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
+
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    return f"file://{os.path.abspath(folder or os.environ['TOKENIZER_DIR'])}/{name}"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,7 +52,7 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; returns digests of the ids and of the decoded bytes."""
-    ranks = byte_bpe.read_ranks(spark, f"file://{os.path.abspath(tokenizer_dir or os.environ['TOKENIZER_DIR'])}/{VOCABULARY}")
+    ranks = byte_bpe.read_ranks(spark, _tokenizer_file(tokenizer_dir, VOCABULARY))
     encoded = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks, replace=True)
     return byte_bpe.decode(encoded, ranks).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
@@ -77,3 +83,33 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Countable faults of every document and whether it passes the quality rules."""
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     return quality_rules.apply_rules(documents, quality_rules.train(documents, labels))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the long lines that it shares with four others or more."""
+    kept = line_dedup.drop_shared_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where the tokens of two tokenizers meet in every document, and how usual their links are."""
+    models = [token_alignment.read_file(spark, _tokenizer_file(tokenizer_dir, name)) for name in ALIGNED]
+    aligned = token_alignment.align_tokens(_table(spark, folder, "documents").select("doc_id", "text"), *models)
+    groups = token_alignment.written_groups("a_ids", "b_ids", "a_sizes", "b_sizes")
+    path = scratch_path(spark, "aligned")
+    aligned.select(
+        "doc_id", *(F.size(ids).cast("long").alias(n) for ids, n in (("a_ids", "n_a"), ("b_ids", "n_b"), ("a_sizes", "n_groups"))),
+        F.when(F.size("a_ids") > 0, F.sha2(groups.cast("binary"), 256)).otherwise("").alias("groups_sha256"),
+        "block", "a_ids", "b_ids").write.option("compression", "zstd").parquet(path)
+    return token_alignment.link_counts(spark.read.parquet(path), *models)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, after rounding down to 256ths; every seventh label is moved on by one.
+
+    The moved labels stand for wrong ones, as labels made by people have them.
+    """
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        top_k.whole_numbers(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
