@@ -271,7 +271,7 @@ def _pack(ranks: dict[bytes, int]) -> bytes:
     return pickle.dumps(ranks)
 
 
-def _parts(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+def parts(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Runs of rows whose sizes add up to about ``most``."""
     ends, row = np.cumsum(sizes), 0
     while row < len(sizes):
@@ -302,7 +302,7 @@ def _encode_column(coder: ByteBpe, column: pa.Array) -> pa.Array:
     column = column.cast(pa.large_string())
     sizes = np.diff(np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1])
     flat, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-    for a, b in _parts(sizes, 1 << 20):
+    for a, b in parts(sizes, 1 << 20):
         ids, own = coder.encode([t or "" for t in column.slice(a, b - a).to_pylist()])
         flat.append(ids)
         ends.append(own[1:] + ends[-1][-1])
@@ -313,7 +313,7 @@ def _decode_column(coder: ByteBpe, column: pa.Array) -> pa.Array:
     sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     ids = column.flatten().to_numpy(zero_copy_only=False)
     done, data, ends = 0, [np.zeros(0, np.uint8)], [np.zeros(1, np.int64)]
-    for a, b in _parts(sizes, 1 << 19):
+    for a, b in parts(sizes, 1 << 19):
         own = sizes[a:b]
         out, lengths = coder.decode(ids[done : done + int(own.sum())])
         done += int(own.sum())

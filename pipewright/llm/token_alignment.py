@@ -20,17 +20,18 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pipewright.llm.byte_bpe import CUT, KEPT_STRETCHES, TWO_SPACES, spans
+from pipewright.llm.byte_bpe import CUT, KEPT_STRETCHES, TWO_SPACES, parts, spans
 from pipewright.session import ensure_checkpoint_dir
 
 #: Text of about this size is aligned at once, and its pairs are counted together.
 BLOCK_BYTES = 8 << 20
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:
@@ -227,22 +228,17 @@ def align_tokens(documents: DataFrame, a_model: bytes, b_model: bytes, text_col:
         encoder = _encoder(*models.value)
         block, filled = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            start = 0
-            while start < len(texts):
-                end, size = start, 0
-                while end < len(texts) and (end == start or size + len(texts[end] or "") <= CHUNK_BYTES):
-                    size += len(texts[end] or "")
-                    end += 1
+            sizes = pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy()
+            for start, end in parts(sizes, CHUNK_BYTES):
+                size = int(sizes[start:end].sum())
                 if filled and filled + size > BLOCK_BYTES:
                     block, filled = block + 1, 0
                 filled += size
-                found = align(texts[start:end], encoder)
+                found = align(batch.column(0).slice(start, end - start).to_pylist(), encoder)
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(start, end - start) for c in batch.columns[1:]), pa.array(np.full(end - start, block)),
                      _lists(found.a, found.n_a), _lists(found.b, found.n_b),
                      _lists(found.a_sizes, found.n_groups), _lists(found.b_sizes, found.n_groups)], [*names, *added])
-                start = end
 
     schema = ", ".join([*(f"{n} {taken.schema[n].dataType.simpleString()}" for n in names), *(f"{n} {t}" for n, t in added.items())])
     return taken.mapInArrow(run, schema).toDF(*others, *added)
