@@ -30,8 +30,9 @@ from pipewright.llm.byte_bpe import CUT, KEPT_STRETCHES, TWO_SPACES, parts, span
 from pipewright.session import ensure_checkpoint_dir
 
 #: Text of about this size is aligned at once, and its pairs are counted together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 18
+CHUNK_TOKENS = 1 << 17
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:
@@ -252,6 +253,12 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 @F.arrow_udf(StringType())
 def written_groups(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
     """Groups as text: ``a1,a2|b1;a3|b2,b3`` for two groups, of decimal ids."""
+    sizes = a_ids.value_lengths().to_numpy(zero_copy_only=False)
+    columns = a_ids, b_ids, a_sizes, b_sizes
+    return pa.array([t for x, y in parts(sizes, CHUNK_TOKENS) for t in _written(*(c.slice(x, y - x) for c in columns))], pa.string())
+
+
+def _written(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> list[str]:
     (a, _), (b, _), (a_group, groups), (b_group, _) = map(_flat, (a_ids, b_ids, a_sizes, b_sizes))
     names = Vocabulary([b"%d," % i for i in range(int(max(a.max(initial=-1), b.max(initial=-1))) + 1)])
     ids = np.zeros(len(a) + len(b), np.int64)
@@ -265,7 +272,7 @@ def written_groups(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes:
     data[ends[group_ends - 1] - 1] = ord(";")
     text_ends = np.concatenate(([0], ends))[np.concatenate(([0], group_ends))[_starts(groups)]]
     # The last sign of each text is left out.
-    return pa.array([data[x:max(x, y - 1)].tobytes().decode() for x, y in zip(text_ends[:-1].tolist(), text_ends[1:].tolist())], pa.string())
+    return [data[x:max(x, y - 1)].tobytes().decode() for x, y in zip(text_ends[:-1].tolist(), text_ends[1:].tolist())]
 
 
 def link_counts(aligned: DataFrame, a_model: bytes, b_model: bytes) -> DataFrame:
