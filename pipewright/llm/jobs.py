@@ -96,12 +96,11 @@ def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     models = [token_alignment.read_file(spark, _tokenizer_file(tokenizer_dir, name)) for name in ALIGNED]
     aligned = token_alignment.align_tokens(_table(spark, folder, "documents").select("doc_id", "text"), *models)
     path = scratch_path(spark, "aligned")
-    aligned.write.option("compression", "zstd").parquet(path)
-    groups = token_alignment.written_groups("a_ids", "b_ids", "a_sizes", "b_sizes")
-    described = spark.read.parquet(path).select(
-        "doc_id", *(F.size(ids).cast("long").alias(n) for ids, n in (("a_ids", "n_a"), ("b_ids", "n_b"), ("a_sizes", "n_groups"))),
-        F.when(F.size("a_ids") > 0, F.sha2(groups.cast("binary"), 256)).otherwise("").alias("groups_sha256"), "block", "a_ids", "b_ids")
-    return token_alignment.link_counts(described, *models)
+    aligned.select(
+        "doc_id", F.size("a_ids").cast("long").alias("n_a"), F.size("b_ids").cast("long").alias("n_b"), "n_groups",
+        F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("").alias("groups_sha256"),
+        "block", "a_ids", "b_ids").write.option("compression", "zstd").parquet(path)
+    return token_alignment.link_counts(spark.read.parquet(path), *models)
 
 
 def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:

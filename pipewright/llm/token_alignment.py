@@ -24,7 +24,6 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from pipewright.llm.byte_bpe import CUT, KEPT_STRETCHES, TWO_SPACES, parts, spans
 from pipewright.session import ensure_checkpoint_dir
@@ -32,7 +31,6 @@ from pipewright.session import ensure_checkpoint_dir
 #: Text of about this size is aligned at once, and its pairs are counted together.
 BLOCK_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 18
-CHUNK_TOKENS = 1 << 17
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:
@@ -204,6 +202,22 @@ def align(texts: list[str | None], encoder: Encoder) -> Aligned:
     return Aligned(a, b, n_a, n_b, a_sizes, b_sizes, np.bincount(text, minlength=len(texts)))
 
 
+def written_groups(found: Aligned) -> list[str]:
+    """The groups of each text in writing: ``a1,a2|b1;a3|b2,b3`` for two groups, of decimal ids."""
+    names = Vocabulary([b"%d," % i for i in range(int(max(found.a.max(initial=-1), found.b.max(initial=-1))) + 1)])
+    a_ends, b_ends = np.cumsum(found.a_sizes), np.cumsum(found.b_sizes)
+    group_ends = a_ends + b_ends
+    ids = np.zeros(len(found.a) + len(found.b), np.int64)
+    ids[np.arange(len(found.a)) + np.repeat(b_ends - found.b_sizes, found.a_sizes)] = found.a
+    ids[np.arange(len(found.b)) + np.repeat(a_ends, found.b_sizes)] = found.b
+    data, ends = names.decode(ids), np.cumsum(names.sizes[ids])
+    data[ends[group_ends - found.b_sizes - 1] - 1] = ord("|")
+    data[ends[group_ends - 1] - 1] = ord(";")
+    bounds = np.concatenate(([0], ends))[np.concatenate(([0], group_ends))[_starts(found.n_groups)]]
+    # The last sign of each text is left out.
+    return [data[x:max(x, y - 1)].tobytes().decode() for x, y in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+
+
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(_starts(sizes), pa.int32()), pa.array(values.astype(np.int32)))
 
@@ -213,13 +227,13 @@ def align_tokens(documents: DataFrame, a_model: bytes, b_model: bytes, text_col:
 
     ``a_model`` is the content of a byte-level BPE's JSON file, ``b_model`` that of
     a SentencePiece model; both see the text after a space, without special tokens.
-    Adds ``a_ids`` and ``b_ids`` (token ids), ``a_sizes`` and ``b_sizes`` (how many of
-    them each group holds) and ``block`` (a number shared by neighbouring rows,
-    for ``link_statistics``); existing columns of these names are replaced. A text
+    Adds ``a_ids`` and ``b_ids`` (token ids), ``groups`` (in writing: ``a1,a2|b1;a3|b2,b3``
+    for two groups), ``n_groups``, and ``block`` (a number shared by neighbouring
+    rows, for ``link_counts``); existing columns of these names are replaced. A text
     that is null, empty, or changed by a tokenizer's normalisation has no tokens.
     Other columns, repeated rows and rows with null ids stay.
     """
-    added = {"block": "long", "a_ids": "array<int>", "b_ids": "array<int>", "a_sizes": "array<int>", "b_sizes": "array<int>"}
+    added = {"block": "long", "a_ids": "array<int>", "b_ids": "array<int>", "groups": "string", "n_groups": "long"}
     others = [c for c in documents.columns if c != text_col and c not in added]
     names = [f"c{i}" for i in range(len(others))]
     taken = documents.select(F.col(f"`{text_col}`").cast("string").alias("source"), *(F.col(f"`{c}`").alias(n) for c, n in zip(others, names)))
@@ -239,7 +253,7 @@ def align_tokens(documents: DataFrame, a_model: bytes, b_model: bytes, text_col:
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(start, end - start) for c in batch.columns[1:]), pa.array(np.full(end - start, block)),
                      _lists(found.a, found.n_a), _lists(found.b, found.n_b),
-                     _lists(found.a_sizes, found.n_groups), _lists(found.b_sizes, found.n_groups)], [*names, *added])
+                     pa.array(written_groups(found), pa.string()), pa.array(found.n_groups, pa.int64())], [*names, *added])
 
     schema = ", ".join([*(f"{n} {taken.schema[n].dataType.simpleString()}" for n in names), *(f"{n} {t}" for n, t in added.items())])
     return taken.mapInArrow(run, schema).toDF(*others, *added)
@@ -250,31 +264,6 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-@F.arrow_udf(StringType())
-def written_groups(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-    """Groups as text: ``a1,a2|b1;a3|b2,b3`` for two groups, of decimal ids."""
-    sizes = a_ids.value_lengths().to_numpy(zero_copy_only=False)
-    columns = a_ids, b_ids, a_sizes, b_sizes
-    return pa.array([t for x, y in parts(sizes, CHUNK_TOKENS) for t in _written(*(c.slice(x, y - x) for c in columns))], pa.string())
-
-
-def _written(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> list[str]:
-    (a, _), (b, _), (a_group, groups), (b_group, _) = map(_flat, (a_ids, b_ids, a_sizes, b_sizes))
-    names = Vocabulary([b"%d," % i for i in range(int(max(a.max(initial=-1), b.max(initial=-1))) + 1)])
-    ids = np.zeros(len(a) + len(b), np.int64)
-    a_ends, b_ends = np.cumsum(a_group), np.cumsum(b_group)
-    group_ends = a_ends + b_ends
-    a_at = np.arange(len(a)) + np.repeat(b_ends - b_group, a_group)
-    b_at = np.arange(len(b)) + np.repeat(a_ends, b_group)
-    ids[a_at], ids[b_at] = a, b
-    data, ends = names.decode(ids), np.cumsum(names.sizes[ids])
-    data[ends[group_ends - b_group - 1] - 1] = ord("|")
-    data[ends[group_ends - 1] - 1] = ord(";")
-    text_ends = np.concatenate(([0], ends))[np.concatenate(([0], group_ends))[_starts(groups)]]
-    # The last sign of each text is left out.
-    return [data[x:max(x, y - 1)].tobytes().decode() for x, y in zip(text_ends[:-1].tolist(), text_ends[1:].tolist())]
-
-
 def link_counts(aligned: DataFrame, a_model: bytes, b_model: bytes) -> DataFrame:
     """How often the linked tokens of each row are linked in all rows.
 
@@ -288,7 +277,7 @@ def link_counts(aligned: DataFrame, a_model: bytes, b_model: bytes) -> DataFrame
     encoder = Encoder(a_model, b_model)
     a_bytes, b_bytes = (coder.vocabulary.sizes for coder in encoder.coders)
     n_b = len(b_bytes)
-    own = {"block", "a_ids", "b_ids", "a_sizes", "b_sizes"}
+    own = {"block", "a_ids", "b_ids"}
     rows = aligned.select("block", "a_ids", "b_ids", F.struct(*(f"`{c}`" for c in aligned.columns if c not in own)).alias("row"))
 
     def links(a_ids: pa.Array, b_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
