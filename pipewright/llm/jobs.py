@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pipewright.llm import (byte_bpe, compression_quality, context_mixing, hard_negatives, line_dedup, mixing, near_duplicates,
                             personal_data, quality_rules, token_alignment, top_k)
 from pipewright.llm.samples import fold
-from pipewright.session import configure, scratch_path
+from pipewright.session import configure
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 ALIGNED = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -94,13 +94,9 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where the tokens of two tokenizers meet in every document, and how usual their links are."""
     models = [token_alignment.read_file(spark, _tokenizer_file(tokenizer_dir, name)) for name in ALIGNED]
-    aligned = token_alignment.align_tokens(_table(spark, folder, "documents").select("doc_id", "text"), *models)
-    path = scratch_path(spark, "aligned")
-    aligned.select(
-        "doc_id", F.size("a_ids").cast("long").alias("n_a"), F.size("b_ids").cast("long").alias("n_b"), "n_groups",
-        F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("").alias("groups_sha256"),
-        "block", "a_ids", "b_ids").write.option("compression", "zstd").parquet(path)
-    return token_alignment.link_counts(spark.read.parquet(path), *models)
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    aligned = token_alignment.align_tokens(_table(spark, folder, "documents").select("doc_id", "text"), *models, groups=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
 
 
 def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,14 +22,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from pipewright.llm.byte_bpe import CUT, KEPT_STRETCHES, TWO_SPACES, parts, spans
-from pipewright.session import ensure_checkpoint_dir
+from pipewright.session import scratch_path
 
 #: Text of about this size is aligned at once, and its pairs are counted together.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 16 << 20
 CHUNK_BYTES = 1 << 18
 
 
@@ -92,59 +93,9 @@ class Pieces:
         return self.tokenizer.encode([t[1:] for t in texts], num_threads=1)
 
 
-class Encoder:
-    """Both tokenizers' ids of whole texts, put together from those of their words, which are kept."""
-
-    def __init__(self, a_model: bytes, b_model: bytes):
-        self.coders = ByteLevel(a_model), Pieces(b_model)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.index: dict[str, int] = {}
-        self.flat = [np.zeros(0, np.int32) for _ in self.coders]
-        self.ends = [np.zeros(1, np.int64) for _ in self.coders]
-
-    def stretches(self, text: str) -> list[str]:
-        """A space and the text, cut before each lone space between two other characters; no token crosses a cut."""
-        if not text:
-            return []
-        if not self.coders[1].by_word:
-            return [" " + text]
-        if text[0].isspace() or text[-1].isspace() or TWO_SPACES(text):
-            return CUT(" " + text)
-        return [" " + word for word in text.split(" ")]
-
-    def __call__(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each tokenizer, the ids of all texts in a row and how many each text has."""
-        if len(self.index) > KEPT_STRETCHES:
-            self._forget()
-        split = [self.stretches(t) for t in texts]
-        flat = list(chain.from_iterable(split))
-        new = sorted(set(flat).difference(self.index))
-        if new:
-            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            for k, coder in enumerate(self.coders):
-                ids = coder(new)
-                self.flat[k] = np.concatenate([self.flat[k], np.fromiter(chain.from_iterable(ids), np.int32)])
-                self.ends[k] = np.concatenate([self.ends[k], self.ends[k][-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))])
-        at = np.fromiter(map(self.index.__getitem__, flat), np.int64, len(flat))
-        bounds = _starts(np.fromiter(map(len, split), np.int64, len(split)))
-        out = []
-        for ids, ends in zip(self.flat, self.ends):
-            sizes = ends[at + 1] - ends[at]
-            out.append((ids[spans(ends[at], sizes)].astype(np.int64), np.diff(_starts(sizes)[bounds])))
-        return out
-
-
-@lru_cache(maxsize=1)
-def _encoder(a_model: bytes, b_model: bytes) -> Encoder:
-    """One for each Python worker."""
-    return Encoder(a_model, b_model)
-
-
 @dataclass
 class Aligned:
-    """Token ids of texts one after the other, how many each text has, and how many tokens of each kind each group has."""
+    """Token ids of stretches of text one after the other, how many each stretch has, and how many tokens each group has."""
 
     a: np.ndarray
     b: np.ndarray
@@ -172,38 +123,12 @@ def last_tokens(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
         step = further
 
 
-def _cut(values: np.ndarray, sizes: np.ndarray, keep: np.ndarray) -> np.ndarray:
-    return values[np.repeat(keep, sizes)]
-
-
 def _starts(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
 
-def align(texts: list[str | None], encoder: Encoder) -> Aligned:
-    """Tokens and groups of each text; a text that either tokenizer doesn't keep byte for byte has none."""
-    raw = [b" " + t.encode() if t else b"" for t in texts]
-    want = np.frombuffer(b"".join(raw), np.uint8)
-    keep = np.ones(len(texts), bool)
-    first, second = encoder.coders
-    encoded = encoder([t or "" for t in texts])
-    for coder, (ids, n) in zip(encoder.coders, encoded):
-        got = coder.vocabulary.decode(ids)
-        if not np.array_equal(got, want):
-            bounds = _starts(coder.vocabulary.sizes[ids])[_starts(n)]
-            keep &= np.array([got[x:y].tobytes() == r for x, y, r in zip(bounds[:-1], bounds[1:], raw)])
-    (a, n_a), (b, n_b) = ((_cut(ids, n, keep), n * keep) for ids, n in encoded)
-    a_ends, b_ends = np.cumsum(first.vocabulary.sizes[a]), np.cumsum(second.vocabulary.sizes[b])
-    last = last_tokens(a_ends, b_ends)
-    closing = np.flatnonzero(last[len(a):] == np.arange(len(b)))
-    group = np.searchsorted(closing, last)
-    a_sizes, b_sizes = (np.bincount(g, minlength=len(closing)) for g in (group[: len(a)], group[len(a):]))
-    text = np.repeat(np.arange(len(texts)), n_b)[closing]
-    return Aligned(a, b, n_a, n_b, a_sizes, b_sizes, np.bincount(text, minlength=len(texts)))
-
-
 def written_groups(found: Aligned) -> list[str]:
-    """The groups of each text in writing: ``a1,a2|b1;a3|b2,b3`` for two groups, of decimal ids."""
+    """The groups of each stretch in writing: ``a1,a2|b1;a3|b2,b3`` for two groups, of decimal ids."""
     names = Vocabulary([b"%d," % i for i in range(int(max(found.a.max(initial=-1), found.b.max(initial=-1))) + 1)])
     a_ends, b_ends = np.cumsum(found.a_sizes), np.cumsum(found.b_sizes)
     group_ends = a_ends + b_ends
@@ -214,116 +139,181 @@ def written_groups(found: Aligned) -> list[str]:
     data[ends[group_ends - found.b_sizes - 1] - 1] = ord("|")
     data[ends[group_ends - 1] - 1] = ord(";")
     bounds = np.concatenate(([0], ends))[np.concatenate(([0], group_ends))[_starts(found.n_groups)]]
-    # The last sign of each text is left out.
+    # The last sign of each stretch is left out.
     return [data[x:max(x, y - 1)].tobytes().decode() for x, y in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(_starts(sizes), pa.int32()), pa.array(values.astype(np.int32)))
+class Aligner:
+    """Aligns whole texts from their stretches, which are aligned once and kept."""
+
+    def __init__(self, a_model: bytes, b_model: bytes):
+        self.coders = ByteLevel(a_model), Pieces(b_model)
+        #: The place of each linked pair of ids; pairs keep it as long as the object lives.
+        self.pairs: dict[int, int] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.index: dict[str, int] = {}
+        self.written: list[str] = []
+        self.figures = np.zeros((4, 0), np.int64)  # tokens of both kinds, groups, and whether the bytes are another text's
+        self.links, self.link_ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def stretches(self, text: str) -> list[str]:
+        """A space and the text, cut before each lone space between two other characters; no token crosses a cut."""
+        if not text:
+            return []
+        if not self.coders[1].by_word:
+            return [" " + text]
+        if text[0].isspace() or text[-1].isspace() or TWO_SPACES(text):
+            return CUT(" " + text)
+        return [" " + word for word in text.split(" ")]
+
+    def learn(self, new: list[str]) -> None:
+        """Align new stretches, all at once."""
+        raw = [t.encode() for t in new]
+        same = np.ones(len(new), bool)
+        found = []
+        for coder in self.coders:
+            ids = coder(new)
+            n = np.fromiter(map(len, ids), np.int64, len(ids))
+            flat = np.fromiter(chain.from_iterable(ids), np.int64, int(n.sum()))
+            data, bounds = coder.vocabulary.decode(flat), _starts(coder.vocabulary.sizes[flat])[_starts(n)].tolist()
+            same &= np.array([data[x:y].tobytes() == r for x, y, r in zip(bounds, bounds[1:], raw)])
+            found.append((flat, n))
+        (a, n_a), (b, n_b) = ((flat[np.repeat(same, n)], n * same) for flat, n in found)
+        a_ends, b_ends = (np.cumsum(coder.vocabulary.sizes[ids]) for coder, ids in zip(self.coders, (a, b)))
+        last = last_tokens(a_ends, b_ends)
+        closing = np.flatnonzero(last[len(a):] == np.arange(len(b)))
+        group = np.searchsorted(closing, last)
+        a_sizes, b_sizes = (np.bincount(g, minlength=len(closing)) for g in (group[: len(a)], group[len(a):]))
+        n_groups = np.bincount(np.repeat(np.arange(len(new)), n_b)[closing], minlength=len(new))
+        self.written += written_groups(Aligned(a, b, n_a, n_b, a_sizes, b_sizes, n_groups))
+        # One link for each stretch of bytes between two neighbouring boundaries.
+        cuts = np.union1d(a_ends, b_ends)
+        at = np.searchsorted(a_ends, cuts)
+        pairs, inverse = np.unique(a[at] << 32 | b[np.searchsorted(b_ends, cuts)], return_inverse=True)
+        places = np.array([self.pairs.setdefault(p, len(self.pairs)) for p in pairs.tolist()], np.int32)
+        n_links = np.bincount(np.repeat(np.arange(len(new)), n_a)[at], minlength=len(new))
+        self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
+        self.figures = np.concatenate([self.figures, [n_a, n_b, n_groups, ~same]], axis=1)
+        self.links = np.concatenate([self.links, places[inverse]])
+        self.link_ends = np.concatenate([self.link_ends, self.link_ends[-1] + np.cumsum(n_links)])
+
+    def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+        """For each text its numbers of tokens and groups, the written groups, and the number of its links; and all links in a row.
+
+        A text that either tokenizer doesn't keep byte for byte has no tokens.
+        """
+        if len(self.index) > KEPT_STRETCHES:
+            self._forget()
+        split = [self.stretches(t or "") for t in texts]
+        flat = list(chain.from_iterable(split))
+        if new := sorted(set(flat).difference(self.index)):
+            self.learn(new)
+        at = np.fromiter(map(self.index.__getitem__, flat), np.int64, len(flat))
+        n = np.fromiter(map(len, split), np.int64, len(split))
+        figures = np.diff(np.concatenate([np.zeros((4, 1), np.int64), np.cumsum(self.figures[:, at], axis=1)], axis=1)[:, _starts(n)], axis=1)
+        keep = figures[3] == 0
+        at = at[np.repeat(keep, n)]
+        names, bounds = [self.written[k] for k in at.tolist()], _starts(n * keep)
+        groups = [";".join(names[x:y]) for x, y in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+        sizes = self.link_ends[at + 1] - self.link_ends[at]
+        return figures[:3] * keep, groups, np.diff(_starts(sizes)[bounds]), self.links[spans(self.link_ends[at], sizes)]
+
 
+@lru_cache(maxsize=1)
+def _aligner(a_model: bytes, b_model: bytes) -> Aligner:
+    """One for each Python worker."""
+    return Aligner(a_model, b_model)
 
-def align_tokens(documents: DataFrame, a_model: bytes, b_model: bytes, text_col: str = "text") -> DataFrame:
-    """Replace the text column by the text's tokens under two tokenizers and the groups in which they meet.
 
-    ``a_model`` is the content of a byte-level BPE's JSON file, ``b_model`` that of
-    a SentencePiece model; both see the text after a space, without special tokens.
-    Adds ``a_ids`` and ``b_ids`` (token ids), ``groups`` (in writing: ``a1,a2|b1;a3|b2,b3``
-    for two groups), ``n_groups``, and ``block`` (a number shared by neighbouring
-    rows, for ``link_counts``); existing columns of these names are replaced. A text
-    that is null, empty, or changed by a tokenizer's normalisation has no tokens.
-    Other columns, repeated rows and rows with null ids stay.
-    """
-    added = {"block": "long", "a_ids": "array<int>", "b_ids": "array<int>", "groups": "string", "n_groups": "long"}
-    others = [c for c in documents.columns if c != text_col and c not in added]
-    names = [f"c{i}" for i in range(len(others))]
-    taken = documents.select(F.col(f"`{text_col}`").cast("string").alias("source"), *(F.col(f"`{c}`").alias(n) for c, n in zip(others, names)))
+def _aligned(documents: DataFrame, a_model: bytes, b_model: bytes, text_col: str) -> DataFrame:
+    """A row for each document, and one for each block of neighbouring documents with its linked ``pairs`` and their counts."""
+    row = F.struct(*(f"`{c}`" for c in documents.columns if c != text_col), F.lit(True).alias("there?"))
+    taken = documents.select(F.col(f"`{text_col}`").cast("string").alias("text"), row.alias("row"))
     models = documents.sparkSession.sparkContext.broadcast((a_model, b_model))  # two files of fixed size
+    fields = ["row", "block", "n_a", "n_b", "n_groups", "groups", "n_links", "links", "pairs", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(*models.value)
-        block, filled = TaskContext.get().partitionId() << 32, 0
+        aligner = _aligner(*models.value)
+        block, filled, held, kind = TaskContext.get().partitionId() << 32, 0, np.zeros(0, np.int64), None
+
+        def close() -> pa.RecordBatch:
+            pairs = pa.array([list(aligner.pairs)[: len(held)]], pa.list_(pa.int64()))
+            none = [pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.binary())]
+            return pa.RecordBatch.from_arrays([pa.nulls(1, kind), pa.array([block]), *none, pairs, pa.array([held.tolist()], pa.list_(pa.int64()))], fields)
+
         for batch in batches:
+            kind = batch.column(1).type
             sizes = pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy()
             for start, end in parts(sizes, CHUNK_BYTES):
-                size = int(sizes[start:end].sum())
+                size, rows = int(sizes[start:end].sum()), end - start
                 if filled and filled + size > BLOCK_BYTES:
-                    block, filled = block + 1, 0
+                    yield close()
+                    block, filled, held = block + 1, 0, held[:0]
                 filled += size
-                found = align(batch.column(0).slice(start, end - start).to_pylist(), encoder)
+                figures, groups, n_links, links = aligner(batch.column(0).slice(start, rows).to_pylist())
+                width = len(aligner.pairs) or 1
+                once = np.unique(np.repeat(np.arange(rows), n_links) * width + links) % width
+                held = np.bincount(once, minlength=width) + np.pad(held, (0, width - len(held)))
+                packed = links.astype("<u2" if width <= 1 << 16 else "<u4")
+                ends = _starts(n_links) * packed.itemsize
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(start, end - start) for c in batch.columns[1:]), pa.array(np.full(end - start, block)),
-                     _lists(found.a, found.n_a), _lists(found.b, found.n_b),
-                     pa.array(written_groups(found), pa.string()), pa.array(found.n_groups, pa.int64())], [*names, *added])
-
-    schema = ", ".join([*(f"{n} {taken.schema[n].dataType.simpleString()}" for n in names), *(f"{n} {t}" for n, t in added.items())])
-    return taken.mapInArrow(run, schema).toDF(*others, *added)
-
+                    [batch.column(1).slice(start, rows), pa.array(np.full(rows, block)), *map(pa.array, figures), pa.array(groups, pa.string()), pa.array(n_links),
+                     pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(packed)]),
+                     pa.nulls(rows, pa.list_(pa.int64())), pa.nulls(rows, pa.list_(pa.int64()))], fields)
+        if filled:
+            yield close()
 
-def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column in a row, and the size of each list."""
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    rest = StructType.fromDDL("block long, n_a long, n_b long, n_groups long, groups string, n_links long, links binary, pairs array<long>, counts array<long>")
+    return taken.mapInArrow(run, StructType([StructField("row", taken.schema["row"].dataType), *rest.fields]))
 
 
-def link_counts(aligned: DataFrame, a_model: bytes, b_model: bytes) -> DataFrame:
-    """How often the linked tokens of each row are linked in all rows.
+def align_tokens(documents: DataFrame, a_model: bytes, b_model: bytes, text_col: str = "text", groups: Column | None = None) -> DataFrame:
+    """Where the tokens of two tokenizers meet in each text, and how usual it is that they are linked.
 
-    ``aligned`` comes from ``align_tokens`` and should be stored, as it is read
-    twice. An A and a B token are linked where their bytes overlap, and the count
-    of a pair of ids is the number of rows that have it linked. Returns the other
-    columns with ``n_links``, ``n_best`` (links to the B id, or one of the B ids,
-    that the A id is linked with in most rows) and ``count_sum`` (counts added up
-    over the links).
+    ``a_model`` is the content of a byte-level BPE's JSON file, ``b_model`` that of
+    a SentencePiece model; both see the text after a space, without special tokens.
+    An A and a B token are linked where their bytes overlap, and the count of a
+    pair of ids is the number of rows that have it linked. Adds to the columns
+    other than the text:
+
+    * ``n_a``, ``n_b``, ``n_groups``: tokens of each, and groups between two common boundaries;
+    * ``groups``: the groups in writing, ``a1,a2|b1;a3|b2,b3`` for two of them, or an
+      expression of this column, such as a digest;
+    * ``n_links``, ``n_best`` (links to the B id, or one of the B ids, that the A id is
+      linked with in most rows) and ``count_sum`` (counts added up over the links).
+
+    A text that is null, empty, or changed by a tokenizer's normalisation has no
+    tokens. Repeated rows count separately, and null ids don't matter. Existing
+    columns of these names are replaced.
     """
-    encoder = Encoder(a_model, b_model)
-    a_bytes, b_bytes = (coder.vocabulary.sizes for coder in encoder.coders)
-    n_b = len(b_bytes)
-    own = {"block", "a_ids", "b_ids"}
-    rows = aligned.select("block", "a_ids", "b_ids", F.struct(*(f"`{c}`" for c in aligned.columns if c not in own)).alias("row"))
-
-    def links(a_ids: pa.Array, b_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Row and pair of each link: one for each stretch between two neighbouring boundaries."""
-        (a, a_n), (b, _) = _flat(a_ids), _flat(b_ids)
-        a_ends, b_ends = np.cumsum(a_bytes[a]), np.cumsum(b_bytes[b])
-        cuts = np.union1d(a_ends, b_ends)
-        at = np.searchsorted(a_ends, cuts)
-        return np.repeat(np.arange(len(a_n)), a_n)[at], a[at] * n_b + b[np.searchsorted(b_ends, cuts)]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = batch.column(0).to_numpy()
-            bounds = np.flatnonzero(np.concatenate(([True], blocks[1:] != blocks[:-1], [True]))) if len(blocks) else []
-            for x, y in zip(bounds[:-1], bounds[1:]):
-                row, pair = links(batch.column(1).slice(x, y - x), batch.column(2).slice(x, y - x))
-                once = np.unique(row * (len(a_bytes) * n_b) + pair) % (len(a_bytes) * n_b)
-                pair, n = np.unique(once, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pair), blocks[x])), pa.array(pair), pa.array(n.astype(np.int64))], ["block", "pair", "n"])
-
-    found = aligned.select("block", "a_ids", "b_ids").mapInArrow(count, "block long, pair long, n long")
-    ensure_checkpoint_dir(aligned.sparkSession)
-    found = found.checkpoint()
-    total = found.groupBy("pair").agg(F.sum("n").alias("n")).withColumn("a", F.expr(f"pair div {n_b}"))
+    spark = documents.sparkSession
+    added = ["n_a", "n_b", "n_groups", "groups", "n_links", "n_best", "count_sum"]
+    path = scratch_path(spark, "aligned")
+    found = _aligned(documents.drop(*added), a_model, b_model, text_col)
+    found.withColumn("groups", F.col("groups") if groups is None else groups).write.option("compression", "zstd").parquet(path)
+    stored = spark.read.schema(found.schema).parquet(path)
+
+    held = stored.where("pairs IS NOT NULL").select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "own")).select(
+        "block", "place", F.col("own.pairs").alias("pair"), F.col("own.counts").alias("n")).where("n > 0")
+    total = held.groupBy("pair").agg(F.sum("n").alias("n")).withColumn("a", F.shiftright("pair", 32))
     most = total.groupBy("a").agg(F.max("n").alias("most"))  # one row for each id of the vocabulary at most
     total = total.join(F.broadcast(most), "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
     def look_up(texts: pa.Table, pairs: pa.Table) -> pa.Table:
-        texts = texts.combine_chunks()
-        key = pairs.column("pair").to_numpy()
-        order = np.argsort(key)
-        at, pair = links(_one(texts, "a_ids"), _one(texts, "b_ids"))
-        place = order[np.searchsorted(key, pair, sorter=order)]
-        n, best = pairs.column("n").to_numpy()[place], pairs.column("best").to_numpy()[place]
-        size = len(texts)
-        sums = np.zeros(size, np.int64)
-        np.add.at(sums, at, n)
-        return pa.table({"row": texts.column("row"), "n_links": np.bincount(at, minlength=size), "n_best": np.bincount(at[best], minlength=size), "count_sum": sums})
-
-    wanted = found.select("block", "pair").distinct().join(total, "pair")
-    looked = rows.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(
-        look_up, f"row {rows.schema['row'].dataType.simpleString()}, n_links long, n_best long, count_sum long")
-    return looked.select("row.*", "n_links", "n_best", "count_sum")
-
-
-def _one(table: pa.Table, name: str) -> pa.Array:
-    """A column as a single array, also if the table has no rows."""
-    column = table.column(name)
-    return column.chunk(0) if column.num_chunks else pa.array([], column.type)
+        place = pairs.column("place").to_numpy()
+        counts, best = np.zeros((2, int(place.max(initial=-1)) + 1), np.int64)
+        counts[place], best[place] = pairs.column("n").to_numpy(), pairs.column("best").to_numpy(zero_copy_only=False)
+        sums = []
+        for n, packed in zip(texts.column("n_links").to_pylist(), texts.column("links").to_pylist()):
+            own = np.frombuffer(packed, f"<u{len(packed) // n}") if n else np.zeros(0, np.int64)
+            sums.append((int(best[own].sum()), int(counts[own].sum())))
+        sums = np.array(sums, np.int64).reshape(-1, 2)
+        return texts.drop_columns(["block", "links"]).append_column("n_best", pa.array(sums[:, 0])).append_column("count_sum", pa.array(sums[:, 1]))
+
+    texts = stored.where("pairs IS NULL").drop("pairs", "counts")
+    looked = held.drop("n").join(total, "pair").select(F.col("block").alias("texts"), "place", "n", "best")
+    schema = StructType(texts.drop("block", "links").schema.fields).add("n_best", "long").add("count_sum", "long")
+    both = texts.groupBy("block").cogroup(looked.groupBy("texts")).applyInArrow(look_up, schema)
+    return both.select("row.*", *added).drop("there?")

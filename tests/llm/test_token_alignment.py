@@ -61,12 +61,12 @@ def test_alignment_matches_brute_force(spark, tmp_path, monkeypatch):
 
 def test_alignment_keeps_other_columns_and_takes_empty_tables(spark):
     models = [token_alignment.read_file(spark, f"file://{os.environ['TOKENIZER_DIR']}/{name}") for name in jobs.ALIGNED]
-    frame = spark.createDataFrame([(None, "two words", "mine", 5), (1, None, None, 6)], "doc_id long, text string, c0 string, a_ids long")
+    frame = spark.createDataFrame([(None, "two words", "mine", 5), (1, None, None, 6)], "doc_id long, text string, links string, n_a long")
     aligned = token_alignment.align_tokens(frame, *models)
-    assert aligned.columns == ["doc_id", "c0", "block", "a_ids", "b_ids", "groups", "n_groups"]
-    counted = token_alignment.link_counts(aligned, *models)
-    assert sorted((r["c0"] or "", r["n_links"]) for r in counted.collect()) == [("", 0), ("mine", 2)]
-    assert token_alignment.link_counts(aligned.where(F.lit(False)), *models).count() == 0
+    assert aligned.columns == ["doc_id", "links", "n_a", "n_b", "n_groups", "groups", "n_links", "n_best", "count_sum"]
+    found = {r["links"]: r for r in aligned.collect()}
+    assert found["mine"]["n_links"] == 2 and found["mine"]["groups"].count("|") == 2 and found[None]["groups"] == ""
+    assert token_alignment.align_tokens(frame.where(F.lit(False)), *models).count() == 0
 
 
 def test_groups_of_long_chains():
