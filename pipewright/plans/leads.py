@@ -12,10 +12,10 @@ One run:
    repeated run id that is committed already only returns its decisions.
 
 The work of a run grows with its own contacts, not with the store's
-history: earlier decisions are looked up only for the run's ids, new ids
+history: a stream knows the contacts it has handled from its state, new ids
 continue from a one-row-per-run high-water mark, and the CRM store takes
-per-run update segments that readers merge (``crm_view``) and that
-``compact_crm`` folds into a new base.
+per-run updates that readers merge (``crm_view``) and that ``write_back``
+writes into the parts of the contact table that they touch.
 """
 
 from __future__ import annotations
@@ -25,12 +25,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pipewright import schemas, sources
 from pipewright.operators import leads
 from pipewright.operators.common import broadcast_if_small
 from pipewright.operators.ids import assign_ids
-from pipewright.plans.store import OUTSIDE, TableStore, run_of
+from pipewright.plans.store import OUTSIDE, TableStore
 from pipewright.session import configure, scratch_path
 
 DECISIONS = "lead_decisions"
@@ -46,6 +47,9 @@ ID_MARK = "lead_id_watermark"
 # Tables that grow by one segment a run.
 RUN_TABLES = (DECISIONS, LOG, ACCOUNTS, CONTACT_MAP, REJECTS, OUTBOX, ID_MARK, REPLIES)
 
+# Parts of the CRM contact table, by a hash of the id; it has to stay the same for the life of a store.
+CRM_PARTS = 16
+
 # A run's contact ids are broadcast for the history lookup up to this many rows.
 LOOKUP_BROADCAST_ROWS = 2_000_000
 
@@ -58,10 +62,8 @@ UPDATE_SCHEMA = "id bigint, seq bigint, icp_score string, bdr_outreach_hook stri
 MARK_SCHEMA = "max_lead_id bigint"
 
 
-def _schema(ddl: str):
-    from pyspark.sql.types import StructType
-
-    return StructType.fromDDL(ddl)
+def _schema(ddl: str) -> T.StructType:
+    return T.StructType.fromDDL(ddl)
 
 
 def open_store(spark: SparkSession, data_dir: str, store_root: str | None = None) -> TableStore:
@@ -83,31 +85,9 @@ def seed_store(store: TableStore, accounts: DataFrame, crm: DataFrame) -> None:
     store.replace({ACCOUNTS: accounts, CRM: crm, ID_MARK: _id_mark(accounts)})
 
 
-def handled_ids(store: TableStore, ids: DataFrame, run_id: str | None = None,
-                id_range: tuple[int, int] | None = None) -> DataFrame:
-    """Those of ``ids`` (one column ``id``) that an earlier run (not ``run_id``) already handled.
-
-    ``id_range`` (the run's lowest and highest id) becomes a scan predicate,
-    so Parquet statistics skip the history's row groups outside it.
-    """
-    done = store.read(DECISIONS, _schema(DECISION_SCHEMA), exclude=run_id).select(F.col("contact_id").alias("id"))
-    if id_range is not None:
-        done = done.where(F.col("id").between(*id_range))
-    return done.join(ids, "id", "left_semi").distinct()
-
-
-def new_contacts(first: DataFrame, store: TableStore, run_id: str | None = None,
-                 ids: DataFrame | None = None, id_range: tuple[int, int] | None = None) -> DataFrame:
-    """Of the first-landed contacts ``first``, those not handled by an earlier run.
-
-    ``ids`` may carry the run's contact ids already prepared for a broadcast
-    lookup, and ``id_range`` their bounds; by default the lookup is an
-    ordinary join.
-    """
-    if all(run_of(s) == run_id for s in store.segments(DECISIONS)):
-        return first
-    lookup = ids if ids is not None else first.select("id")
-    return first.join(handled_ids(store, lookup, run_id, id_range), "id", "left_anti")
+def handled_ids(store: TableStore) -> DataFrame:
+    """Contacts (column ``id``) that committed runs have handled."""
+    return store.read(DECISIONS, _schema(DECISION_SCHEMA)).select(F.col("contact_id").alias("id"))
 
 
 def next_lead_id(store: TableStore, run_id: str | None = None) -> F.Column:
@@ -126,57 +106,77 @@ def new_accounts(store: TableStore, decided: DataFrame, run_id: str | None = Non
     )
 
 
-def crm_view(store: TableStore) -> DataFrame:
-    """The CRM contact store with every committed update applied (the latest per id wins)."""
-    base = store.read(CRM, schemas.CRM_CONTACTS)
-    updates = store.read(CRM_UPDATES, _schema(UPDATE_SCHEMA))
+def _merge_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
+    """CRM contacts with their latest update applied; contacts without one stay as they are."""
     latest = updates.groupBy("id").agg(
         F.max(F.struct("seq", "icp_score", "bdr_outreach_hook", "lead_routing")).alias("_u")
     ).select("id", "_u", F.lit(True).alias("_hit"))
-    joined = base.join(latest, "id", "left")
     props = F.col("properties")
     merged = F.struct(*[
         (F.when(F.col("_hit"), F.col("_u").getField(f)).otherwise(props.getField(f))
          if f in schemas.SCORE_PROPERTIES else props.getField(f)).alias(f)
         for f in schemas.CONTACT_PROPERTIES + schemas.SCORE_PROPERTIES
     ])
-    return joined.select("id", "created_at", "updated_at", merged.alias("properties"))
+    return base.join(latest, "id", "left").select("id", "created_at", "updated_at", merged.alias("properties"))
 
 
-def compact_crm(store: TableStore) -> None:
-    """Fold the committed CRM updates into a new base segment, in one commit."""
-    seg = store.write_segment(CRM, crm_view(store))
-    store.commit({CRM: [seg], CRM_UPDATES: []})
+def _part(segment: str) -> int | None:
+    """The part that a segment of the CRM contacts holds; None if it holds all."""
+    found = segment.rpartition("/part=")
+    return int(found[2]) if found[1] else None
 
 
-def enrich(spark: SparkSession, events: DataFrame, replies: DataFrame, store: TableStore,
-           run_id: str | None = None, bounded: bool = False) -> DataFrame:
-    """Run one enrichment over ``events`` into ``store``; return this run's stored decisions.
+def crm_view(store: TableStore) -> DataFrame:
+    """The CRM contact store with every committed update applied (the latest per id wins)."""
+    return _merge_updates(store.read(CRM, schemas.CRM_CONTACTS), store.read(CRM_UPDATES, _schema(UPDATE_SCHEMA)))
+
 
-    ``bounded`` marks a run over a small slice of the feed (a micro-batch):
-    its replies are then looked up for its own contacts only.
+def write_back(store: TableStore) -> None:
+    """Write the committed updates into the CRM contacts, and only into the parts that hold one of their ids.
+
+    Contacts are partitioned by a hash of their id. The first call writes all
+    parts; later ones read and write those that they touch, and one commit puts
+    the new parts in the place of the old ones and clears the updates.
     """
+    if not store.segments(CRM_UPDATES):
+        return
+    updates, held = store.read(CRM_UPDATES, _schema(UPDATE_SCHEMA)), store.segments(CRM)
+    part = F.pmod(F.xxhash64("id"), F.lit(CRM_PARTS)).cast("int")
+    touched = {r[0] for r in updates.select(part).distinct().collect()}  # CRM_PARTS numbers at most
+    old = [s for s in held if _part(s) is None or _part(s) in touched]
+    if not old:
+        store.commit({CRM_UPDATES: []})  # no contact has one of the ids
+        return
+    base = store.spark.read.schema(schemas.CRM_CONTACTS).parquet(*[store.segment_path(CRM, s) for s in old])
+    merged = _merge_updates(base, updates).withColumn("part", part).hint("rebalance", "part")
+    new = store.write_parts(CRM, merged, "part")
+    store.commit({CRM: [*(s for s in held if s not in old), *new], CRM_UPDATES: []})
+
+
+def enrich(spark: SparkSession, events: DataFrame, replies: DataFrame, store: TableStore, run_id: str | None = None) -> DataFrame:
+    """Enrich the contacts of ``events`` that no earlier run has handled; return this run's stored decisions."""
     configure(spark)
     run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
     if store.committed(DECISIONS, run_id):
         return store.read(DECISIONS, _schema(DECISION_SCHEMA), only=run_id)
-    pinned = None
-    if bounded:
-        # A micro-batch: its contact ids are counted once and, when few enough, broadcast to filter
-        # both the decision history and the stored replies, so neither is shuffled or fully aggregated.
-        pinned = leads.first_landed(events).persist()
-        ids = broadcast_if_small(pinned.select("id"), LOOKUP_BROADCAST_ROWS)
-        bounds = pinned.agg(F.min("id"), F.max("id")).first()
-        id_range = (bounds[0], bounds[1]) if bounds[0] is not None else (0, -1)
-        contacts = new_contacts(pinned, store, run_id, ids, id_range)
-        replies = replies.where(F.col("contact_id").between(*id_range)) \
-            .join(ids.withColumnRenamed("id", "contact_id"), "contact_id", "left_semi")
-    else:
-        contacts = new_contacts(leads.first_landed(events), store, run_id)
+    return _enrich(spark, leads.first_landed(events).join(handled_ids(store), "id", "left_anti"), replies, store, run_id)
+
+
+def enrich_new(spark: SparkSession, contacts: DataFrame, replies: DataFrame, store: TableStore, run_id: str) -> DataFrame:
+    """Enrich a small number of stored ``contacts`` that are known to be new; nothing that earlier runs wrote is read.
+
+    Of a large table of replies, only those of the run's own contacts are looked up.
+    """
+    low, high = contacts.agg(F.min("id"), F.max("id")).first()
+    ids = broadcast_if_small(contacts.select(F.col("id").alias("contact_id")), LOOKUP_BROADCAST_ROWS)
+    own = replies.where(F.col("contact_id").between(low, high)).join(ids, "contact_id", "left_semi")
+    return _enrich(spark, contacts, own, store, run_id)
+
+
+def _enrich(spark: SparkSession, contacts: DataFrame, replies: DataFrame, store: TableStore, run_id: str) -> DataFrame:
     decided = leads.decide(contacts, replies)
     # Decisions are written once; every sink reads this copy.
-    # Sorted by contact id within files, so later runs' range lookups skip most row groups.
-    written = {DECISIONS: store.write_segment(DECISIONS, decided.sortWithinPartitions("contact_id"), run_id)}
+    written = {DECISIONS: store.write_segment(DECISIONS, decided, run_id)}
     decided = spark.read.schema(_schema(DECISION_SCHEMA)).parquet(store.segment_path(DECISIONS, written[DECISIONS]))
 
     accounts = new_accounts(store, decided, run_id)
@@ -200,17 +200,15 @@ def enrich(spark: SparkSession, events: DataFrame, replies: DataFrame, store: Ta
         ID_MARK: mark,
     }
     store.add(written | store.write_segments(sinks, run_id))
-    if pinned is not None:
-        pinned.unpersist()
     return decided
 
 
 def run_batch(spark: SparkSession, data_dir: str, store_root: str | None = None) -> TableStore:
-    """Enrich the whole contact feed of ``data_dir`` with its stored replies, then compact the CRM store."""
+    """Enrich the whole contact feed of ``data_dir`` with its stored replies, then write the results back to the CRM contacts."""
     configure(spark)
     store = open_store(spark, data_dir, store_root)
     enrich(spark, sources.contact_events(spark, data_dir), sources.scorer_replies(spark, data_dir), store)
-    compact_crm(store)
+    write_back(store)
     return store
 
 

@@ -36,6 +36,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.parallel = max(1, parallel)
+        self._written: set[str] = set()
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -96,9 +97,27 @@ class TableStore:
     def write_segment(self, table: str, df: DataFrame, run: str = "") -> str:
         """Write ``df`` as a new segment of ``run`` and return the segment's id."""
         segment = f"{run}.{uuid.uuid4().hex}"
+        self._written.add(segment)
         df.write.parquet(self.segment_path(table, segment))
         return segment
 
+    def write_parts(self, table: str, df: DataFrame, column: str) -> list[str]:
+        """Write ``df`` as one new segment for each value of ``column``."""
+        folder = uuid.uuid4().hex
+        df.write.partitionBy(column).parquet(self.segment_path(table, folder))
+        found = self._fs.listStatus(self._Path(self.segment_path(table, folder)))
+        return sorted(f"{folder}/{f.getPath().getName()}" for f in found if f.isDirectory())
+
+    def holds(self, path: str) -> bool:
+        """Whether a file or folder exists on the store's file system."""
+        return self._fs.exists(self._Path(path))
+
+    def discard(self, table: str, segment: str) -> None:
+        """Delete a segment that this object has written and not committed."""
+        if segment not in self._written or segment in self.segments(table):
+            raise ValueError(f"segment {segment} of {table} is not this run's own, or is committed")
+        self._fs.delete(self._Path(self.segment_path(table, segment)), True)
+
     def segments(self, table: str) -> list[str]:
         return self.state().get(table, [])
 

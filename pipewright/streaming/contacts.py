@@ -1,34 +1,40 @@
 """Structured Streaming over the contact feed.
 
 The feed is a landing folder of files, read with the declared nested
-schema; the stream's checkpoint is the durable cursor. Every job uses
-``foreachBatch`` and writes each micro-batch as a store segment named by
-its batch id, committed once all of the batch's sinks are written. Spark
-replays a batch whose commit did not reach the checkpoint; if the store has
-the batch, the replay writes nothing, so no row is counted or written twice.
-Every ``fold_every`` batches, the segments of earlier ones are joined.
+schema; the stream's checkpoint is the durable cursor. Contacts that have
+been handled are kept as keyed state in the same checkpoint, so a micro-batch
+never reads what earlier ones wrote. Every job uses ``foreachBatch`` and
+writes each micro-batch as a store segment named by its batch id, committed
+once all of the batch's sinks are written. Spark replays a batch whose commit
+did not reach the checkpoint; if the store has the batch, the replay only
+brings the state up to date, so no row is counted or written twice. Every
+``fold_every`` batches, the segments of earlier ones are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from pipewright import config, schemas
 from pipewright.functions.dates import utc_date
 from pipewright.operators import leads
-from pipewright.operators.common import broadcast_if_small
 from pipewright.plans import leads as lead_jobs
 from pipewright.plans.store import TableStore
 from pipewright.session import configure
 
 NEW_CONTACTS = "new_contacts"
 INTAKE = "intake_parts"
+BATCH_CONTACTS = "batch_contacts"
 FOLD_EVERY = 12
 
+# Keyed state of any kind needs this store; a provider that the session names stays.
+STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _NEW_CONTACT_SCHEMA = T.StructType(
     [T.StructField("id", T.LongType()), T.StructField("occurred_at", T.TimestampType()),
      T.StructField("landed_at", T.TimestampType())]
@@ -44,6 +50,41 @@ def watch_contacts(spark: SparkSession, landing: str, max_files: int = 1, fmt: s
             .option("maxFilesPerTrigger", max_files).load(landing))
 
 
+class FirstLanded(StatefulProcessor):
+    """Passes the first-landed event of a contact id and remembers the id."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handled = handle.getValueState("handled", "handled boolean")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        if not self._handled.exists():
+            self._handled.update((True,))
+            yield min(rows, key=lambda r: (r.landed, r.occurred))
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self._handled.update((True,))
+
+    def close(self) -> None:
+        """Nothing is held open."""
+
+
+def first_events(events: DataFrame, handled: DataFrame | None = None) -> DataFrame:
+    """Of a stream of contact events, each contact's first-landed one in the micro-batch that brings the contact first.
+
+    ``handled`` names contacts (column ``id``) that were handled before the
+    stream's first micro-batch and shall not come again.
+    """
+    spark = events.sparkSession
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if "RocksDB" not in (spark.conf.get(provider, None) or ""):
+        spark.conf.set(provider, STATE_PROVIDER)
+    # Times pass through Python as whole microseconds.
+    rows = events.select("id", F.unix_micros("occurredAt").alias("occurred"), F.unix_micros("landed_at").alias("landed"), "properties")
+    first = rows.groupBy("id").transformWithState(
+        FirstLanded(), rows.schema, "Append", "None", None if handled is None else handled.select("id").distinct().groupBy("id"))
+    return first.select("id", F.timestamp_micros("occurred").alias("occurredAt"), F.timestamp_micros("landed").alias("landed_at"), "properties")
+
+
 def _segment(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
@@ -51,7 +92,10 @@ def _segment(batch_id: int) -> str:
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: Mapping[str, object] | None,
            store: TableStore, tables: tuple[str, ...], fold_every: int = FOLD_EVERY):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        handler(batch, batch_id)
+        if store.committed(tables[0], _segment(batch_id)):
+            batch.write.format("noop").mode("overwrite").save()  # the state still has to take the batch in
+        else:
+            handler(batch, batch_id)
         if fold_every and (batch_id + 1) % fold_every == 0:
             store.fold(*tables)
 
@@ -66,20 +110,9 @@ def run_new_contacts(spark: SparkSession, landing: str, store: TableStore, check
     configure(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seg = _segment(batch_id)
-        if store.committed(NEW_CONTACTS, seg):
-            return
-        first = leads.first_landed(batch).persist()
-        # The batch's ids bound the history rows that are read and, if few, filter them without a shuffle.
-        low, high = first.agg(F.min("id"), F.max("id")).first()
-        ids = broadcast_if_small(first.select("id"), lead_jobs.LOOKUP_BROADCAST_ROWS)
-        seen = store.read(NEW_CONTACTS, _NEW_CONTACT_SCHEMA).select("id").where(F.col("id").between(low, high)) \
-            .join(ids, "id", "left_semi")
-        fresh = leads.flat(first.join(seen, "id", "left_anti"))
-        store.append({NEW_CONTACTS: fresh.sortWithinPartitions("id")}, seg)
-        first.unpersist()
+        store.append({NEW_CONTACTS: leads.flat(batch).sortWithinPartitions("id")}, _segment(batch_id))
 
-    return _start(watch_contacts(spark, landing, max_files), handle, checkpoint, trigger, store, (NEW_CONTACTS,))
+    return _start(first_events(watch_contacts(spark, landing, max_files)), handle, checkpoint, trigger, store, (NEW_CONTACTS,))
 
 
 def new_contacts_table(store: TableStore) -> DataFrame:
@@ -117,7 +150,7 @@ def daily_intake(store: TableStore) -> DataFrame:
 
 def run_lead_stream(spark: SparkSession, landing: str, replies: DataFrame | None, store: TableStore,
                     checkpoint: str, max_files: int = 1, trigger: Mapping[str, object] | None = None,
-                    compact_every: int = 12, scorer: leads.Scorer | None = None,
+                    write_back_every: int = 12, scorer: leads.Scorer | None = None,
                     make_scorer=None):
     """Lead enrichment on each micro-batch; returns the running query.
 
@@ -128,10 +161,10 @@ def run_lead_stream(spark: SparkSession, landing: str, replies: DataFrame | None
     other sink is written, and a replayed batch reuses them, so a failure
     between sinks never produces a second, different reply.
 
-    Contacts handled by an earlier batch are skipped; a replayed batch that
-    is committed already writes nothing. CRM
-    updates are appended per batch and folded into the CRM base every
-    ``compact_every`` batches, so no batch rewrites the whole contact store.
+    Contacts that an earlier micro-batch handled are known from the stream's
+    state, and those of runs before the stream started are put there with its
+    first micro-batch. CRM updates are appended per batch and written into
+    the CRM contacts every ``write_back_every`` batches.
     """
     if (replies is None) == (scorer is None and make_scorer is None):
         raise ValueError("pass stored replies or a scoring model, not both")
@@ -139,23 +172,25 @@ def run_lead_stream(spark: SparkSession, landing: str, replies: DataFrame | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seg = _segment(batch_id)
-        batch_replies = replies
-        if batch_replies is None:
-            batch_replies = _score_once(spark, batch, store, seg, scorer, make_scorer)
-        lead_jobs.enrich(spark, batch, batch_replies, store, run_id=seg, bounded=True)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            lead_jobs.compact_crm(store)
-
-    return _start(watch_contacts(spark, landing, max_files), handle, checkpoint, trigger, store,
-                  lead_jobs.RUN_TABLES, compact_every)
-
-
-def _score_once(spark: SparkSession, batch: DataFrame, store: TableStore, seg: str, scorer, make_scorer) -> DataFrame:
+        # The stateful part of the plan runs once; every later step reads this copy.
+        copy = store.write_segment(BATCH_CONTACTS, batch, seg)
+        contacts = spark.read.schema(schemas.CONTACT_EVENTS).parquet(store.segment_path(BATCH_CONTACTS, copy))
+        batch_replies = replies if replies is not None else _score_once(contacts, store, seg, scorer, make_scorer)
+        lead_jobs.enrich_new(spark, contacts, batch_replies, store, seg)
+        store.discard(BATCH_CONTACTS, copy)
+        if write_back_every and (batch_id + 1) % write_back_every == 0:
+            lead_jobs.write_back(store)
+
+    # Only a stream without a finished micro-batch takes in what was handled before it.
+    handled = None if store.holds(f"{checkpoint}/commits/0") or not store.segments(lead_jobs.DECISIONS) else lead_jobs.handled_ids(store)
+    stream = first_events(watch_contacts(spark, landing, max_files), handled)
+    return _start(stream, handle, checkpoint, trigger, store, lead_jobs.RUN_TABLES, write_back_every)
+
+
+def _score_once(contacts: DataFrame, store: TableStore, seg: str, scorer, make_scorer) -> DataFrame:
     """The model replies for a batch's new contacts, scored at most once per batch id."""
     if not store.committed(lead_jobs.REPLIES, seg):
-        first = leads.first_landed(batch)
-        fresh = lead_jobs.new_contacts(first, store, seg)
-        scored = leads.score_leads(leads.build_prompts(fresh), scorer=scorer, make_scorer=make_scorer)
+        scored = leads.score_leads(leads.build_prompts(contacts), scorer=scorer, make_scorer=make_scorer)
         stored = scored.select(
             F.col("contact_id").alias("reply_id"), "contact_id", F.lit(1).alias("attempt"),
             F.current_timestamp().alias("replied_at"), "reply_text", "error")

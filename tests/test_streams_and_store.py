@@ -204,20 +204,47 @@ def test_reload_law_and_repeatability(spark, work):
     assert tables == [rows_of(store.read(n)) for n in names]
 
 
-def test_crm_updates_merge_on_read_and_compact(spark, folder, work):
+def test_crm_updates_merge_on_read_and_are_written_back(spark, folder, work):
     root = os.path.join(work, "store")
     store = lead_jobs.open_store(spark, folder, root)
     events = sources.contact_events(spark, folder)
     replies = sources.scorer_replies(spark, folder)
     lead_jobs.enrich(spark, events, replies, store, run_id="r1")
     merged = rows_of(lead_jobs.crm_view(store))
-    lead_jobs.compact_crm(store)
+    lead_jobs.write_back(store)
     assert store.segments(lead_jobs.CRM_UPDATES) == []
     assert rows_of(lead_jobs.crm_view(store)) == merged
     crm = sources.crm_contacts(spark, folder)
     assert lead_jobs.crm_view(store).count() == crm.count()
 
 
+def test_write_back_rewrites_only_the_parts_it_touches(spark, folder, work, monkeypatch):
+    store = lead_jobs.open_store(spark, folder, os.path.join(work, "store"))
+    ids = [r.id for r in sources.crm_contacts(spark, folder).orderBy("id").limit(3).collect()]
+
+    def update(run: str, seq: int, contacts: list[int]) -> None:
+        rows = [(i, seq, str(seq), "made-up hook", "NURTURE") for i in contacts]
+        store.append({lead_jobs.CRM_UPDATES: spark.createDataFrame(rows, lead_jobs.UPDATE_SCHEMA)}, run)
+
+    update("u1", 1, ids)
+    lead_jobs.write_back(store)
+    before, others = set(store.segments(lead_jobs.CRM)), rows_of(lead_jobs.crm_view(store).where(F.col("id") != ids[0]))
+    assert len(before) == lead_jobs.CRM_PARTS
+
+    update("u2", 2, ids[:1])
+    with monkeypatch.context() as patch:  # the new parts are written, then the job dies
+        patch.setattr(TableStore, "commit", lambda self, tables: (_ for _ in ()).throw(RuntimeError("made-up failure")))
+        with pytest.raises(RuntimeError):
+            lead_jobs.write_back(store)
+    assert set(store.segments(lead_jobs.CRM)) == before
+    lead_jobs.write_back(store)
+    after = set(store.segments(lead_jobs.CRM))
+    assert len(after) == len(before) and len(before - after) == 1
+    view = lead_jobs.crm_view(store)
+    assert view.where(F.col("id") == ids[0]).first().properties.icp_score == "2"
+    assert rows_of(view.where(F.col("id") != ids[0])) == others
+
+
 def test_dashboard_refresh_publishes_all_tables_at_once(spark, folder, work):
     from pipewright.operators import reports
     from pipewright.plans import refresh
