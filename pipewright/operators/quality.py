@@ -162,21 +162,28 @@ def _with_duplicate_flag(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(dup, key, "left")
 
 
-def split_valid(accounts: DataFrame, deals: DataFrame) -> dict[str, DataFrame]:
-    """Distinct rows of both tables, each with its sorted array of reject reasons.
+def judge_accounts(accounts: DataFrame) -> DataFrame:
+    """Distinct accounts, each with its sorted array of reject ``reasons``; a row is valid when the array is empty."""
+    rows = _with_duplicate_flag(accounts.distinct(), "lead_id")
+    return rows.withColumn("reasons", _codes(_account_reasons() + [(F.col("_dup"), "duplicate_key")])).drop("_dup")
+
+
+def judge_deals(deals: DataFrame, valid_ids: DataFrame) -> DataFrame:
+    """Distinct deals with their reject ``reasons``; ``valid_ids`` has the ``lead_id`` of each valid account.
 
-    Returns ``accounts`` and ``deals`` frames carrying a ``reasons`` column;
-    a row is valid when the array is empty. Deals whose account is missing
-    or rejected get ``missing_account``.
+    Deals whose account is missing or rejected get ``missing_account``.
     """
-    acc = _with_duplicate_flag(accounts.distinct(), "lead_id")
-    acc = acc.withColumn("reasons", _codes(_account_reasons() + [(F.col("_dup"), "duplicate_key")])).drop("_dup")
-    good = acc.where(F.size("reasons") == 0).select("lead_id").withColumn("_known", F.lit(True))
-    dl = join_accounts_split_hot(_with_duplicate_flag(deals.distinct(), "deal_id"), good, "_known", keys=deals, how="left")
-    dl = dl.withColumn("reasons", _codes(
+    good = valid_ids.select("lead_id").withColumn("_known", F.lit(True))
+    rows = join_accounts_split_hot(_with_duplicate_flag(deals.distinct(), "deal_id"), good, "_known", keys=deals, how="left")
+    return rows.withColumn("reasons", _codes(
         _deal_reasons() + [(F.col("_dup"), "duplicate_key"), (F.col("_known").isNull(), "missing_account")]
-    )).drop("_dup", "_known")
-    return {"accounts": acc, "deals": dl.select(*deals.columns, "reasons")}
+    )).select(*deals.columns, "reasons")
+
+
+def split_valid(accounts: DataFrame, deals: DataFrame) -> dict[str, DataFrame]:
+    """Distinct rows of both tables with their reject ``reasons``."""
+    acc = judge_accounts(accounts)
+    return {"accounts": acc, "deals": judge_deals(deals, acc.where(F.size("reasons") == 0))}
 
 
 def quarantine_invalid_rows(accounts: DataFrame, deals: DataFrame) -> DataFrame:

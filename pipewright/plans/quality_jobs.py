@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pipewright import schemas, sources
 from pipewright.functions.text import industry_key
 from pipewright.operators import quality, reports
-from pipewright.plans.store import TableStore
+from pipewright.plans.store import OUTSIDE, TableStore
 from pipewright.session import configure, scratch_path
 
+ACCOUNTS, DEALS = "accounts_and_leads", "commercial_deals"
 QUARANTINE = "quarantine"
+QUARANTINE_SCHEMA = "table_name string, row_key long, reasons array<string>, row string"
 
 
 def _ad(spark: SparkSession, data_dir: str):
@@ -48,34 +50,51 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_references(*_ad(spark, data_dir))
 
 
-def _write_split(parts: Mapping[str, DataFrame], store: TableStore, load_time=None) -> None:
+def _write_by_verdict(store: TableStore, name: str, key: str, judged: DataFrame, load_time=None) -> dict[bool, str]:
+    """Write valid and rejected rows of a table in one pass; returns the segment of each verdict that has rows.
+
+    Valid rows have the table's columns, with ``load_time`` for a missing
+    creation time. Rejected ones also have those of the quarantine table.
+    """
+    valid = F.size("reasons") == 0
+    created = F.when(valid, F.coalesce(F.col("created_at"), F.lit(load_time).cast("timestamp"))).otherwise(F.col("created_at"))
+    rejected = {
+        "table_name": F.lit(name), "row_key": F.col(key).cast("long"), "reasons": F.col("reasons"),
+        "row": F.to_json(F.struct(*schemas.TABLES[name].fieldNames()))}
+    rows = judged.select(
+        *[(created if f.name == "created_at" else F.col(f.name)).cast(f.dataType).alias(f.name) for f in schemas.TABLES[name].fields],
+        *[F.when(~valid, c).alias(n) for n, c in rejected.items()], valid.alias("valid"))
+    return {s.endswith("=true"): s for s in store.write_parts(name, rows, "valid")}
+
+
+def _store_by_verdict(accounts: DataFrame, deals: DataFrame, store: TableStore, load_time=None, strict: bool = False) -> None:
     """Store valid accounts and deals and the quarantined rows of both, in one commit.
 
-    A missing creation time becomes ``load_time``.
+    Deals are judged by the stored copy of the valid accounts, so each table is
+    checked and written once. ``strict`` stores nothing if a row is rejected.
     """
-    out, rejected = {}, []
-    for name, key, df in (("accounts_and_leads", "lead_id", parts["accounts"]), ("commercial_deals", "deal_id", parts["deals"])):
-        schema = schemas.TABLES[name]
-        created = F.coalesce(F.col("created_at"), F.lit(load_time).cast("timestamp"))
-        out[name] = df.where(F.size("reasons") == 0).withColumn("created_at", created) \
-            .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        rejected.append(df.where(F.size("reasons") > 0).select(
-            F.lit(name).alias("table_name"), F.col(key).alias("row_key"), "reasons",
-            F.to_json(F.struct(*schema.fieldNames())).alias("row")))
-    out[QUARANTINE] = rejected[0].unionByName(rejected[1])
-    store.replace(out)
+    parts = {ACCOUNTS: _write_by_verdict(store, ACCOUNTS, "lead_id", quality.judge_accounts(accounts), load_time)}
+    good = store.read_segments(ACCOUNTS, [s for v, s in parts[ACCOUNTS].items() if v], schemas.ACCOUNTS)
+    parts[DEALS] = _write_by_verdict(store, DEALS, "deal_id", quality.judge_deals(deals, good), load_time)
+    if strict:
+        bad = {name: store.read_segments(name, [own[False]], QUARANTINE_SCHEMA).count() for name, own in parts.items() if False in own}
+        if bad:
+            raise LoadRejected(f"invalid rows, nothing stored: {bad}")
+    store.commit({
+        **{name: [s for v, s in own.items() if v] for name, own in parts.items()},
+        QUARANTINE: [OUTSIDE + store.segment_path(name, own[False]) for name, own in parts.items() if False in own]})
+
+
+def quarantined(store: TableStore) -> DataFrame:
+    """The rejected rows of the last load: table, key, reasons and the row as JSON."""
+    return store.read(QUARANTINE, QUARANTINE_SCHEMA)
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Store the valid rows and, apart from them, the rejected ones; return the rejected rows' keys and reasons."""
     store = TableStore(spark, store_root or scratch_path(spark, "quarantine"))
-    parts = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in quality.split_valid(*_ad(spark, data_dir)).items()}
-    try:
-        _write_split(parts, store)
-    finally:
-        for v in parts.values():
-            v.unpersist()
-    return store.read(QUARANTINE).select("table_name", "row_key", "reasons")
+    _store_by_verdict(*_ad(spark, data_dir), store)
+    return quarantined(store).select("table_name", "row_key", "reasons")
 
 
 def audit_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +134,6 @@ def typed_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commented(schema_name: str):
     """The declared schema of a stored table with each column's comment as field metadata."""
-    from pyspark.sql import types as T
-
     notes = schemas.COMMENTS.get(schema_name, {})
     return T.StructType([T.StructField(f.name, f.dataType, f.nullable,
                                        {"comment": notes[f.name]} if f.name in notes else {})
@@ -148,25 +165,13 @@ def reload_tables(spark: SparkSession, accounts: DataFrame, deals: DataFrame, st
     if mode not in ("quarantine", "fail"):
         raise ValueError(f"unknown mode {mode!r}")
     configure(spark)
-    # The split feeds three outputs (two tables and the quarantine); validate once.
-    parts = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in quality.split_valid(accounts, deals).items()}
-    if mode == "fail":
-        bad = {k: v.where(F.size("reasons") > 0).count() for k, v in parts.items()}
-        if any(bad.values()):
-            for v in parts.values():
-                v.unpersist()
-            raise LoadRejected(f"invalid rows, nothing stored: {bad}")
-    try:
-        _write_split(parts, store, now)
-    finally:
-        for v in parts.values():
-            v.unpersist()
-    q = store.read(QUARANTINE)
+    _store_by_verdict(accounts, deals, store, now, strict=mode == "fail")
+    q = quarantined(store)
     count = F.count(F.lit(1))
     rows = []
-    for name, given in (("accounts_and_leads", accounts), ("commercial_deals", deals)):
+    for name, given in ((ACCOUNTS, accounts), (DEALS, deals)):
         read = given.distinct().agg(count.alias("rows_read"))
-        stored = store.read(name).agg(count.alias("rows_stored"))
+        stored = store.read(name, schemas.TABLES[name]).agg(count.alias("rows_stored"))
         rejected = q.where(F.col("table_name") == name).agg(count.alias("rows_quarantined"))
         rows.append(read.crossJoin(stored).crossJoin(rejected).select(
             F.lit(name).alias("table_name"), "rows_read", "rows_stored", "rows_quarantined"))

@@ -125,7 +125,7 @@ class TableStore:
         """The committed segment of a run, or None."""
         return next((s for s in self.segments(table) if run_of(s) == run), None)
 
-    def read(self, table: str, schema: StructType | None = None, exclude: str | None = None,
+    def read(self, table: str, schema: StructType | str | None = None, exclude: str | None = None,
              only: str | None = None) -> DataFrame:
         """The committed rows of ``table``; empty with ``schema`` when it has none.
 
@@ -133,14 +133,16 @@ class TableStore:
         what earlier runs committed; ``only`` reads the rows of one run.
         """
         segs = [s for s in self.segments(table) if (exclude is None or run_of(s) != exclude) and (only is None or run_of(s) == only)]
-        if not segs:
+        return self.read_segments(table, segs, schema)
+
+    def read_segments(self, table: str, segments: list[str], schema: StructType | str | None = None) -> DataFrame:
+        """The rows of given segments, committed or not; empty with ``schema`` when there are none."""
+        if not segments:
             if schema is None:
-                raise KeyError(f"table {table} has no committed rows and no schema was given")
+                raise KeyError(f"table {table} has no rows and no schema was given")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*[self.segment_path(table, s) for s in segs])
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*[self.segment_path(table, s) for s in segments])
 
     def exists(self, table: str) -> bool:
         return table in self.state()
