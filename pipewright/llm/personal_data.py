@@ -32,13 +32,15 @@ KINDS = (*PATTERNS, "secret")
 #: What a text must hold for a kind to be searched for.
 _HINTS = {"email": "@", "ip": ".", "phone": "+"}
 CONTEXT_CHARS = 32
+RUN_MATCHES = 256
 
 # Words that announce an identifier, and words that announce a harmless one.
 PRIVATE_WORDS = "token|secret|password|passwd|pwd|key|apikey|auth|bearer|credential|account|iban|passport|ssn"
 HARMLESS_WORDS = "version|commit|revision|isbn|doi|sha|checksum|page|id|url|http|https"
 
 # Short values are candidates only just after a private word: groups such as those of an IBAN, or a run with a digit in
-# it. A password needs no digit where a colon or an equals sign announces it. The lookbehinds come last, as they cost most.
+# it, among the first 256 signs, so that a long run isn't searched to its end from each sign. A password needs no digit
+# where a colon or an equals sign announces it. The long lookbehinds come last, as they cost most.
 _RUN = "[A-Za-z0-9+/_-]"
 _SHORT = "[A-Za-z0-9+/_@!#$%^&*~-]"
 _AFTER_WORD = rf"(?<=(?<![A-Za-z])(?i:{PRIVATE_WORDS})[\x20:=\x22\x27#]{{1,4}})"
@@ -47,7 +49,7 @@ _GROUP = rf"(?:(?=[A-Z]*+[0-9])[A-Z0-9]{{1,8}}|[A-Z]{{4}})(?!{_RUN})"
 #: A long run of identifier characters with a digit in it, or a shorter or grouped value that a private word announces.
 CANDIDATE = (rf"(?<!{_RUN})(?:(?=[A-Z]*+[0-9])(?=[A-Z0-9]++\x20[A-Z0-9]){_AFTER_WORD}{_GROUP}(?:\x20{_GROUP})++"
              rf"|(?=[A-Za-z+/_-]*+[0-9]){_RUN}{{16,}}+"
-             rf"|(?=[A-Za-z+/_@!#$%^&*~-]*+[0-9]){_AFTER_WORD}{_SHORT}{{4,}}+"
+             rf"|(?<=[\x20:=\x22\x27#])(?=[A-Za-z+/_@!#$%^&*~-]{{0,255}}+[0-9]){_AFTER_WORD}{_SHORT}{{4,}}+"
              rf"|(?<=[:=][\x20\x22\x27]{{0,2}}){_AFTER_PASSWORD}{_SHORT}{{4,}}+)")
 
 #: Votes are 1 (private), -1 (harmless) or 0 (none); each labeler is an SQL expression over ``value`` and ``context``.
@@ -70,7 +72,7 @@ def _matches(text: Column, pattern: str) -> Column:
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     pairs = F.arrays_zip(values.alias("value"), gaps.alias("gap"))  # the last gap has no value
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<value:string,start:int,end:int,context:string>>").alias("found"))
+    none = F.array().cast("array<struct<value:string,start:int,end:int,context:string>>")
 
     def step(state: Column, pair: Column) -> Column:
         first = state["at"] + F.length(pair["gap"])
@@ -80,7 +82,17 @@ def _matches(text: Column, pattern: str) -> Column:
         after = F.struct(last.alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
         return F.when(pair["value"].isNull(), state).otherwise(after)
 
-    return F.aggregate(pairs, start, step, lambda state: state["found"])
+    def collect(every: Column) -> Column:
+        """Adding to an array copies it, so matches are gathered in short runs first."""
+        def run(state: Column, number: Column) -> Column:
+            own = F.slice(every, number * RUN_MATCHES + 1, F.lit(RUN_MATCHES))
+            return F.aggregate(own, F.struct(state["at"].alias("at"), none.alias("found")), step,
+                               lambda s: F.struct(s["at"].alias("at"), F.concat(state["found"], s["found"]).alias("found")))
+
+        runs = F.sequence(F.lit(0), ((F.size(every) - 1) / RUN_MATCHES).cast("int"))
+        return F.aggregate(runs, F.struct(F.lit(0).alias("at"), none.alias("found")), run, lambda state: state["found"])
+
+    return F.transform(F.array(pairs), collect)[0]
 
 
 def _digits(value: Column) -> Column:

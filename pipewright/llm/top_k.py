@@ -20,7 +20,8 @@ from pyspark.sql.window import Window
 BLOCK_ROWS = 16_384
 GROUP_ROWS = 2_048
 LEAF_ROWS = 256
-FAN_OUT = 8
+#: Rows that half a node's radius around this many centres doesn't cover have no structure to use at that scale.
+MOST_CHILDREN = 64
 
 
 @dataclass
@@ -33,24 +34,30 @@ class Node:
     children: list[Node] = field(default_factory=list)
 
 
-def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
-    """Split rows among up to ``FAN_OUT`` far-apart centres until they are few or all alike."""
+def cover_tree(points: np.ndarray, rows: np.ndarray | None = None, centre: int = 0) -> Node:
+    """Each level halves the radius that its nodes cover, until a node's rows are few, alike, or too scattered.
+
+    The centres of a node's children lie more than half its radius apart, and
+    every row is within half the radius of one. Radii halve from level to level,
+    so the depth doesn't depend on the number of rows. ``centre`` is the number of
+    a row of ``points``.
+    """
     rows = np.arange(len(points)) if rows is None else rows
     own = points[rows]
-    centre = own[0]
-    distance = np.sqrt(((own - centre) ** 2).sum(axis=1))
-    node = Node(centre, float(distance.max()), rows)
+    distance = np.sqrt(((own - points[centre]) ** 2).sum(axis=1))
+    node = Node(points[centre], float(distance.max()), rows)
     if len(rows) <= LEAF_ROWS or node.radius == 0:
         return node
-    nearest, part = distance, np.zeros(len(rows), np.int64)
-    for k in range(1, FAN_OUT):  # each new centre is the row that the others cover worst
+    nearest, part, centres = distance, np.zeros(len(rows), np.int64), [centre]
+    for k in range(1, MOST_CHILDREN):  # each new centre is the row that the others cover worst
         far = int(nearest.argmax())
         if nearest[far] * 2 <= node.radius:
+            node.children = [cover_tree(points, rows[part == c], at) for c, at in enumerate(centres)]
             break
+        centres.append(int(rows[far]))
         d = np.sqrt(((own - own[far]) ** 2).sum(axis=1))
         closer = d < nearest
         part[closer], nearest = k, np.minimum(d, nearest)
-    node.children = [cover_tree(points, rows[part == k]) for k in np.unique(part)]
     return node
 
 
@@ -66,7 +73,7 @@ class Search:
         """Search the rows of ``b`` for the queries of ``a``."""
         size_a, size_b = np.linalg.norm(a.centre), np.linalg.norm(b.centre)
         bound = a.centre @ b.centre + size_a * b.radius + size_b * a.radius + a.radius * b.radius
-        if bound * (1 + 1e-9) + 1e-6 < self.scores[a.rows, -1].min():  # ties have to stay
+        if bound + 1e-9 * abs(bound) + 1e-6 < self.scores[a.rows, -1].min():  # ties have to stay
             return
         if b.children and (len(b.rows) >= len(a.rows) or not a.children):
             for child in sorted(b.children, key=lambda c: -float(a.centre @ c.centre + size_a * c.radius)):

@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +127,17 @@ def test_short_and_grouped_identifiers_are_hidden(spark):
     assert hidden[len(private):len(private) + len(harmless)] == [f"so {t} and then on" for t in harmless]
 
 
+def test_personal_data_in_long_runs_and_of_many_matches(spark):
+    # All addresses are made up for the test.
+    addresses = " ".join(f"10.{i % 256}.{i // 256 % 256}.7" for i in range(30_000))
+    docs = spark.createDataFrame([(0, "!" * 1_000_000), (1, addresses), (2, "#" * 300_000), (3, "a#" * 100_000)], "doc_id long, text string")
+    start = time.monotonic()
+    got = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(docs, personal_data.train(docs)).collect()}
+    assert time.monotonic() - start < 60
+    assert got[0] == got[2] == got[3] == []
+    assert [(s["start"], s["end"]) for s in got[1]] == [m.span() for m in re.finditer(r"\S+", addresses)]
+
+
 def test_chat_reads_back(spark):
     rows = [(1, 0, "user", "<|end|> <\\|x"), (1, 1, "assistant", "<|start|>ok<"), (2, 0, "assistant", None), (2, 1, None, "| <\\\\|text|>"),
             (3, None, "system", ""), (3, 1, "user", "u"), (3, 2, "assistant", "one"), (3, 3, "user", "v"), (3, 4, "assistant", "two")]
@@ -157,6 +169,41 @@ def test_top_k_matches_brute_force(spark):
     assert [r[0] for r in odd.select(top_k.whole_numbers(F.col("v"))).collect()] == [None, None, None, [32.0, -1.0]]
 
 
+def test_top_k_of_negative_ties_and_an_empty_table(spark):
+    same = [[-5.0, 3.0]] * 600
+    rows = [(i + 1000 if i < 300 else i - 300, v) for i, v in enumerate(same)]
+    candidates = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    queries = spark.createDataFrame([(5000, [10.0, 1.0])], candidates.schema)
+    got = top_k.top_k(queries, candidates, k=5).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(i, -47) for i in range(5)]
+    assert top_k.top_k(queries, candidates.limit(0)).count() == 0 and top_k.top_k(queries.limit(0), candidates).count() == 0
+
+
+@pytest.mark.parametrize("groups", [0, 20])
+def test_trees_cover_their_rows(groups):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(6000, 16))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    if groups:
+        points = points[rng.integers(0, groups, 6000)] + rng.normal(size=points.shape) * 0.01
+    points[0] = 0  # the vector of an empty text comes first
+    queries, ids = points[::40] * 64 // 1, np.arange(6000)
+    points = points * 64 // 1
+    run = top_k.Search(queries, ids[::40], points, ids, 10)
+    tree = top_k.cover_tree(points)
+    run.walk(top_k.cover_tree(queries), tree)
+    scores = queries @ points.T
+    scores[np.arange(150), ids[::40]] = -np.inf
+    assert (run.found == np.argsort(-scores, axis=1, kind="stable")[:, :10]).all()
+    open_nodes = [tree]
+    while open_nodes:
+        node = open_nodes.pop()
+        assert np.sqrt(((points[node.rows] - node.centre) ** 2).sum(axis=1)).max() <= node.radius + 1e-9
+        assert not node.children or sorted(np.concatenate([c.rows for c in node.children])) == sorted(node.rows)
+        assert all(c.radius <= node.radius / 2 for c in node.children)
+        open_nodes += node.children
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(4)
     docs = documents(spark, [*ODD, *(sentence(rng, rng.randint(1, 60)) for _ in range(600))])
