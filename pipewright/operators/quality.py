@@ -234,11 +234,19 @@ def audit_deals(accounts: DataFrame, deals: DataFrame, tiers: DataFrame) -> Data
     return d.select("deal_id", F.explode(_codes(codes)).alias("warning")).distinct()
 
 
-def fingerprint(accounts: DataFrame, deals: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
+#: Figures of the two stored tables, each counted once without repeated rows.
+ACCOUNT_FIGURES = {"accounts": "count(1)"}
+DEAL_FIGURES = {
+    "deals": "count(1)", "total_arr": "CAST(sum(arr_value) AS decimal(22,2))", "open_deals": "count_if(close_date IS NULL)"}
+
+
+def fingerprint(tables: Mapping[str, object], reports: Mapping[str, DataFrame]) -> DataFrame:
     """The twelve regression figures as ``(figure, value)`` text rows.
 
-    ``reports`` maps ``a``, ``b``, ``c`` and ``d`` to the four report frames.
-    Figures of the same table come from one aggregate; NULL prints as 'NULL'.
+    ``tables`` has the values of ``ACCOUNT_FIGURES`` and ``DEAL_FIGURES``, and
+    ``reports`` maps ``a``, ``b``, ``c`` and ``d`` to the four report frames, of
+    which ``b`` is read twice. Figures of the same report come from one
+    aggregate; NULL prints as 'NULL'.
     """
     def text(c: Column) -> Column:
         return F.coalesce(c.cast("string"), F.lit("NULL"))
@@ -255,10 +263,7 @@ def fingerprint(accounts: DataFrame, deals: DataFrame, reports: Mapping[str, Dat
     rates = F.transform(F.array_sort(F.collect_list(F.struct(band_order.alias("o"), F.col("win_rate_pct").alias("r")))),
                         lambda s: s.getField("r").cast("string"))
     parts = [
-        figures(accounts.select("lead_id").distinct(), {"accounts": count}),
-        figures(deals.select("deal_id", "arr_value", "close_date").distinct(), {
-            "deals": count, "total_arr": F.sum("arr_value").cast("decimal(22,2)"),
-            "open_deals": F.count_if(F.col("close_date").isNull())}),
+        expected_figures(reports["a"].sparkSession, {k: "NULL" if v is None else str(v) for k, v in tables.items()}),
         figures(reports["a"], {"query_a_rows": count}),
         figures(reports["b"], {"query_b_rows": count}),
         figures(reports["b"].limit(1), {

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pipewright import schemas, sources
 from pipewright.functions.text import industry_key
 from pipewright.operators import quality, reports
+from pipewright.operators.common import SINGLE_ROWS
 from pipewright.plans.store import OUTSIDE, TableStore
-from pipewright.session import configure, scratch_path
+from pipewright.session import configure, ensure_checkpoint_dir, scratch_path
 
 ACCOUNTS, DEALS = "accounts_and_leads", "commercial_deals"
 QUARANTINE = "quarantine"
@@ -219,15 +220,27 @@ def delete_accounts_cascade(spark: SparkSession, data_dir: str, ids: Iterable[in
 
 
 def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    a, d = _ad(spark, data_dir)
-    t = sources.contract_tiers(spark, data_dir)
-    figures = {
+    """The twelve regression figures of the stored tables and the four reports.
+
+    Each table is read once: its rows are stored without repeats, its own
+    figures are observed while they are written, and the reports read the copy.
+    """
+    ensure_checkpoint_dir(spark)
+    copies, once, seen = TableStore(spark, scratch_path(spark, "fingerprint")), {}, {}
+    watches = {ACCOUNTS: (Observation(), quality.ACCOUNT_FIGURES), DEALS: (Observation(), quality.DEAL_FIGURES)}
+    single = {name: df.distinct().observe(watches[name][0], *(F.expr(e).alias(n) for n, e in watches[name][1].items()))
+              for name, df in zip((ACCOUNTS, DEALS), _ad(spark, data_dir))}
+    copies.replace(single)
+    for name, (watch, _) in watches.items():
+        seen |= watch.get
+        once[name] = copies.read(name, schemas.TABLES[name]).withColumn(SINGLE_ROWS, F.lit(True))
+    a, d = once[ACCOUNTS], once[DEALS]
+    return quality.fingerprint(seen, {
         "a": reports.velocity_report(a, d),
-        "b": reports.expansion_queue(a, d, t),
+        "b": reports.expansion_queue(a, d, sources.contract_tiers(spark, data_dir)).checkpoint(),
         "c": reports.win_rate_elasticity(d),
         "d": reports.icp_validation(a, d),
-    }
-    return quality.fingerprint(a, d, figures)
+    })
 
 
 def reconcile_fingerprint(spark: SparkSession, data_dir: str, expected: Mapping[str, str]) -> DataFrame:

@@ -185,6 +185,17 @@ def test_calibration_equals_brute_force_isotonic_fit(tables):
         assert math.isclose(got[x], want[float(x)], rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_fingerprint_reads_each_stored_table_once(spark):
+    """The stored tables are read when their figures are taken; after that, three reports scan the copy of the deals."""
+    from pipewright.plans import quality_jobs
+
+    found = quality_jobs.dataset_fingerprint(spark, os.path.join(data_root(), "sf0.001"))
+    assert not any(f.endswith("/sf0.001/commercial_deals.parquet") for f in found.inputFiles())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Relation [" in line and "deal_id#" in line]
+    assert 1 <= len(scans) <= 3
+
+
 def test_reconcile_reports_every_failure(spark):
     from pipewright.plans import quality_jobs
 
