@@ -7,7 +7,9 @@ Arrow batches with ``mapInPandas``.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -223,32 +225,42 @@ def writeback_view(crm: DataFrame) -> DataFrame:
     return crm.select("id", *[p.getField(f).alias(f) for f in schemas.SCORE_PROPERTIES])
 
 
-def score_leads(prompts: DataFrame, scorer: Scorer | None = None,
-                make_scorer: Callable[[], Scorer] | None = None) -> DataFrame:
+def score_leads(prompts: DataFrame, scorer: Scorer | None = None, make_scorer: Callable[[], Scorer] | None = None,
+                parallel: int = 1, attempts: int = 1, wait: float = 1.0) -> DataFrame:
     """Call a scoring model on each prompt in Python workers; keep the reply or the error text.
 
     Pass either ``scorer`` (shipped once per task) or ``make_scorer``, called
     once per partition to build a client (for example one HTTP session per
-    task). Prompts are scored inside Arrow batches; one failing prompt only
-    fails its own row. Callers must store the result before using it twice
-    (see ``plans.leads``), since a second action would call the model again.
+    task). Each task has up to ``parallel`` calls under way at once, for which
+    the scorer has to be thread-safe. A call that raises is repeated up to
+    ``attempts`` times in all, after ``wait`` seconds that double each time;
+    one that still fails only fails its own row. Callers must store the result
+    before using it twice (see ``plans.leads``), since a second action would
+    call the model again.
     """
     if (scorer is None) == (make_scorer is None):
         raise ValueError("pass exactly one of scorer and make_scorer")
+    if parallel < 1 or attempts < 1:
+        raise ValueError("parallel and attempts are at least 1")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         call = scorer if scorer is not None else make_scorer()
-        for pdf in batches:
-            replies, errors = [], []
-            for text in pdf["prompt"]:
+
+        def reply(text: str) -> tuple[str | None, str | None]:
+            for attempt in range(1, attempts + 1):
                 try:
                     out = call(text)
-                    replies.append(None if out is None else str(out))
-                    errors.append(None if out is not None else "empty reply")
+                    return (None, "empty reply") if out is None else (str(out), None)
                 except Exception as exc:  # a failed call is data, not a job failure
-                    replies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"contact_id": pdf["contact_id"], "reply_text": replies, "error": errors})
+                    error = f"{type(exc).__name__}: {exc}"
+                if attempt < attempts:
+                    time.sleep(wait * 2 ** (attempt - 1))
+            return None, error
+
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            for pdf in batches:
+                found = list(pool.map(reply, pdf["prompt"]))
+                yield pd.DataFrame({"contact_id": pdf["contact_id"], "reply_text": [r for r, _ in found], "error": [e for _, e in found]})
 
     return prompts.select("contact_id", "prompt").mapInPandas(
         run, "contact_id bigint, reply_text string, error string")

@@ -151,7 +151,7 @@ def daily_intake(store: TableStore) -> DataFrame:
 def run_lead_stream(spark: SparkSession, landing: str, replies: DataFrame | None, store: TableStore,
                     checkpoint: str, max_files: int = 1, trigger: Mapping[str, object] | None = None,
                     write_back_every: int = 12, scorer: leads.Scorer | None = None,
-                    make_scorer=None):
+                    make_scorer=None, parallel: int = 1, attempts: int = 1):
     """Lead enrichment on each micro-batch; returns the running query.
 
     Replies come either from ``replies``, a fixed table of stored model
@@ -159,7 +159,8 @@ def run_lead_stream(spark: SparkSession, landing: str, replies: DataFrame | None
     ``make_scorer``). A live model is called once per new contact: the
     batch's replies are committed to the store under the batch id before any
     other sink is written, and a replayed batch reuses them, so a failure
-    between sinks never produces a second, different reply.
+    between sinks never produces a second, different reply. ``parallel`` and
+    ``attempts`` are those of ``score_leads``.
 
     Contacts that an earlier micro-batch handled are known from the stream's
     state, and those of runs before the stream started are put there with its
@@ -175,7 +176,8 @@ def run_lead_stream(spark: SparkSession, landing: str, replies: DataFrame | None
         # The stateful part of the plan runs once; every later step reads this copy.
         copy = store.write_segment(BATCH_CONTACTS, batch, seg)
         contacts = spark.read.schema(schemas.CONTACT_EVENTS).parquet(store.segment_path(BATCH_CONTACTS, copy))
-        batch_replies = replies if replies is not None else _score_once(contacts, store, seg, scorer, make_scorer)
+        batch_replies = replies if replies is not None else _score_once(
+            contacts, store, seg, scorer=scorer, make_scorer=make_scorer, parallel=parallel, attempts=attempts)
         lead_jobs.enrich_new(spark, contacts, batch_replies, store, seg)
         store.discard(BATCH_CONTACTS, copy)
         if write_back_every and (batch_id + 1) % write_back_every == 0:
@@ -187,10 +189,10 @@ def run_lead_stream(spark: SparkSession, landing: str, replies: DataFrame | None
     return _start(stream, handle, checkpoint, trigger, store, lead_jobs.RUN_TABLES, write_back_every)
 
 
-def _score_once(contacts: DataFrame, store: TableStore, seg: str, scorer, make_scorer) -> DataFrame:
-    """The model replies for a batch's new contacts, scored at most once per batch id."""
+def _score_once(contacts: DataFrame, store: TableStore, seg: str, **calls) -> DataFrame:
+    """The model replies for a batch's new contacts, stored once per batch id; ``calls`` go to ``score_leads``."""
     if not store.committed(lead_jobs.REPLIES, seg):
-        scored = leads.score_leads(leads.build_prompts(contacts), scorer=scorer, make_scorer=make_scorer)
+        scored = leads.score_leads(leads.build_prompts(contacts), **calls)
         stored = scored.select(
             F.col("contact_id").alias("reply_id"), "contact_id", F.lit(1).alias("attempt"),
             F.current_timestamp().alias("replied_at"), "reply_text", "error")

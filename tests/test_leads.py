@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import time
 from decimal import Decimal as D
 
 import pytest
@@ -149,3 +151,26 @@ def test_render_hooks(spark):
     templates = ["A {company}/{industry}/{employees}", "B {company}/{industry}/{employees}"]
     got = {r.lead_id: (r.bdr_ai_snippet, r.filled) for r in leads.render_hooks(acc, templates).collect()}
     assert got == {1: ("B Acme/Payments/12", True), 2: ("A Bolt//", True), 3: ("kept", False)}
+
+
+def test_parallel_calls_score_each_lead_once_and_retry(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def slow(prompt: str) -> str:
+        """A made-up model that takes its time and fails on its first call for every fourth prompt."""
+        import uuid
+
+        time.sleep(0.1)
+        calls = os.path.join(folder, prompt)
+        os.makedirs(calls, exist_ok=True)
+        open(os.path.join(calls, uuid.uuid4().hex), "w").close()
+        if int(prompt) % 4 == 0 and len(os.listdir(calls)) == 1:
+            raise TimeoutError("made-up")
+        return f"reply {prompt}"
+
+    prompts = spark.range(80).selectExpr("id AS contact_id", "CAST(id AS string) AS prompt").coalesce(1)
+    start = time.monotonic()
+    got = leads.score_leads(prompts, slow, parallel=16, attempts=2, wait=0.01).collect()
+    assert time.monotonic() - start < 4  # one after another, the calls take 10 seconds
+    assert sorted((r.contact_id, r.reply_text, r.error) for r in got) == [(i, f"reply {i}", None) for i in range(80)]
+    assert [len(os.listdir(tmp_path / str(i))) for i in range(80)] == [2 if i % 4 == 0 else 1 for i in range(80)]
