@@ -1,21 +1,25 @@
-"""Language-model score of texts by logistic context mixing.
+"""Language-model score of texts by online logistic context mixing.
 
-A text is a run of words, each ended by a space byte, and one empty word at its
-end. Bytes are predicted bit by bit. Each of several predictors looks up, by a
-hash of its context (the last one to five bytes of the word) and of the bits so
-far, how often a 1 followed in the training texts. A mixer adds their log-odds
-with weights picked by how much the two longest contexts have seen.
+A text is a run of words and one end. The next word is predicted bit by bit: its
+code is the first 16 bits of its hash. One predictor of a bit looks up how often
+the word before was followed by words whose codes go on so, one how often any
+word's code does, and one fills up the first's counts with the second's odds. A
+mixer adds their log-odds with weights picked by how much the context has seen.
+Words that share a code share its probability by their frequency.
 
-That prices the spelling of each distinct word once. Which word comes next is
-predicted from the word before it, once for each distinct pair: the followers
-of a word are tried from the most frequent down, all equally frequent ones in
-one binary decision, and a mixer adds the log-odds of two estimates of it. What
-no decision takes is left to the word's spelling and frequency.
+The counts behind the word before are as many as the corpus has pairs of words,
+so they are held nowhere as a whole. Each context belongs to a shard, picked by its
+hash. A block of texts asks each shard once for each distinct pair, and tells
+it in the same message how often training texts use the pair. A context's codes are
+asked for in two steps of a byte, so that the followers of a very frequent word
+are spread over many shards.
+
+New words are spelled: their bytes are predicted bit by bit from hashed contexts
+of one to five bytes, learned from the distinct words of the training texts.
 
 Last, the price is refined within each text: experts give different shares of
-the probability to the word's frequency in training and to words seen earlier
-in the text, and compete over the whole text, which adapts the score to its
-vocabulary, language and repetitions.
+the probability to spelling and to words seen earlier in the text, and compete
+over the whole text, which adapts the score to its vocabulary and repetitions.
 """
 
 from __future__ import annotations
@@ -27,7 +31,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pipewright.llm import words
 from pipewright.session import ensure_checkpoint_dir, scratch_path
@@ -40,15 +43,18 @@ LEVELS = np.array([0.5, 2.5, 12.5])
 GATES = (len(LEVELS) + 1) ** 2
 #: Shares of the probability that the experts give to earlier words of the text.
 REPEAT_SHARES = (0.02, 0.1, 0.3, 0.8)
-#: Shares of the rest that they give to words by their frequency in training.
-KNOWN_SHARES = (0.5, 0.85)
-#: Documents whose words are looked up together.
-BLOCK_ROWS = 8192
-#: Distinct words, drawn by their hash, that the mixing weights are fitted on. The counts behind them are of all texts.
-MIXER_WORDS = 50_000
-#: Least frequency of a follower in each group of decisions that share their weights.
-FOLLOWER_LEVELS = (1, 2, 3, 5, 9)
-#: Bytes of words that are priced at a time.
+#: Shares of the rest that they give to the words of the training texts.
+KNOWN_SHARES = (0.85, 0.98)
+#: Neighbouring texts that make up a block, if none is longer than ``USUAL_BYTES``; longer ones get smaller blocks.
+BLOCK_ROWS = 4096
+USUAL_BYTES = 1 << 14
+#: Size classes of texts; in the last one, each text is a block.
+SIZES = BLOCK_ROWS.bit_length()
+#: Training tokens for each shard of the contexts.
+SHARD_TOKENS = 1 << 21
+#: Observations behind a bit that make up its level of confidence, for words.
+WORD_LEVELS = np.array([0.5, 1.5, 2.5, 4.5, 8.5, 16.5, 64.5], np.float32)
+#: Bytes of words, and distinct pairs of words, that are priced at a time.
 PART = 1 << 14
 
 _SLOTS = 1 << SLOT_BITS
@@ -57,6 +63,7 @@ _SALTS = words.mix(np.arange(1, len(ORDERS) + 1, dtype=np.uint64))
 _PRIOR = 0.4
 #: What stands before a text's first word and after its last one, in place of a word's hash.
 _START, _END = words.mix(np.array([1, 2], np.uint64))
+_CONTEXT = np.uint64((1 << 64) - (1 << 17))
 
 
 def spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,8 +112,38 @@ def count_bits(text: np.ndarray, first: np.ndarray, weight: np.ndarray) -> np.nd
     return out
 
 
+class Gates:
+    """Mixing weights for each gate, learned online by Newton steps.
+
+    Inputs are log-odds in favour of the bit that came, so a bit's probability
+    is the logistic function of their weighted sum.
+    """
+
+    def __init__(self, gates: int, inputs: int, start: float):
+        self.weights = np.full((gates, inputs), start)
+        self.curvature = np.tile(np.eye(inputs), (gates, 1, 1))
+
+    def odds(self, gate: np.ndarray, inputs: list[np.ndarray]) -> np.ndarray:
+        weights = self.weights.T.astype(np.float32).copy()
+        return np.clip(sum(w[gate] * x for w, x in zip(weights, inputs)), -30, 30)
+
+    def learn(self, gate: np.ndarray, inputs: list[np.ndarray], n: np.ndarray | None = None) -> None:
+        """One step for some bits, each seen ``n`` times."""
+        chance = 1 / (1 + np.exp(-self.odds(gate, inputs)))
+        error = (1 - chance) if n is None else (1 - chance) * n
+        slope = np.stack([np.bincount(gate, error * x, len(self.weights)) for x in inputs], axis=1)
+        for i, x in enumerate(inputs):
+            scaled = error * chance * x
+            for j, y in enumerate(inputs[: i + 1]):
+                more = np.bincount(gate, scaled * y, len(self.weights))
+                self.curvature[:, i, j] += more
+                if i != j:
+                    self.curvature[:, j, i] += more
+        self.weights += np.linalg.solve(self.curvature, slope[..., None])[..., 0]
+
+
 class Mixer:
-    """The predictors' tables and the mixing weights."""
+    """The spelling predictors' tables and the mixing weights."""
 
     def __init__(self, counts: np.ndarray):
         self.counts = counts.reshape(len(ORDERS), _SLOTS, 2)
@@ -150,45 +187,116 @@ class Mixer:
             a = b
         return out
 
-    def learn(self, text: np.ndarray, first: np.ndarray, weight: np.ndarray, rate: float = 0.02) -> None:
-        """One pass of online gradient steps, a part of the words at a time.
+    def learn(self, gates: Gates, text: np.ndarray, first: np.ndarray) -> None:
+        """One online pass over distinct words, a part at a time.
 
-        Each occurrence is taken out of the counts before it is predicted, so a
-        word seen once is priced like a new one.
+        Each word is taken out of the counts before it is predicted, so it is
+        priced like a new one.
         """
-        sizes = np.diff(np.append(first, len(text)))
-        ends = np.cumsum(sizes)
+        ends = np.append(first[1:], len(text))
         a = 0
         while a < len(first):
             b = max(a + 1, int(np.searchsorted(ends, first[a] + PART, side="right")))
             part, own = text[first[a] : ends[b - 1]], first[a:b] - first[a]
-            each = np.repeat(weight[a:b], sizes[a:b])
             hashes = contexts(part, own)
             for node, bit in _bits(part.astype(np.int64)):
                 seen = []
                 for k in range(len(ORDERS)):
-                    n = self.counts[k][slots(hashes[k], node)].astype(float)
+                    n = self.counts[k][slots(hashes[k], node)]
                     n[np.arange(len(n)), bit] -= 1
                     seen.append(np.maximum(n, 0))
-                inputs = np.stack([np.log((n[:, 1] + _PRIOR) / (n[:, 0] + _PRIOR)) for n in seen], axis=1)
+                inputs = [np.where(bit == 1, 1, -1) * np.log((n[:, 1] + _PRIOR) / (n[:, 0] + _PRIOR)) for n in seen]
                 levels = [np.searchsorted(LEVELS, n.sum(axis=1)) for n in seen[-2:]]
-                gate = levels[1] * (len(LEVELS) + 1) + levels[0]
-                p = 1 / (1 + np.exp(-np.clip((inputs * self.weights[gate]).sum(axis=1), -30, 30)))
-                error, curve = (bit - p) * each, (p * (1 - p) + 0.01) * each
-                seen_mass = np.minimum(1, np.bincount(gate, minlength=GATES) / 200)
-                strength = np.bincount(gate, curve * (inputs**2).sum(axis=1), GATES)
-                for k in range(len(ORDERS)):
-                    self.weights[:, k] += rate * seen_mass * np.bincount(gate, inputs[:, k] * error, GATES) / np.maximum(strength, 1e-9)
+                gates.learn(levels[1] * (len(LEVELS) + 1) + levels[0], inputs)
             a = b
 
 
-def text_scores(price: np.ndarray, common: np.ndarray, follow: np.ndarray, escape: np.ndarray, word: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def pair_keys(own: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token of the texts, their ends included: its hash, and the keys of its code's two bytes.
+
+    A key is a hash of the context in 47 bits, the number of the byte in one, and the
+    code up to that byte in 16.
+    """
+    token = np.insert(own, rows[1:], _END)
+    before = np.insert(own, rows[:-1], _START)
+    code = token >> np.uint64(48)
+    high = code >> np.uint64(8)
+    second = words.mix(before * _STEP + high + np.uint64(1))
+    return token, before & _CONTEXT | high, second & _CONTEXT | np.uint64(1 << 16) | code
+
+
+def merged(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's counts."""
+    found, which = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(which, np.concatenate(n), len(found))
+
+
+def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the keys by the shard of their context, and where each shard begins and ends in it."""
+    shard = words.mix(keys >> np.uint64(8)) % np.uint64(shards)
+    order = np.argsort(shard, kind="stable")
+    return order, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers of 64 bits as their first, second ... bytes, which compress well where most are small."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
+def code_prices(keys: np.ndarray, n: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """The natural logarithm of the probability of each key's last byte in its context.
+
+    ``keys`` are distinct and in order and hold all that training texts have seen in
+    their contexts, ``n`` times each; ``below[c]`` is the number of training tokens
+    with codes less than c. The weights are learned on the same counts, each
+    token taken out of them before it is predicted.
+    """
+    seen = np.empty((9, len(keys)), np.float32)  # tokens in the context whose codes share the first i bits of the byte
+    for i in range(9):
+        node = keys >> np.uint64(8 - i)
+        begin = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+        seen[i] = np.repeat(np.add.reduceat(n, begin), np.diff(np.append(begin, len(keys))))
+    wide = np.where(keys >> np.uint64(16) & np.uint64(1), 0, 8)  # bits of the code after this byte
+    code = (keys & np.uint64(0xFFFF)).astype(np.int64) << wide
+
+    def bits(rows: slice | np.ndarray, less: int):
+        own, after = code[rows], wide[rows]
+        total, all_total = seen[0][rows] - less, None
+        for i in range(9):
+            low = own >> (after + 8 - i) << (after + 8 - i)
+            usual = np.maximum(below[low + (1 << (after + 8 - i))] - below[low] - less, 0).astype(np.float32)
+            if i:
+                part = seen[i][rows] - less
+                odds = (usual + _PRIOR) / (all_total - usual + _PRIOR)
+                share = odds / (1 + odds)
+                rest = total - part
+                yield np.searchsorted(WORD_LEVELS, total), [np.log(odds), np.log((part + _PRIOR) / (rest + _PRIOR)), np.log((part + share) / (rest + 1 - share))]
+                total = part
+            all_total = usual
+
+    gates = Gates(len(WORD_LEVELS) + 1, 3, 0.3)
+    used = np.flatnonzero(n > 0)
+    for a in range(0, len(used), PART):
+        rows = used[a : a + PART]
+        for gate, inputs in bits(rows, 1):
+            gates.learn(gate, inputs, n[rows])
+    out = np.zeros(len(keys), np.float32)
+    for a in range(0, len(keys), PART):
+        for gate, inputs in bits(slice(a, a + PART), 0):
+            out[a : a + PART] -= np.log1p(np.exp(-gates.odds(gate, inputs)))
+    return out
+
+
+def text_scores(price: np.ndarray, follow: np.ndarray, word: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The natural logarithm of each text's probability.
 
-    For each token: its price, its share of the training tokens, its probability
-    as a known follower of the word before, that of leaving the known followers,
-    and its number; text i holds the tokens from ``rows[i]`` to ``rows[i + 1]``,
-    one at least.
+    For each token: the logarithm of its spelling's probability, its probability
+    after the word before, and its number; text i holds the tokens from
+    ``rows[i]`` to ``rows[i + 1]``, one at least.
     """
     n, sizes = len(word), np.diff(rows)
     row = np.repeat(np.arange(len(sizes)), sizes)
@@ -203,7 +311,7 @@ def text_scores(price: np.ndarray, common: np.ndarray, follow: np.ndarray, escap
     own = np.exp(price)
     totals = []
     for known in KNOWN_SHARES:
-        fresh = follow + escape * ((1 - known) * own + known * common)
+        fresh = (1 - known) * own + known * follow
         for again in REPEAT_SHARES:
             share = np.where(place > 0, again, 0)
             totals.append(np.add.reduceat(np.log(fresh + share * (repeated - fresh)), rows[:-1]))
@@ -225,61 +333,83 @@ def _tokens(column: pa.Array) -> Iterator[tuple[words.Chunk, np.ndarray, np.ndar
         yield chunk, starts, ends, rows, words.span_hashes(chunk.data, starts, ends)
 
 
-def pairs(own: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token of the texts, their ends included: a hash of the word before it, and one of both."""
-    token = np.insert(own, rows[1:], _END)
-    before = np.insert(own, rows[:-1], _START)
-    return before, words.mix(before * _STEP + token)
-
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[pa.Array, np.ndarray]]]]:
+    """Each block's number, and its texts in parts, with what is learned from.
 
-def _summed(hashes: list[np.ndarray], used: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct hashes, where each is found first, and the sum of its uses."""
-    found, first, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-    return found, first, np.bincount(which, np.concatenate(used), len(found)).astype(np.int64)
+    Blocks of texts of one size class follow each other; those of different ones are mixed.
+    """
+    waiting: dict[int, tuple[int, list]] = {}
+    for batch in batches:
+        block, train = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        for number in np.unique(block).tolist():
+            size = number % SIZES
+            if size in waiting and waiting[size][0] != number:
+                yield waiting.pop(size)
+            rows = np.flatnonzero(block == number)
+            waiting.setdefault(size, (number, []))[1].append((batch.column(2).take(pa.array(rows)), train[rows]))
+    yield from waiting.values()
 
 
 def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words and pairs of words of each block in each batch, and how often its training texts use them.
-
-    A word has its spelling, and a pair has the hash of its first word as ``before``.
-    """
-    names = ["block", "hash", "before", "word", "n"]
-    for batch in batches:
-        block = batch.column(0).to_numpy()
-        edges = np.flatnonzero(np.diff(block, prepend=block[0] - 1, append=block[-1] + 1)) if len(block) else []
-        for a, b in zip(edges[:-1], edges[1:]):
-            train = batch.column(1).slice(a, b - a).to_numpy(zero_copy_only=False).astype(bool)
-            hashes, used, spelt, befores, both, followed = [], [], [], [], [], []
-            for chunk, starts, ends, rows, own in _tokens(batch.column(2).slice(a, b - a)):
-                sizes, learned = np.diff(rows), train[chunk.first : chunk.first + len(chunk)]
-                found, first, n = _summed([own], [np.repeat(learned, sizes)])
+    """The distinct words of each block, and how often its training texts use them."""
+    for block, parts in _blocks(batches):
+        hashes, used, spelt = [], [], []
+        for texts, train in parts:
+            for chunk, starts, ends, rows, own in _tokens(texts):
+                found, first, which = np.unique(own, return_index=True, return_inverse=True)
                 hashes.append(found)
-                used.append(n)
+                used.append(np.bincount(which, np.repeat(train[chunk.first : chunk.first + len(chunk)], np.diff(rows)), len(found)))
                 data = words.LOWER[chunk.data].tobytes()
                 spelt += [data[i:j] for i, j in zip(starts[first].tolist(), ends[first].tolist())]
-                before, pair = pairs(own, rows)
-                found, first, n = _summed([pair], [np.repeat(learned, sizes + 1)])
-                befores.append(before[first])
-                both.append(found)
-                followed.append(n)
-            if spelt:
-                found, first, n = _summed(hashes, used)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(found), block[a])), pa.array(words.as_signed(found)), pa.nulls(len(found), pa.int64()),
-                     pa.array([spelt[i] for i in first.tolist()], pa.binary()), pa.array(n)], names)
-            found, first, n = _summed(both, followed)
+        if spelt:
+            found, first, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+            n = np.bincount(which, np.concatenate(used), len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block)), pa.array(words.as_signed(found)),
+                                              pa.array([spelt[i] for i in first.tolist()], pa.binary()), pa.array(n)], ["block", "hash", "word", "n"])
+
+
+def _questions(shards: int):
+    """For each block and shard: the keys of the block's pairs of words, and how often its training texts use them."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, parts in _blocks(batches):
+            keys, used = [], []
+            for texts, train in parts:
+                for chunk, _, _, rows, own in _tokens(texts):
+                    each = np.repeat(train[chunk.first : chunk.first + len(chunk)], np.diff(rows) + 1)
+                    found, n = merged(list(pair_keys(own, rows)[1:]), [each, each])
+                    keys.append(found)
+                    used.append(n)
+            found, n = merged(keys, used)
+            order, edges = by_shard(found, shards)
+            found, n = found[order], n[order].astype(np.uint64)
+            some = np.flatnonzero(np.diff(edges))
+            spans = [slice(edges[i], edges[i + 1]) for i in some]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(found), block[a])), pa.array(words.as_signed(found)), pa.array(words.as_signed(np.concatenate(befores)[first])),
-                 pa.nulls(len(found), pa.binary()), pa.array(n)], names)
+                [pa.array(np.full(len(some), block)), pa.array(some), pa.array([pack(np.diff(found[x], prepend=np.uint64(0))) for x in spans], pa.binary()),
+                 pa.array([pack(n[x]) for x in spans], pa.binary())], ["block", "shard", "keys", "counts"])
+
+    return ask
+
+
+def _answers(below: np.ndarray):
+    """Answers a shard's questions: the prices of each block's keys, in their order."""
+    def answer(asked: pa.Table) -> pa.Table:
+        keys = [np.cumsum(unpack(k), dtype=np.uint64) for k in asked.column("keys").to_pylist()]
+        found, n = merged(keys, [unpack(c) for c in asked.column("counts").to_pylist()])
+        prices = code_prices(found, n, below)
+        return pa.table({"block": asked.column("block"), "shard": asked.column("shard"),
+                         "prices": pa.array([prices[np.searchsorted(found, k)].tobytes() for k in keys], pa.binary())})
+
+    return answer
 
 
 def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bit counts of a partition's words, cut into slices."""
+    """The bit counts of a partition's words, each counted once, cut into slices."""
     total = None
     for batch in batches:
         data, starts, ends = _flat(batch.column(0))
         if len(starts):
-            own = count_bits(*spelled(data, starts, ends), batch.column(1).to_numpy())
+            own = count_bits(*spelled(data, starts, ends), np.ones(len(starts)))
             total = own if total is None else total + own
     if total is not None:
         slices = total.reshape(-1, 1 << 16)
@@ -296,7 +426,7 @@ def _add(table: pa.Table) -> pa.Table:
 def _bit_counts(vocabulary: DataFrame) -> np.ndarray:
     """Sum the tables of all partitions, first in groups, so that no task gets more than a part of them."""
     kind = "slice long, counts binary"
-    parts = vocabulary.where("n > 0").select("word", "n").mapInArrow(_tables, kind)
+    parts = vocabulary.where("n > 0").select("word").mapInArrow(_tables, kind)
     some = parts.withColumn("part", F.spark_partition_id() % 16).groupBy("slice", "part").applyInArrow(_add, kind)
     out = np.zeros((len(ORDERS) * 2 * _SLOTS >> 16, 1 << 16), np.float32)
     for r in some.groupBy("slice").applyInArrow(_add, kind).toLocalIterator():  # tables have a fixed size
@@ -304,76 +434,29 @@ def _bit_counts(vocabulary: DataFrame) -> np.ndarray:
     return out
 
 
-def _estimates(mass: Column, left: Column, kinds: Column) -> list[Column]:
-    """Log-odds that the next word is among followers seen ``mass`` times, of ``left`` times and ``kinds`` words not ruled out yet.
+def _fit_spelling(vocabulary: DataFrame) -> Mixer:
+    """A mixer whose weights are learned from all words of the training texts.
 
-    By the counts alone, and with as many chances for a new word as there are distinct ones.
+    Each task learns from its own words; the mean of their weights counts each by
+    its curvature, that is, by how much it has learned.
     """
-    return [F.log((mass + _PRIOR) / (left - mass + _PRIOR)), F.log((mass + _PRIOR) / (left - mass + kinds + _PRIOR))]
-
-
-def _gate(n: Column) -> Column:
-    return sum((F.when(n >= least, 1).otherwise(0) for least in FOLLOWER_LEVELS[1:]), F.lit(0))
-
-
-def fit_decisions(gate: np.ndarray, inputs: np.ndarray, taken: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Weights of the estimates, and a constant, for each group of decisions, by Newton's method."""
-    out = np.tile([0.5] * (inputs.shape[1]) + [0.0], (len(FOLLOWER_LEVELS), 1))
-    start = out[0].copy()
-    x = np.column_stack([inputs, np.ones(len(inputs))])
-    for g in range(len(out)):
-        own, y, each = x[gate == g], taken[gate == g], weight[gate == g]
-
-        def loss(w: np.ndarray) -> float:
-            return float((each * np.logaddexp(0, np.where(y == 1, -1, 1) * (own @ w))).sum() + ((w - start) ** 2).sum() / 2)
-
-        for _ in range(30):
-            p = 1 / (1 + np.exp(-np.clip(own @ out[g], -30, 30)))
-            slope = own.T @ (each * (y - p)) - (out[g] - start)
-            step = np.linalg.solve((own * (each * p * (1 - p))[:, None]).T @ own + np.eye(len(start)), slope)
-            while loss(out[g] + step) > loss(out[g]) and np.abs(step).max() > 1e-6:
-                step /= 2
-            out[g] += step
-            if np.abs(step).max() < 1e-6:
-                break
-    return out
-
+    mixer = Mixer(_bit_counts(vocabulary))
+    counts = vocabulary.sparkSession.sparkContext.broadcast(mixer.counts)  # of a fixed size
 
-def _followers(pair_counts: DataFrame) -> DataFrame:
-    """What follows each word in training texts, by frequency.
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, gates = Mixer(counts.value), Gates(GATES, len(ORDERS), 0.3)
+        for batch in batches:
+            own.learn(gates, *spelled(*_flat(batch.column(0))))
+        pull = (gates.curvature @ gates.weights[..., None])[..., 0]
+        sums = np.concatenate([gates.curvature.ravel(), pull.ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["place", "value"])
 
-    For each word ``before`` and frequency ``n``: the probability ``follow`` of each
-    follower seen so often, and ``escape``, that of none of the known followers.
-    Frequency 0 stands for all other words.
-    """
-    # A word has few distinct frequencies of followers, however many followers it has.
-    levels = pair_counts.where("n > 0").groupBy("before", "n").agg(F.count("*").alias("m"))
-    down = Window.partitionBy("before").orderBy(F.desc("n"))
-    rest = down.rowsBetween(0, Window.unboundedFollowing)
-    levels = levels.select("before", "n", "m", (F.col("n") * F.col("m")).alias("mass"), F.sum(F.col("n") * F.col("m")).over(rest).alias("left"),
-                           F.sum("m").over(rest).alias("kinds"), F.when(F.lead("n").over(down) == F.col("n") - 1, F.lead("m").over(down)).otherwise(0).alias("below")).checkpoint()
-    n, m, mass, left, kinds = (F.col(c) for c in ("n", "m", "mass", "left", "kinds"))
-
-    def event(level: Column, taken: int, weight: Column, *counts: Column) -> Column:
-        # Log-odds in steps of a quarter, so that the sums over all pairs are few.
-        return F.struct(_gate(level).alias("gate"), *(F.round(4 * x).cast("int").alias(f"x{i}") for i, x in enumerate(_estimates(*counts))),
-                        F.lit(taken).alias("taken"), weight.cast("double").alias("weight"))
-
-    # Each occurrence is taken out of the counts before it is predicted: its word then belongs to the next lower frequency.
-    events = F.array(
-        F.when(left > mass, event(n, 0, left - mass, mass, left - 1, kinds)),
-        F.when(m > 1, event(n, 0, mass, mass - n, left - 1, kinds)),
-        F.when(n > 1, event(n - 1, 1, mass, (F.col("below") + 1) * (n - 1), left - mass + n - 1, kinds - m + 1)))
-    sums = levels.select(F.explode(events).alias("e")).where("e IS NOT NULL").select("e.*").groupBy("gate", "x0", "x1", "taken").agg(F.sum("weight").alias("weight")).toPandas()
-    weights = fit_decisions(sums["gate"].to_numpy(), sums[["x0", "x1"]].to_numpy(float) / 4, sums["taken"].to_numpy(), sums["weight"].to_numpy(float))
-
-    own = F.array(*(F.array(*map(F.lit, w)) for w in weights.tolist()))[_gate(n)]
-    odds = sum((own[i] * x for i, x in enumerate(_estimates(mass, left, kinds))), own[2])
-    no = -F.log1p(F.exp(F.least(odds, F.lit(30.0))))  # logarithm of the chance that the decision is against
-    decided = levels.select("before", "n", "m", F.greatest(F.least(odds, F.lit(30.0)), F.lit(-30.0)).alias("odds"), no.alias("no"))
-    decided = decided.select("before", "n", (F.exp(F.sum("no").over(down) + F.col("odds")) / F.col("m")).alias("follow"),
-                             F.exp(F.sum("no").over(Window.partitionBy("before"))).alias("escape"))
-    return decided.unionByName(decided.groupBy("before").agg(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("follow"), F.first("escape").alias("escape")))
+    learned = vocabulary.where("n > 0").select("word").mapInArrow(learn, "place long, value double")
+    sums = learned.groupBy("place").agg(F.sum("value").alias("value")).orderBy("place").toPandas()["value"].to_numpy(float)
+    if len(sums):
+        size = GATES * len(ORDERS)
+        mixer.weights = np.linalg.solve(sums[:-size].reshape(GATES, len(ORDERS), -1), sums[-size:].reshape(GATES, -1, 1))[..., 0]
+    return mixer
 
 
 def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -396,52 +479,62 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
         return spark.read.parquet(path)
 
     # Ids count a partition's rows, so a block is a run of neighbouring rows and needs no shuffle to be named.
-    rows = documents.select(
-        F.expr(f"monotonically_increasing_id() div {BLOCK_ROWS}").alias("block"), F.coalesce(training, F.lit(False)).alias("train"),
-        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.col(id_col).alias("id"))
-    used = stored(rows.select("block", "train", "text").mapInArrow(_block_words, "block long, hash long, before long, word binary, n long"), "block-words")
-    vocabulary = stored(used.where("before IS NULL").groupBy("hash").agg(F.first("word").alias("word"), F.sum("n").alias("n")), "vocabulary")
+    # Each doubling of a text's size halves the rows of its block, which bounds a block's bytes.
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    size = F.least(F.ceil(F.log2(F.greatest(F.octet_length(text) / USUAL_BYTES, F.lit(1.0)))), F.lit(SIZES - 1)).cast("int")
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.coalesce(training, F.lit(False)).alias("train"), text.alias("text"),
+                            size.alias("size"), F.col(id_col).alias("id"))
+    rows = rows.select(F.expr(f"(row div shiftright({BLOCK_ROWS}, size)) * {SIZES} + size").alias("block"), "train", "text", "id")
+    used = stored(rows.select("block", "train", "text").mapInArrow(_block_words, "block long, hash long, word binary, n long"), "block-words")
+    vocabulary = stored(used.groupBy("hash").agg(F.first("word").alias("word"), F.sum("n").alias("n")), "vocabulary")
     texts = documents.where(training).count()
     sums = vocabulary.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
     total, distinct = (sums["n"] or 0) + texts, sums["v"] + (texts > 0)
 
-    mixer = Mixer(_bit_counts(vocabulary))
-    sample = vocabulary.where("n > 0").orderBy("hash").limit(MIXER_WORDS).select("word", "n").toPandas()
-    if len(sample):
-        data, starts, ends = _flat(pa.array(sample["word"], pa.binary()))
-        weight = np.minimum(sample["n"].to_numpy(), 30)
-        for rate in (0.5, 0.2):
-            mixer.learn(*spelled(data, starts, ends), weight, rate)
+    mixer = _fit_spelling(vocabulary)
     end_price = float(mixer.price(np.array([32], np.uint8), np.zeros(1, np.int64))[0])
     model = spark.sparkContext.broadcast((mixer.log_odds, mixer.level, mixer.weights))  # of a fixed size
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready = Mixer.of(*model.value)
         for batch in batches:
-            text, first = spelled(*_flat(batch.column(1)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ready.price(text, first)), batch.column(2)], ["hash", "price", "n"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ready.price(*spelled(*_flat(batch.column(1))))), batch.column(2)], ["hash", "price", "n"])
+
+    # There are 2**16 codes, whatever the vocabulary.
+    codes = vocabulary.where("n > 0").groupBy(F.shiftrightunsigned("hash", 48).alias("code")).agg(F.sum("n").alias("n")).toPandas()
+    usual = np.bincount(codes["code"].to_numpy(np.int64), codes["n"].to_numpy(float), 1 << 16)
+    usual[int(_END >> np.uint64(48))] += texts
+    below = np.append(0, np.cumsum(usual))
+    shards = 1 + total // SHARD_TOKENS
 
     priced = vocabulary.select("hash", "word", "n").mapInArrow(price, "hash long, price double, n long")
-    pair_counts = stored(used.where("before IS NOT NULL").groupBy("hash").agg(F.first("before").alias("before"), F.sum("n").alias("n")), "pairs")
-    followers = pair_counts.join(_followers(pair_counts), ["before", "n"], "left").select(
-        "hash", F.coalesce("escape", F.lit(1.0)).alias("price"), F.lit(0).cast("long").alias("n"), F.coalesce("follow", F.lit(0.0)).alias("follow"))
-    # A word has its price and count; a pair has its chance of no known follower in the price's place.
-    looked_up = used.select("block", "hash").join(priced.withColumn("follow", F.lit(0.0)).unionByName(followers), "hash")
+    answers = rows.select("block", "train", "text").mapInArrow(_questions(shards), "block long, shard long, keys binary, counts binary").groupBy(
+        "shard").applyInArrow(_answers(below), "block long, shard long, prices binary")
+    looked_up = used.select("block", "hash").join(priced, "hash").unionByName(answers, allowMissingColumns=True)
 
     def score(texts_of: pa.Table, found: pa.Table) -> pa.Table:
-        keys, prices, counts, follow = (found.column(c).to_numpy() for c in ("hash", "price", "n", "follow"))
+        known = found.filter(found.column("shard").is_null())
+        keys, prices, counts = (known.column(c).to_numpy() for c in ("hash", "price", "n"))
         keys = keys.view(np.uint64)
         order = np.argsort(keys)
-        keys, prices, counts, follow = keys[order], np.append(prices[order], end_price), np.append(counts[order], texts), follow[order]
+        keys, prices, counts = keys[order], np.append(prices[order], end_price), np.append(counts[order], texts)
         base = np.log10((counts + 1) / (total + distinct + 1))
+        within = counts / np.maximum(1, usual[np.append(keys, _END) >> np.uint64(48)])  # the word's share of its code
+
+        parts = [(len(chunk), np.diff(chunk.offsets), bounds, own) for part in texts_of.column("text").chunks for chunk, _, _, bounds, own in _tokens(part)]
+        asked = np.unique(np.concatenate([np.unique(np.concatenate(pair_keys(own, bounds)[1:])) for _, _, bounds, own in parts]))
+        answered = found.filter(found.column("shard").is_valid()).sort_by("shard").column("prices").to_pylist()
+        code = np.empty(len(asked), np.float32)
+        code[by_shard(asked, shards)[0]] = np.frombuffer(b"".join(answered), np.float32)
         out = []
-        for chunk, _, _, bounds, own in (x for part in texts_of.column("text").chunks for x in _tokens(part)):
+        for n, sizes, bounds, own in parts:
             token = np.insert(np.searchsorted(keys, own), bounds[1:], len(keys))
-            edges = bounds + np.arange(len(chunk) + 1)
-            pair = np.searchsorted(keys, pairs(own, bounds)[1])
-            total_score = text_scores(prices[token], counts[token] / max(1, total), follow[pair], prices[pair], token, edges) / np.log(10)
+            edges = bounds + np.arange(n + 1)
+            _, first, second = pair_keys(own, bounds)
+            follow = np.exp(code[np.searchsorted(asked, first)] + code[np.searchsorted(asked, second)]) * within[token]
+            total_score = text_scores(prices[token], follow, token, edges) / np.log(10)
             out.append((np.diff(edges), np.add.reduceat((counts[token] > 0).astype(np.int64), edges[:-1]),
-                        np.add.reduceat(base[token], edges[:-1]), total_score, -total_score * np.log2(10) / (np.diff(chunk.offsets) + 1)))
+                        np.add.reduceat(base[token], edges[:-1]), total_score, -total_score * np.log2(10) / (sizes + 1)))
         columns = [np.concatenate(c) for c in zip(*out)]
         return pa.table([texts_of.column("id"), *columns], ["id", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"])
 

@@ -286,14 +286,23 @@ def test_context_mixing_reads_words_in_order(spark):
     assert all(got[200 + i] > got[220 + i] + 50 for i in range(20))
 
 
-def test_follower_probabilities_add_up_to_one(spark):
-    rows = [(b, n) for b, counts in enumerate([[9, 4, 4, 1, 1, 1], [1], [2, 1], [300, 1, 1]]) for n in counts] + [(0, 0), (7, 0)]
-    got = collections.defaultdict(dict)
-    for r in context_mixing._followers(spark.createDataFrame(rows, "before long, n long")).collect():
-        got[r["before"]][r["n"]] = (r["follow"], r["escape"])
-    assert set(got) == {0, 1, 2, 3}
-    for before, own in got.items():
-        assert sum(own[n][0] for b, n in rows if b == before) + own[0][1] == pytest.approx(1)
+def test_code_probabilities_add_up_to_one():
+    """Over all bytes that a context's codes can go on with, seen or not, the probabilities add up to 1."""
+    rng = np.random.default_rng(3)
+    usual = rng.integers(0, 50, 1 << 16)
+    context = np.array([5 << 17, 9 << 17, 9 << 17 | 1 << 16 | 77 << 8, 12 << 17 | 1 << 16 | 3 << 8], np.uint64)
+    keys = (context[:, None] | np.arange(256, dtype=np.uint64)).ravel()
+    n = np.where(rng.random(len(keys)) < 0.05, rng.integers(1, 40, len(keys)), 0)
+    n[:256] = 0
+    prices = context_mixing.code_prices(keys, n, np.append(0, np.cumsum(usual)))
+    assert np.exp(prices).reshape(4, 256).sum(axis=1) == pytest.approx(np.ones(4), rel=1e-3)
+    assert prices[n > 20].min() > prices[(n == 0) & (keys >> np.uint64(17) == 9)].mean()
+
+
+def test_packed_numbers_read_back():
+    numbers = np.array([0, 1, 255, 256, 2**63 + 5, 2**64 - 1], np.uint64)
+    assert (context_mixing.unpack(context_mixing.pack(numbers)) == numbers).all()
+    assert not len(context_mixing.unpack(context_mixing.pack(numbers[:0])))
 
 
 def test_prices_add_up_to_one():
