@@ -11,11 +11,11 @@ The counts behind the word before are as many as the corpus has pairs of words,
 so they are held nowhere as a whole. Each context belongs to a shard, picked by its
 hash. A block of texts asks each shard once for each distinct pair, and tells
 it in the same message how often training texts use the pair. A context's codes are
-asked for in two steps of a byte, so that the followers of a very frequent word
-are spread over many shards.
+asked for in two steps, so that the followers of a very frequent word are spread
+over many shards. Counts of words are asked for in the same way.
 
 New words are spelled: their bytes are predicted bit by bit from hashed contexts
-of one to five bytes, learned from the distinct words of the training texts.
+of one to four bytes, learned from the distinct words of the training texts.
 
 Last, the price is refined within each text: experts give different shares of
 the probability to spelling and to words seen earlier in the text, and compete
@@ -29,6 +29,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ from pipewright.llm import words
 from pipewright.session import ensure_checkpoint_dir, scratch_path
 
 #: Bytes of context of each predictor.
-ORDERS = (1, 2, 3, 5)
+ORDERS = (1, 2, 4)
 SLOT_BITS = 20
 #: Observations in a context that make up its level of confidence.
 LEVELS = np.array([0.5, 2.5, 12.5])
@@ -50,8 +51,10 @@ BLOCK_ROWS = 4096
 USUAL_BYTES = 1 << 14
 #: Size classes of texts; in the last one, each text is a block.
 SIZES = BLOCK_ROWS.bit_length()
-#: Training tokens for each shard of the contexts.
-SHARD_TOKENS = 1 << 21
+#: Bytes of text for each shard of the counts.
+SHARD_BYTES = 1 << 24
+#: Bits of a word's code that are asked for first, and then.
+STEPS = (6, 10)
 #: Observations behind a bit that make up its level of confidence, for words.
 WORD_LEVELS = np.array([0.5, 1.5, 2.5, 4.5, 8.5, 16.5, 64.5], np.float32)
 #: Bytes of words, and distinct pairs of words, that are priced at a time.
@@ -131,14 +134,14 @@ class Gates:
         """One step for some bits, each seen ``n`` times."""
         chance = 1 / (1 + np.exp(-self.odds(gate, inputs)))
         error = (1 - chance) if n is None else (1 - chance) * n
-        slope = np.stack([np.bincount(gate, error * x, len(self.weights)) for x in inputs], axis=1)
-        for i, x in enumerate(inputs):
-            scaled = error * chance * x
-            for j, y in enumerate(inputs[: i + 1]):
-                more = np.bincount(gate, scaled * y, len(self.weights))
-                self.curvature[:, i, j] += more
-                if i != j:
-                    self.curvature[:, j, i] += more
+        order = np.argsort(gate.astype(np.uint8), kind="stable")
+        edges = np.searchsorted(gate[order], np.arange(len(self.weights) + 1))
+        x, error, scaled = np.stack(inputs, axis=1)[order], error[order], (error * chance)[order]
+        slope = np.zeros_like(self.weights)
+        for g in np.flatnonzero(np.diff(edges)):
+            own = slice(edges[g], edges[g + 1])
+            slope[g] = error[own] @ x[own]
+            self.curvature[g] += (x[own] * scaled[own, None]).T @ x[own]
         self.weights += np.linalg.solve(self.curvature, slope[..., None])[..., 0]
 
 
@@ -200,29 +203,28 @@ class Mixer:
             part, own = text[first[a] : ends[b - 1]], first[a:b] - first[a]
             hashes = contexts(part, own)
             for node, bit in _bits(part.astype(np.int64)):
-                seen = []
+                inputs, levels = [], []
                 for k in range(len(ORDERS)):
-                    n = self.counts[k][slots(hashes[k], node)]
-                    n[np.arange(len(n)), bit] -= 1
-                    seen.append(np.maximum(n, 0))
-                inputs = [np.where(bit == 1, 1, -1) * np.log((n[:, 1] + _PRIOR) / (n[:, 0] + _PRIOR)) for n in seen]
-                levels = [np.searchsorted(LEVELS, n.sum(axis=1)) for n in seen[-2:]]
+                    n = self.counts[k].view(np.complex64).ravel()[slots(hashes[k], node)]  # both counts in one look-up
+                    came, other = np.where(bit == 1, n.imag, n.real) - 1, np.where(bit == 1, n.real, n.imag)
+                    inputs.append(np.log((came + _PRIOR) / (other + _PRIOR)))
+                    levels.append(np.searchsorted(LEVELS, came + other))
+                levels = levels[-2:]
                 gates.learn(levels[1] * (len(LEVELS) + 1) + levels[0], inputs)
             a = b
 
 
-def pair_keys(own: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token of the texts, their ends included: its hash, and the keys of its code's two bytes.
+def pair_keys(own: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of the texts, their ends included: the keys of its code's two steps after the word before it.
 
-    A key is a hash of the context in 47 bits, the number of the byte in one, and the
-    code up to that byte in 16.
+    A key is a hash of the context in 47 bits, the number of the step in one, and the
+    code up to that step in 16.
     """
-    token = np.insert(own, rows[1:], _END)
+    code = np.insert(own, rows[1:], _END) >> np.uint64(48)
     before = np.insert(own, rows[:-1], _START)
-    code = token >> np.uint64(48)
-    high = code >> np.uint64(8)
+    high = code >> np.uint64(STEPS[1])
     second = words.mix(before * _STEP + high + np.uint64(1))
-    return token, before & _CONTEXT | high, second & _CONTEXT | np.uint64(1 << 16) | code
+    return before & _CONTEXT | high, second & _CONTEXT | np.uint64(1 << 16) | code
 
 
 def merged(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -233,7 +235,7 @@ def merged(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.
 
 def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """An order of the keys by the shard of their context, and where each shard begins and ends in it."""
-    shard = words.mix(keys >> np.uint64(8)) % np.uint64(shards)
+    shard = words.mix(keys >> np.uint64(17)) % np.uint64(shards)
     order = np.argsort(shard, kind="stable")
     return order, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
 
@@ -248,42 +250,53 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 def code_prices(keys: np.ndarray, n: np.ndarray, below: np.ndarray) -> np.ndarray:
-    """The natural logarithm of the probability of each key's last byte in its context.
+    """The natural logarithm of the probability of each key's last step in its context.
 
     ``keys`` are distinct and in order and hold all that training texts have seen in
     their contexts, ``n`` times each; ``below[c]`` is the number of training tokens
-    with codes less than c. The weights are learned on the same counts, each
-    token taken out of them before it is predicted.
+    with codes less than c.
     """
-    seen = np.empty((9, len(keys)), np.float32)  # tokens in the context whose codes share the first i bits of the byte
-    for i in range(9):
-        node = keys >> np.uint64(8 - i)
+    out = np.zeros(len(keys), np.float32)
+    second = (keys >> np.uint64(16) & np.uint64(1)).astype(bool)
+    for rows, width, after in ((np.flatnonzero(~second), STEPS[0], STEPS[1]), (np.flatnonzero(second), STEPS[1], 0)):
+        if len(rows):
+            out[rows] = _step_prices(keys[rows], n[rows], below, width, after)
+    return out
+
+
+def _step_prices(keys: np.ndarray, n: np.ndarray, below: np.ndarray, width: int, after: int) -> np.ndarray:
+    """Prices of a step of ``width`` bits with ``after`` bits of the code behind it.
+
+    The mixing weights are learned on the same counts, each token taken out of
+    them before it is predicted.
+    """
+    seen = np.empty((width + 1, len(keys)), np.float32)  # tokens of the context whose codes share the first i bits of the step
+    for i in range(width + 1):
+        node = keys >> np.uint64(width - i)
         begin = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
         seen[i] = np.repeat(np.add.reduceat(n, begin), np.diff(np.append(begin, len(keys))))
-    wide = np.where(keys >> np.uint64(16) & np.uint64(1), 0, 8)  # bits of the code after this byte
-    code = (keys & np.uint64(0xFFFF)).astype(np.int64) << wide
+    code = (keys & np.uint64(0xFFFF)).astype(np.int64) << after
 
     def bits(rows: slice | np.ndarray, less: int):
-        own, after = code[rows], wide[rows]
-        total, all_total = seen[0][rows] - less, None
-        for i in range(9):
-            low = own >> (after + 8 - i) << (after + 8 - i)
-            usual = np.maximum(below[low + (1 << (after + 8 - i))] - below[low] - less, 0).astype(np.float32)
+        """The gate and inputs of each bit."""
+        own, total, usual_total = code[rows], None, None
+        for i in range(width + 1):
+            left = after + width - i
+            low = own >> left << left
+            usual = np.maximum(below[low + (1 << left)] - below[low] - less, 0).astype(np.float32)
+            part = seen[i][rows] - less
             if i:
-                part = seen[i][rows] - less
-                odds = (usual + _PRIOR) / (all_total - usual + _PRIOR)
-                share = odds / (1 + odds)
-                rest = total - part
+                odds = (usual + _PRIOR) / (usual_total - usual + _PRIOR)
+                share, rest = odds / (1 + odds), total - part
                 yield np.searchsorted(WORD_LEVELS, total), [np.log(odds), np.log((part + _PRIOR) / (rest + _PRIOR)), np.log((part + share) / (rest + 1 - share))]
-                total = part
-            all_total = usual
+            total, usual_total = part, usual
 
     gates = Gates(len(WORD_LEVELS) + 1, 3, 0.3)
     used = np.flatnonzero(n > 0)
     for a in range(0, len(used), PART):
         rows = used[a : a + PART]
         for gate, inputs in bits(rows, 1):
-            gates.learn(gate, inputs, n[rows])
+            gates.learn(gate, inputs, n[rows].astype(np.float32))
     out = np.zeros(len(keys), np.float32)
     for a in range(0, len(keys), PART):
         for gate, inputs in bits(slice(a, a + PART), 0):
@@ -295,8 +308,9 @@ def text_scores(price: np.ndarray, follow: np.ndarray, word: np.ndarray, rows: n
     """The natural logarithm of each text's probability.
 
     For each token: the logarithm of its spelling's probability, its probability
-    after the word before, and its number; text i holds the tokens from
-    ``rows[i]`` to ``rows[i + 1]``, one at least.
+    after the word before, which is 0 for new words only, and its number; text i
+    holds the tokens from ``rows[i]`` to ``rows[i + 1]``, one at least. Only new
+    words are spelled.
     """
     n, sizes = len(word), np.diff(rows)
     row = np.repeat(np.arange(len(sizes)), sizes)
@@ -308,7 +322,10 @@ def text_scores(price: np.ndarray, follow: np.ndarray, word: np.ndarray, rows: n
     before = np.empty(n, np.int64)  # earlier occurrences of the same word in the text
     before[order] = np.arange(n) - np.repeat(begin, np.diff(np.append(begin, n)))
     repeated = before / np.maximum(place, 1)
-    own = np.exp(price)
+    # A very long word's probability is too small for a number, so part of its logarithm is added at the end.
+    rest = np.where(follow == 0, np.minimum(price + 600, 0), 0)
+    own = np.where(follow == 0, np.exp(price - rest), 0)
+    rest = np.add.reduceat(np.where(before == 0, rest, 0), rows[:-1])
     totals = []
     for known in KNOWN_SHARES:
         fresh = (1 - known) * own + known * follow
@@ -316,15 +333,7 @@ def text_scores(price: np.ndarray, follow: np.ndarray, word: np.ndarray, rows: n
             share = np.where(place > 0, again, 0)
             totals.append(np.add.reduceat(np.log(fresh + share * (repeated - fresh)), rows[:-1]))
     best = np.max(totals, axis=0)
-    return best + np.log(np.mean([np.exp(t - best) for t in totals], axis=0))
-
-
-def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A binary column as its bytes, and each value's start and end."""
-    column = column.cast(pa.large_binary())
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
-    return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), offsets[:-1], offsets[1:]
+    return best + np.log(np.mean([np.exp(t - best) for t in totals], axis=0)) + rest
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[words.Chunk, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -350,55 +359,92 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple
     yield from waiting.values()
 
 
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each block, and how often its training texts use them."""
-    for block, parts in _blocks(batches):
-        hashes, used, spelt = [], [], []
-        for texts, train in parts:
-            for chunk, starts, ends, rows, own in _tokens(texts):
-                found, first, which = np.unique(own, return_index=True, return_inverse=True)
-                hashes.append(found)
-                used.append(np.bincount(which, np.repeat(train[chunk.first : chunk.first + len(chunk)], np.diff(rows)), len(found)))
-                data = words.LOWER[chunk.data].tobytes()
-                spelt += [data[i:j] for i, j in zip(starts[first].tolist(), ends[first].tolist())]
-        if spelt:
+def _packed(block: int, keys: np.ndarray, n: np.ndarray, shards: int, pack_keys) -> pa.RecordBatch:
+    """A block's questions: for each shard, its keys as ``pack_keys`` gives them for their places, and their training counts."""
+    order, edges = by_shard(keys, shards)
+    some = np.flatnonzero(np.diff(edges))
+    places = [order[edges[i] : edges[i + 1]] for i in some]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(some), block)), pa.array(some), pa.array([pack_keys(x) for x in places], pa.binary()),
+         pa.array([pack(n[x].astype(np.uint64)) for x in places], pa.binary())], ["block", "shard", "keys", "counts"])
+
+
+def _ask_words(shards: int):
+    """Questions for the counts of each block's distinct words; a key is the word's spelling and a space."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, parts in _blocks(batches):
+            hashes, used, spelt = [], [], []
+            for texts, train in parts:
+                for chunk, starts, ends, rows, own in _tokens(texts):
+                    found, first, which = np.unique(own, return_index=True, return_inverse=True)
+                    hashes.append(found)
+                    used.append(np.bincount(which, np.repeat(train[chunk.first : chunk.first + len(chunk)], np.diff(rows)), len(found)))
+                    data = words.LOWER[chunk.data].tobytes()
+                    spelt += [data[i:j] for i, j in zip(starts[first].tolist(), ends[first].tolist())]
             found, first, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-            n = np.bincount(which, np.concatenate(used), len(found)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block)), pa.array(words.as_signed(found)),
-                                              pa.array([spelt[i] for i in first.tolist()], pa.binary()), pa.array(n)], ["block", "hash", "word", "n"])
+            yield _packed(block, found, np.bincount(which, np.concatenate(used), len(found)), shards,
+                          lambda places: b" ".join([*(spelt[i] for i in first[places].tolist()), b""]))
+
+    return ask
 
 
-def _questions(shards: int):
-    """For each block and shard: the keys of the block's pairs of words, and how often its training texts use them."""
+def _ask_pairs(shards: int):
+    """Questions for the prices of each block's distinct pairs of words."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, parts in _blocks(batches):
             keys, used = [], []
             for texts, train in parts:
                 for chunk, _, _, rows, own in _tokens(texts):
                     each = np.repeat(train[chunk.first : chunk.first + len(chunk)], np.diff(rows) + 1)
-                    found, n = merged(list(pair_keys(own, rows)[1:]), [each, each])
+                    found, n = merged(list(pair_keys(own, rows)), [each, each])
                     keys.append(found)
                     used.append(n)
             found, n = merged(keys, used)
-            order, edges = by_shard(found, shards)
-            found, n = found[order], n[order].astype(np.uint64)
-            some = np.flatnonzero(np.diff(edges))
-            spans = [slice(edges[i], edges[i + 1]) for i in some]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(some), block)), pa.array(some), pa.array([pack(np.diff(found[x], prepend=np.uint64(0))) for x in spans], pa.binary()),
-                 pa.array([pack(n[x]) for x in spans], pa.binary())], ["block", "shard", "keys", "counts"])
+            yield _packed(block, found, n, shards, lambda places: pack(np.diff(found[places], prepend=np.uint64(0))))
 
     return ask
 
 
-def _answers(below: np.ndarray):
-    """Answers a shard's questions: the prices of each block's keys, in their order."""
+def _spelt(joined: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words that are each followed by a space: their bytes, where each starts, and their hashes."""
+    text = np.frombuffer(joined, np.uint8)
+    ends = np.flatnonzero(text == 32)
+    first = np.append(0, ends + 1)[:-1]
+    return text, first, words.span_hashes(text, first, ends)
+
+
+def _count_words(asked: pa.Table) -> pa.Table:
+    """Answers a shard's questions about words, and adds a row without a block: its training words and their counts."""
+    spelt = [_spelt(k) for k in asked.column("keys").to_pylist()]
+    hashes = np.concatenate([h for _, _, h in spelt])
+    found, place, which = np.unique(hashes, return_index=True, return_inverse=True)
+    n = np.bincount(which, np.concatenate([unpack(c) for c in asked.column("counts").to_pylist()]), len(found)).astype(np.uint64)
+    answers = [pack(x) for x in np.split(n[which], np.cumsum([len(h) for _, _, h in spelt])[:-1])]
+    every = b"".join(asked.column("keys").to_pylist()).split(b" ")
+    learned = np.flatnonzero(n)
+    return pa.table({"block": pa.array([*asked.column("block").to_pylist(), None], pa.int64()), "shard": pa.array([*asked.column("shard").to_pylist(), None], pa.int64()),
+                     "words": pa.array([None] * len(answers) + [b" ".join([*(every[i] for i in place[learned].tolist()), b""])], pa.binary()),
+                     "data": pa.array([*answers, pack(n[learned])], pa.binary())})
+
+
+def _code_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each code of a shard's words: the number of its training tokens and of its distinct words."""
+    for batch in batches:
+        for joined, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            code = (_spelt(joined)[2] >> np.uint64(48)).astype(np.int64)
+            kinds, n = np.bincount(code, minlength=1 << 16), np.bincount(code, unpack(counts), 1 << 16).astype(np.int64)
+            some = np.flatnonzero(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(n[some]), pa.array(kinds[some])], ["code", "n", "kinds"])
+
+
+def _price_pairs(below: np.ndarray):
+    """Answers a shard's questions about pairs: the prices of each block's keys, in their order."""
     def answer(asked: pa.Table) -> pa.Table:
         keys = [np.cumsum(unpack(k), dtype=np.uint64) for k in asked.column("keys").to_pylist()]
         found, n = merged(keys, [unpack(c) for c in asked.column("counts").to_pylist()])
-        prices = code_prices(found, n, below)
+        prices = code_prices(found, n, below).astype(np.float16)
         return pa.table({"block": asked.column("block"), "shard": asked.column("shard"),
-                         "prices": pa.array([prices[np.searchsorted(found, k)].tobytes() for k in keys], pa.binary())})
+                         "data": pa.array([prices[np.searchsorted(found, k)].tobytes() for k in keys], pa.binary())})
 
     return answer
 
@@ -407,10 +453,11 @@ def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bit counts of a partition's words, each counted once, cut into slices."""
     total = None
     for batch in batches:
-        data, starts, ends = _flat(batch.column(0))
-        if len(starts):
-            own = count_bits(*spelled(data, starts, ends), np.ones(len(starts)))
-            total = own if total is None else total + own
+        for joined in batch.column(0).to_pylist():
+            text, first, _ = _spelt(joined)
+            if len(first):
+                own = count_bits(text, first, np.ones(len(first)))
+                total = own if total is None else total + own
     if total is not None:
         slices = total.reshape(-1, 1 << 16)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(slices))), pa.array([s.tobytes() for s in slices], pa.binary())], ["slice", "counts"])
@@ -426,7 +473,7 @@ def _add(table: pa.Table) -> pa.Table:
 def _bit_counts(vocabulary: DataFrame) -> np.ndarray:
     """Sum the tables of all partitions, first in groups, so that no task gets more than a part of them."""
     kind = "slice long, counts binary"
-    parts = vocabulary.where("n > 0").select("word").mapInArrow(_tables, kind)
+    parts = vocabulary.select("words").mapInArrow(_tables, kind)
     some = parts.withColumn("part", F.spark_partition_id() % 16).groupBy("slice", "part").applyInArrow(_add, kind)
     out = np.zeros((len(ORDERS) * 2 * _SLOTS >> 16, 1 << 16), np.float32)
     for r in some.groupBy("slice").applyInArrow(_add, kind).toLocalIterator():  # tables have a fixed size
@@ -446,12 +493,13 @@ def _fit_spelling(vocabulary: DataFrame) -> Mixer:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, gates = Mixer(counts.value), Gates(GATES, len(ORDERS), 0.3)
         for batch in batches:
-            own.learn(gates, *spelled(*_flat(batch.column(0))))
+            for joined in batch.column(0).to_pylist():
+                own.learn(gates, *_spelt(joined)[:2])
         pull = (gates.curvature @ gates.weights[..., None])[..., 0]
         sums = np.concatenate([gates.curvature.ravel(), pull.ravel()])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["place", "value"])
 
-    learned = vocabulary.where("n > 0").select("word").mapInArrow(learn, "place long, value double")
+    learned = vocabulary.select("words").mapInArrow(learn, "place long, value double")
     sums = learned.groupBy("place").agg(F.sum("value").alias("value")).orderBy("place").toPandas()["value"].to_numpy(float)
     if len(sums):
         size = GATES * len(ORDERS)
@@ -485,60 +533,58 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.coalesce(training, F.lit(False)).alias("train"), text.alias("text"),
                             size.alias("size"), F.col(id_col).alias("id"))
     rows = rows.select(F.expr(f"(row div shiftright({BLOCK_ROWS}, size)) * {SIZES} + size").alias("block"), "train", "text", "id")
-    used = stored(rows.select("block", "train", "text").mapInArrow(_block_words, "block long, hash long, word binary, n long"), "block-words")
-    vocabulary = stored(used.groupBy("hash").agg(F.first("word").alias("word"), F.sum("n").alias("n")), "vocabulary")
-    texts = documents.where(training).count()
-    sums = vocabulary.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
-    total, distinct = (sums["n"] or 0) + texts, sums["v"] + (texts > 0)
-
-    mixer = _fit_spelling(vocabulary)
-    end_price = float(mixer.price(np.array([32], np.uint8), np.zeros(1, np.int64))[0])
-    model = spark.sparkContext.broadcast((mixer.log_odds, mixer.level, mixer.weights))  # of a fixed size
-
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready = Mixer.of(*model.value)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ready.price(*spelled(*_flat(batch.column(1))))), batch.column(2)], ["hash", "price", "n"])
+    size = documents.agg(F.sum(F.octet_length(text)).alias("bytes"), F.count_if(F.coalesce(training, F.lit(False))).alias("texts")).first()
+    texts, shards = size["texts"], 1 + (size["bytes"] or 0) // SHARD_BYTES
+    blocks, questions = rows.select("block", "train", "text"), "block long, shard long, keys binary, counts binary"
+    counted = stored(blocks.mapInArrow(_ask_words(shards), questions).groupBy("shard").applyInArrow(
+        _count_words, "block long, shard long, words binary, data binary"), "word-counts")
+    vocabulary = counted.where("block IS NULL").select("words", "data")
 
     # There are 2**16 codes, whatever the vocabulary.
-    codes = vocabulary.where("n > 0").groupBy(F.shiftrightunsigned("hash", 48).alias("code")).agg(F.sum("n").alias("n")).toPandas()
+    codes = vocabulary.mapInArrow(_code_counts, "code long, n long, kinds long").groupBy("code").agg(F.sum("n").alias("n"), F.sum("kinds").alias("kinds")).toPandas()
+    total, distinct = int(codes["n"].sum()) + texts, int(codes["kinds"].sum()) + (texts > 0)
     usual = np.bincount(codes["code"].to_numpy(np.int64), codes["n"].to_numpy(float), 1 << 16)
     usual[int(_END >> np.uint64(48))] += texts
     below = np.append(0, np.cumsum(usual))
-    shards = 1 + total // SHARD_TOKENS
 
-    priced = vocabulary.select("hash", "word", "n").mapInArrow(price, "hash long, price double, n long")
-    answers = rows.select("block", "train", "text").mapInArrow(_questions(shards), "block long, shard long, keys binary, counts binary").groupBy(
-        "shard").applyInArrow(_answers(below), "block long, shard long, prices binary")
-    looked_up = used.select("block", "hash").join(priced, "hash").unionByName(answers, allowMissingColumns=True)
+    mixer = _fit_spelling(vocabulary)
+    model = spark.sparkContext.broadcast((mixer.log_odds, mixer.level, mixer.weights))  # of a fixed size
+    priced = blocks.mapInArrow(_ask_pairs(shards), questions).groupBy("shard").applyInArrow(_price_pairs(below), "block long, shard long, data binary")
+    answers = counted.where("block IS NOT NULL").select("block", "shard", "data", F.lit(False).alias("pairs")).unionByName(priced.withColumn("pairs", F.lit(True)))
 
     def score(texts_of: pa.Table, found: pa.Table) -> pa.Table:
-        known = found.filter(found.column("shard").is_null())
-        keys, prices, counts = (known.column(c).to_numpy() for c in ("hash", "price", "n"))
-        keys = keys.view(np.uint64)
-        order = np.argsort(keys)
-        keys, prices, counts = keys[order], np.append(prices[order], end_price), np.append(counts[order], texts)
+        parts = [x for part in texts_of.column("text").chunks for x in _tokens(part)]
+        found = found.sort_by("shard")
+        about_words, about_pairs = (found.filter(pc.equal(found.column("pairs"), x)).column("data").to_pylist() for x in (False, True))
+        keys = np.unique(np.concatenate([np.unique(own) for *_, own in parts]))
+        counts = np.zeros(len(keys) + 1, np.int64)
+        counts[by_shard(keys, shards)[0]] = np.concatenate([unpack(x) for x in about_words] or [keys])
+        counts[-1] = texts
+        pairs = np.unique(np.concatenate([np.unique(np.concatenate(pair_keys(own, bounds))) for *_, bounds, own in parts]))
+        code = np.empty(len(pairs))
+        code[by_shard(pairs, shards)[0]] = np.frombuffer(b"".join(about_pairs), np.float16)
         base = np.log10((counts + 1) / (total + distinct + 1))
         within = counts / np.maximum(1, usual[np.append(keys, _END) >> np.uint64(48)])  # the word's share of its code
+        speller, prices = Mixer.of(*model.value), np.zeros(len(keys) + 1)
+        prices[-1] = speller.price(np.array([32], np.uint8), np.zeros(1, np.int64))[0]
 
-        parts = [(len(chunk), np.diff(chunk.offsets), bounds, own) for part in texts_of.column("text").chunks for chunk, _, _, bounds, own in _tokens(part)]
-        asked = np.unique(np.concatenate([np.unique(np.concatenate(pair_keys(own, bounds)[1:])) for _, _, bounds, own in parts]))
-        answered = found.filter(found.column("shard").is_valid()).sort_by("shard").column("prices").to_pylist()
-        code = np.empty(len(asked), np.float32)
-        code[by_shard(asked, shards)[0]] = np.frombuffer(b"".join(answered), np.float32)
         out = []
-        for n, sizes, bounds, own in parts:
-            token = np.insert(np.searchsorted(keys, own), bounds[1:], len(keys))
-            edges = bounds + np.arange(n + 1)
-            _, first, second = pair_keys(own, bounds)
-            follow = np.exp(code[np.searchsorted(asked, first)] + code[np.searchsorted(asked, second)]) * within[token]
+        for chunk, starts, ends, bounds, own in parts:
+            word = np.searchsorted(keys, own)
+            new, first = np.unique(np.where(counts[word] == 0, word, -1), return_index=True)
+            new, first = new[new >= 0], first[new >= 0]
+            if len(new):
+                prices[new] = speller.price(*spelled(chunk.data, starts[first], ends[first]))
+            token = np.insert(word, bounds[1:], len(keys))
+            edges = bounds + np.arange(len(chunk) + 1)
+            follow = np.exp(sum(code[np.searchsorted(pairs, k)] for k in pair_keys(own, bounds))) * within[token]
             total_score = text_scores(prices[token], follow, token, edges) / np.log(10)
             out.append((np.diff(edges), np.add.reduceat((counts[token] > 0).astype(np.int64), edges[:-1]),
-                        np.add.reduceat(base[token], edges[:-1]), total_score, -total_score * np.log2(10) / (sizes + 1)))
+                        np.add.reduceat(base[token], edges[:-1]), total_score, -total_score * np.log2(10) / (np.diff(chunk.offsets) + 1)))
         columns = [np.concatenate(c) for c in zip(*out)]
         return pa.table([texts_of.column("id"), *columns], ["id", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"])
 
     kind = documents.schema[id_col].dataType.simpleString()
-    scored = rows.select("block", "id", "text").groupBy("block").cogroup(looked_up.groupBy("block")).applyInArrow(
+    scored = rows.select("block", "id", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"id {kind}, n_tokens long, n_known long, base_score double, score double, bits_per_byte double")
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte")

@@ -290,13 +290,15 @@ def test_code_probabilities_add_up_to_one():
     """Over all bytes that a context's codes can go on with, seen or not, the probabilities add up to 1."""
     rng = np.random.default_rng(3)
     usual = rng.integers(0, 50, 1 << 16)
-    context = np.array([5 << 17, 9 << 17, 9 << 17 | 1 << 16 | 77 << 8, 12 << 17 | 1 << 16 | 3 << 8], np.uint64)
-    keys = (context[:, None] | np.arange(256, dtype=np.uint64)).ravel()
+    first = (np.array([[5], [9]], np.uint64) << np.uint64(17)) | np.arange(64, dtype=np.uint64)
+    second = (np.array([[9 << 7 | 1 << 6 | 33], [12 << 7 | 1 << 6 | 3]], np.uint64) << np.uint64(10)) | np.arange(1024, dtype=np.uint64)
+    keys = np.sort(np.concatenate([first.ravel(), second.ravel()]))
     n = np.where(rng.random(len(keys)) < 0.05, rng.integers(1, 40, len(keys)), 0)
-    n[:256] = 0
+    n[:64] = 0
     prices = context_mixing.code_prices(keys, n, np.append(0, np.cumsum(usual)))
-    assert np.exp(prices).reshape(4, 256).sum(axis=1) == pytest.approx(np.ones(4), rel=1e-3)
-    assert prices[n > 20].min() > prices[(n == 0) & (keys >> np.uint64(17) == 9)].mean()
+    context = np.unique(keys >> np.uint64(16), return_inverse=True)[1]
+    assert np.bincount(context, np.exp(prices)) == pytest.approx(np.ones(4), rel=1e-3)
+    assert prices[n > 20].min() > prices[(n == 0) & (context == 2)].mean()
 
 
 def test_packed_numbers_read_back():
