@@ -66,7 +66,7 @@ _SALTS = words.mix(np.arange(1, len(ORDERS) + 1, dtype=np.uint64))
 _PRIOR = 0.4
 #: What stands before a text's first word and after its last one, in place of a word's hash.
 _START, _END = words.mix(np.array([1, 2], np.uint64))
-_CONTEXT = np.uint64((1 << 64) - (1 << 17))
+_CONTEXT = np.uint64((1 << 57) - (1 << 17))
 
 
 def spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -217,7 +217,7 @@ class Mixer:
 def pair_keys(own: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each token of the texts, their ends included: the keys of its code's two steps after the word before it.
 
-    A key is a hash of the context in 47 bits, the number of the step in one, and the
+    A key is a hash of the context in 40 bits, the number of the step in one, and the
     code up to that step in 16.
     """
     code = np.insert(own, rows[1:], _END) >> np.uint64(48)
@@ -227,6 +227,12 @@ def pair_keys(own: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return before & _CONTEXT | high, second & _CONTEXT | np.uint64(1 << 16) | code
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def merged(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and the sum of each one's counts."""
     found, which = np.unique(np.concatenate(keys), return_inverse=True)
@@ -275,32 +281,37 @@ def _step_prices(keys: np.ndarray, n: np.ndarray, below: np.ndarray, width: int,
         node = keys >> np.uint64(width - i)
         begin = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
         seen[i] = np.repeat(np.add.reduceat(n, begin), np.diff(np.append(begin, len(keys))))
-    code = (keys & np.uint64(0xFFFF)).astype(np.int64) << after
-
-    def bits(rows: slice | np.ndarray, less: int):
-        """The gate and inputs of each bit."""
-        own, total, usual_total = code[rows], None, None
-        for i in range(width + 1):
-            left = after + width - i
-            low = own >> left << left
-            usual = np.maximum(below[low + (1 << left)] - below[low] - less, 0).astype(np.float32)
-            part = seen[i][rows] - less
-            if i:
-                odds = (usual + _PRIOR) / (usual_total - usual + _PRIOR)
-                share, rest = odds / (1 + odds), total - part
-                yield np.searchsorted(WORD_LEVELS, total), [np.log(odds), np.log((part + _PRIOR) / (rest + _PRIOR)), np.log((part + share) / (rest + 1 - share))]
-            total, usual_total = part, usual
+    code = (keys & np.uint64(0xFFFF)).astype(np.int32)
+    # Tokens of all contexts whose codes begin like the step's first i bits, and all bits before it.
+    usual = [np.diff(below[:: 1 << (after + width - i)]).astype(np.float32) for i in range(width + 1)]
+    out = np.zeros(len(keys), np.float32)
+
+    def bits(rows: np.ndarray, less: int):
+        """The rows of each bit whose context has been seen, with their gates and inputs."""
+        for i in range(width):
+            total = seen[i][rows] - less
+            live = total > 0
+            if not less:
+                # Nothing has followed here: the rest of the step is as likely as after any word.
+                ended = code[rows[~live]]
+                out[rows[~live]] += np.log((usual[width][ended] + _PRIOR) / (usual[i][ended >> (width - i)] + _PRIOR * (1 << (width - i))))
+            rows, total = rows[live], total[live]
+            if not len(rows):
+                return
+            part, own = seen[i + 1][rows] - less, code[rows]
+            came = usual[i + 1][own >> (width - i - 1)]
+            odds = (np.maximum(came - less, 0) + _PRIOR) / (usual[i][own >> (width - i)] - came + _PRIOR)
+            share, rest = odds / (1 + odds), total - part
+            yield rows, np.searchsorted(WORD_LEVELS, total), [np.log(odds), np.log((part + _PRIOR) / (rest + _PRIOR)), np.log((part + share) / (rest + 1 - share))]
 
     gates = Gates(len(WORD_LEVELS) + 1, 3, 0.3)
     used = np.flatnonzero(n > 0)
     for a in range(0, len(used), PART):
-        rows = used[a : a + PART]
-        for gate, inputs in bits(rows, 1):
+        for rows, gate, inputs in bits(used[a : a + PART], 1):
             gates.learn(gate, inputs, n[rows].astype(np.float32))
-    out = np.zeros(len(keys), np.float32)
     for a in range(0, len(keys), PART):
-        for gate, inputs in bits(slice(a, a + PART), 0):
-            out[a : a + PART] -= np.log1p(np.exp(-gates.odds(gate, inputs)))
+        for rows, gate, inputs in bits(np.arange(a, min(a + PART, len(keys))), 0):
+            out[rows] -= np.log1p(np.exp(-gates.odds(gate, inputs)))
     return out
 
 
@@ -342,23 +353,34 @@ def _tokens(column: pa.Array) -> Iterator[tuple[words.Chunk, np.ndarray, np.ndar
         yield chunk, starts, ends, rows, words.span_hashes(chunk.data, starts, ends)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[pa.Array, np.ndarray]]]]:
-    """Each block's number, and its texts in parts, with what is learned from.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[pa.Array, pa.Array]]]]:
+    """Each block's number, and its texts in parts, each with the values of the column between.
 
     Blocks of texts of one size class follow each other; those of different ones are mixed.
     """
     waiting: dict[int, tuple[int, list]] = {}
     for batch in batches:
-        block, train = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        block = batch.column(0).to_numpy()
         for number in np.unique(block).tolist():
             size = number % SIZES
             if size in waiting and waiting[size][0] != number:
                 yield waiting.pop(size)
-            rows = np.flatnonzero(block == number)
-            waiting.setdefault(size, (number, []))[1].append((batch.column(2).take(pa.array(rows)), train[rows]))
+            rows = pa.array(np.flatnonzero(block == number))
+            waiting.setdefault(size, (number, []))[1].append((batch.column(2).take(rows), batch.column(1).take(rows)))
     yield from waiting.values()
 
 
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids and texts of each block, compressed."""
+    for block, parts in _blocks(batches):
+        for texts, ids in parts:
+            sink = pa.BufferOutputStream()
+            part = pa.record_batch({"id": ids, "text": texts})
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(part)
+            yield pa.record_batch({"block": pa.array([block], pa.int64()), "data": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+
 def _packed(block: int, keys: np.ndarray, n: np.ndarray, shards: int, pack_keys) -> pa.RecordBatch:
     """A block's questions: for each shard, its keys as ``pack_keys`` gives them for their places, and their training counts."""
     order, edges = by_shard(keys, shards)
@@ -375,6 +397,7 @@ def _ask_words(shards: int):
         for block, parts in _blocks(batches):
             hashes, used, spelt = [], [], []
             for texts, train in parts:
+                train = train.to_numpy(zero_copy_only=False).astype(bool)
                 for chunk, starts, ends, rows, own in _tokens(texts):
                     found, first, which = np.unique(own, return_index=True, return_inverse=True)
                     hashes.append(found)
@@ -394,6 +417,7 @@ def _ask_pairs(shards: int):
         for block, parts in _blocks(batches):
             keys, used = [], []
             for texts, train in parts:
+                train = train.to_numpy(zero_copy_only=False).astype(bool)
                 for chunk, _, _, rows, own in _tokens(texts):
                     each = np.repeat(train[chunk.first : chunk.first + len(chunk)], np.diff(rows) + 1)
                     found, n = merged(list(pair_keys(own, rows)), [each, each])
@@ -542,7 +566,7 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
 
     # There are 2**16 codes, whatever the vocabulary.
     codes = vocabulary.mapInArrow(_code_counts, "code long, n long, kinds long").groupBy("code").agg(F.sum("n").alias("n"), F.sum("kinds").alias("kinds")).toPandas()
-    total, distinct = int(codes["n"].sum()) + texts, int(codes["kinds"].sum()) + (texts > 0)
+    total, vocabulary_size = int(codes["n"].sum()) + texts, int(codes["kinds"].sum()) + (texts > 0)
     usual = np.bincount(codes["code"].to_numpy(np.int64), codes["n"].to_numpy(float), 1 << 16)
     usual[int(_END >> np.uint64(48))] += texts
     below = np.append(0, np.cumsum(usual))
@@ -550,26 +574,30 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
     mixer = _fit_spelling(vocabulary)
     model = spark.sparkContext.broadcast((mixer.log_odds, mixer.level, mixer.weights))  # of a fixed size
     priced = blocks.mapInArrow(_ask_pairs(shards), questions).groupBy("shard").applyInArrow(_price_pairs(below), "block long, shard long, data binary")
-    answers = counted.where("block IS NOT NULL").select("block", "shard", "data", F.lit(False).alias("pairs")).unionByName(priced.withColumn("pairs", F.lit(True)))
+    answers = counted.where("block IS NOT NULL").select("block", "shard", "data", F.lit("words").alias("kind")).unionByName(priced.withColumn("kind", F.lit("pairs")))
+    packed = rows.select("block", "id", "text").mapInArrow(_pack_texts, "block long, data binary")
+    answers = answers.unionByName(packed.withColumn("kind", F.lit("texts")), allowMissingColumns=True)
 
-    def score(texts_of: pa.Table, found: pa.Table) -> pa.Table:
-        parts = [x for part in texts_of.column("text").chunks for x in _tokens(part)]
+    def score(found: pa.Table) -> pa.Table:
         found = found.sort_by("shard")
-        about_words, about_pairs = (found.filter(pc.equal(found.column("pairs"), x)).column("data").to_pylist() for x in (False, True))
-        keys = np.unique(np.concatenate([np.unique(own) for *_, own in parts]))
+        about_words, about_pairs, packed = (found.filter(pc.equal(found.column("kind"), x)).column("data").to_pylist() for x in ("words", "pairs", "texts"))
+        texts_of = pa.concat_tables([pa.ipc.open_stream(x).read_all() for x in packed])
+        parts = [x for part in texts_of.column("text").chunks for x in _tokens(part)]
+        keys = distinct(np.concatenate([own for *_, own in parts]))
         counts = np.zeros(len(keys) + 1, np.int64)
         counts[by_shard(keys, shards)[0]] = np.concatenate([unpack(x) for x in about_words] or [keys])
         counts[-1] = texts
-        pairs = np.unique(np.concatenate([np.unique(np.concatenate(pair_keys(own, bounds))) for *_, bounds, own in parts]))
+        asked = [np.unique(np.concatenate(pair_keys(own, bounds)), return_inverse=True) for *_, bounds, own in parts]
+        pairs = distinct(np.concatenate([x for x, _ in asked]))
         code = np.empty(len(pairs))
         code[by_shard(pairs, shards)[0]] = np.frombuffer(b"".join(about_pairs), np.float16)
-        base = np.log10((counts + 1) / (total + distinct + 1))
+        base = np.log10((counts + 1) / (total + vocabulary_size + 1))
         within = counts / np.maximum(1, usual[np.append(keys, _END) >> np.uint64(48)])  # the word's share of its code
         speller, prices = Mixer.of(*model.value), np.zeros(len(keys) + 1)
         prices[-1] = speller.price(np.array([32], np.uint8), np.zeros(1, np.int64))[0]
 
         out = []
-        for chunk, starts, ends, bounds, own in parts:
+        for (chunk, starts, ends, bounds, own), (own_pairs, which) in zip(parts, asked):
             word = np.searchsorted(keys, own)
             new, first = np.unique(np.where(counts[word] == 0, word, -1), return_index=True)
             new, first = new[new >= 0], first[new >= 0]
@@ -577,7 +605,7 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
                 prices[new] = speller.price(*spelled(chunk.data, starts[first], ends[first]))
             token = np.insert(word, bounds[1:], len(keys))
             edges = bounds + np.arange(len(chunk) + 1)
-            follow = np.exp(sum(code[np.searchsorted(pairs, k)] for k in pair_keys(own, bounds))) * within[token]
+            follow = np.exp(code[np.searchsorted(pairs, own_pairs)][which].reshape(2, -1).sum(axis=0)) * within[token]
             total_score = text_scores(prices[token], follow, token, edges) / np.log(10)
             out.append((np.diff(edges), np.add.reduceat((counts[token] > 0).astype(np.int64), edges[:-1]),
                         np.add.reduceat(base[token], edges[:-1]), total_score, -total_score * np.log2(10) / (np.diff(chunk.offsets) + 1)))
@@ -585,6 +613,6 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
         return pa.table([texts_of.column("id"), *columns], ["id", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"])
 
     kind = documents.schema[id_col].dataType.simpleString()
-    scored = rows.select("block", "id", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    scored = answers.groupBy("block").applyInArrow(
         score, f"id {kind}, n_tokens long, n_known long, base_score double, score double, bits_per_byte double")
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte")
