@@ -52,7 +52,7 @@ USUAL_BYTES = 1 << 14
 #: Size classes of texts; in the last one, each text is a block.
 SIZES = BLOCK_ROWS.bit_length()
 #: Bytes of text for each shard of the counts.
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 23
 #: Bits of a word's code that are asked for first, and then.
 STEPS = (6, 10)
 #: Observations behind a bit that make up its level of confidence, for words.
