@@ -16,6 +16,7 @@ import time
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -370,3 +371,28 @@ def test_long_pieces_merge_as_in_a_matrix(ranks):
 def test_columns_of_text_may_be_sliced():
     column = pa.array(["skip", "two words", None, "x"]).slice(1)
     assert [len(s) for s in near_duplicates.shingle_sets(column)] == [1, 0, 1]
+
+
+def test_pieces_of_many_texts_are_those_of_the_pattern():
+    rng, find = random.Random(5), regex.compile(byte_bpe.PATTERN).findall
+    letters = ["'", "s", "t", "re", "v", "ve", "ll", "S", " ", " ", "\n", "\xa0", "\x1c", "7", "²", "é", "漢", "́", "!", "\0"]
+    for _ in range(500):
+        texts = ["".join(rng.choices(letters, k=rng.randint(0, 12))) for _ in range(4)] + ["'s"]
+        raw = [t.encode() for t in texts]
+        starts = byte_bpe.piece_starts(b"".join(raw), np.cumsum([len(r) for r in raw])).tolist()
+        assert [b"".join(raw)[a:b].decode() for a, b in zip(starts, [*starts[1:], None])] == [p for t in texts for p in find(t)]
+
+
+def test_pieces_of_one_hash_stay_apart(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "BYTE_WEIGHTS", np.zeros(256, np.uint64))
+    data = np.frombuffer(b"abcabdababc", np.uint8)
+    starts, sizes = np.array([0, 3, 6, 8]), np.array([3, 3, 2, 3])
+    group, first = byte_bpe.alike(data, starts, sizes)
+    assert group[0] == group[3] and len(set(group.tolist())) == 3
+    assert [data[a:a + n].tobytes() for a, n in zip(starts[first[group]], sizes[first[group]])] == [b"abc", b"abd", b"ab", b"abc"]
+
+
+def test_large_batches_keep_their_rows(spark, ranks):
+    docs = spark.range(12).selectExpr("id", "repeat(concat(id, ' words '), 100000) AS text").coalesce(1)
+    kept = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    assert kept.where(F.col("decoded") == F.col("text").cast("binary")).select("id").distinct().count() == 12
