@@ -63,6 +63,19 @@ def test_watch_equals_first_landed(spark, scale, work):
     assert rows_of(got) == rows_of(leads.flat(leads.first_landed(events)))
 
 
+def test_new_contacts_need_no_python_and_settle_ties_as_the_batch_does(spark, folder, work):
+    events = sources.contact_events(spark, folder).limit(50).cache()
+    twins = events.withColumn("properties", F.col("properties").withField("email", F.concat(F.lit("!"), "properties.email")))
+    both = events.union(twins).coalesce(1)  # the smaller of two equally old rows comes last
+    landing = os.path.join(work, "landing")
+    both.write.parquet(landing)
+    plan = streams.first_events(streams.watch_contacts(spark, landing))._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Python" not in plan and "PySpark" not in plan
+    store = TableStore(spark, os.path.join(work, "store"))
+    streams.run_new_contacts(spark, landing, store, os.path.join(work, "checkpoint")).awaitTermination()
+    assert rows_of(streams.new_contacts_table(store)) == rows_of(leads.flat(leads.first_landed(both)))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_daily_intake_equals_batch(spark, scale, work):
     events = sources.contact_events(spark, os.path.join(data_root(), scale))
