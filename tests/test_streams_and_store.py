@@ -76,6 +76,19 @@ def test_new_contacts_need_no_python_and_settle_ties_as_the_batch_does(spark, fo
     assert rows_of(streams.new_contacts_table(store)) == rows_of(leads.flat(leads.first_landed(both)))
 
 
+def test_lead_stream_leaves_out_what_was_handled_before_it(spark, folder, work):
+    events, replies = sources.contact_events(spark, folder), sources.scorer_replies(spark, folder)
+    store = lead_jobs.open_store(spark, folder, os.path.join(work, "store"))
+    lead_jobs.enrich(spark, events.where("id % 2 = 0"), replies, store, run_id="before")
+    landing, ck = os.path.join(work, "landing"), os.path.join(work, "checkpoint")
+    parts = _land(spark, events, landing, 2)
+    for i in range(2):
+        _publish(parts, landing, i, i + 1)
+        streams.run_lead_stream(spark, landing, replies, store, ck).awaitTermination()
+    decided = store.read(lead_jobs.DECISIONS)
+    assert decided.count() == decided.select("contact_id").distinct().count() == events.select("id").distinct().count()
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_daily_intake_equals_batch(spark, scale, work):
     events = sources.contact_events(spark, os.path.join(data_root(), scale))
