@@ -22,6 +22,12 @@ def tables(spark):
     return sources.accounts(spark, folder), sources.deals(spark, folder), sources.contact_events(spark, folder)
 
 
+def test_assign_ids_fits_its_partitions_to_the_rows(spark):
+    numbered = assign_ids(spark.range(50), [F.col("id")], F.lit(7))
+    assert [r.lead_id - r.id for r in numbered.collect()] == [7] * 50
+    assert numbered.select(F.spark_partition_id()).distinct().count() == 1
+
+
 def test_assign_ids_dense_and_partition_independent(spark):
     df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5003).alias("k"), F.col("id").alias("u"))
     a = {r.u: r.lead_id for r in assign_ids(df, [F.col("k"), F.col("u")], F.lit(101), partitions=3).collect()}

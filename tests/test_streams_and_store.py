@@ -76,6 +76,20 @@ def test_new_contacts_need_no_python_and_settle_ties_as_the_batch_does(spark, fo
     assert rows_of(streams.new_contacts_table(store)) == rows_of(leads.flat(leads.first_landed(both)))
 
 
+def test_state_has_few_parts_however_many_shuffle_partitions_there_are(spark, folder, work):
+    landing, checkpoint = os.path.join(work, "landing"), os.path.join(work, "checkpoint")
+    sources.contact_events(spark, folder).limit(50).write.parquet(landing)
+    store, before = TableStore(spark, os.path.join(work, "store")), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        streams.run_new_contacts(spark, landing, store, checkpoint).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in os.listdir(os.path.join(checkpoint, "state", "0")) if p.isdigit()]
+    assert len(parts) == max(streams.STATE_PARTS, 2 * spark.sparkContext.defaultParallelism) < 40
+
+
 def test_lead_stream_leaves_out_what_was_handled_before_it(spark, folder, work):
     events, replies = sources.contact_events(spark, folder), sources.scorer_replies(spark, folder)
     store = lead_jobs.open_store(spark, folder, os.path.join(work, "store"))
