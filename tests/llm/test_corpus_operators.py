@@ -12,6 +12,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -287,6 +288,22 @@ def test_context_mixing_reads_words_in_order(spark):
     assert all(got[200 + i] > got[220 + i] + 50 for i in range(20))
 
 
+def test_pairs_of_words_are_merged_in_little_memory():
+    rng = np.random.default_rng(6)
+    context = rng.integers(0, 1 << 40, 200_000, np.uint64) << np.uint64(17)
+    every = np.concatenate([context | rng.integers(0, 64, len(context), np.uint64), context | np.uint64(1 << 16) | rng.integers(0, 1 << 16, len(context), np.uint64)])
+    keys = [np.sort(rng.choice(every, 100_000, replace=False)) for _ in range(8)]
+    n = [rng.integers(0, 3, len(k), np.uint32) for k in keys]
+    found, which = np.unique(np.concatenate(keys), return_inverse=True)
+    tracemalloc.start()
+    got, total = context_mixing.merged(keys, n)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(got, found) and np.array_equal(total, np.bincount(which, np.concatenate(n)))
+    assert peak < 30 * sum(map(len, keys))
+    assert all(np.array_equal(context_mixing.unpack(context_mixing.pack(x)), x) for x in (found, total.astype(np.uint64), found[:0]))
+
+
 def test_code_probabilities_add_up_to_one():
     """Over all bytes that a context's codes can go on with, seen or not, the probabilities add up to 1."""
     rng = np.random.default_rng(3)
